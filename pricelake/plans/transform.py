@@ -56,17 +56,22 @@ def ticker_universe(spark: SparkSession, source: str) -> DataFrame:
     return Job(spark, source).inputs.index_members.select("ticker").distinct()
 
 
-def publish_price_fact(job: Job) -> DataFrame:
-    """The whole transform, written once.
+def store_sources(job: Job) -> tuple[DataFrame, DataFrame]:
+    """Store the lake and the member snapshot, and read both back.
 
-    Stores the lake and the member snapshot, reads both back with their
-    declared schemas, builds the fact and replaces table ``price_fact``.
+    Returns (lake bars, members), each read with its declared schema, so the
+    transform always starts from what is stored.
     """
     lake, snapshot = job.path("lake"), job.path("members_csv")
     write_lake(job.current_bars(), lake)
     write_members_csv(job.inputs.members, snapshot)
-    built = fact_ops.price_fact(read_lake(job.spark, lake), read_members_csv(job.spark, snapshot))
-    return job.warehouse.publish(built, "price_fact")
+    return read_lake(job.spark, lake), read_members_csv(job.spark, snapshot)
+
+
+def publish_price_fact(job: Job) -> DataFrame:
+    """The whole transform, written once as table ``price_fact`` (replaced)."""
+    bars, members = store_sources(job)
+    return job.warehouse.publish(fact_ops.price_fact(bars, members), "price_fact")
 
 
 def price_fact(spark: SparkSession, source: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions import period_of
-from pricelake.storage import database_for
+from pricelake.storage import database_for, workspace
 
 
 def period_column(period: str) -> str:
@@ -30,13 +30,14 @@ def period_column(period: str) -> str:
 class Warehouse:
     """Tables published from one input, kept in one catalog database."""
 
-    def __init__(self, spark: SparkSession, database: str):
+    def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
         self.database = database
+        self.location = location.rstrip("/")
 
     @classmethod
     def for_source(cls, spark: SparkSession, source: str) -> "Warehouse":
-        return cls(spark, database_for(spark, source))
+        return cls(spark, database_for(spark, source), workspace(spark, source, "warehouse"))
 
     def qualified(self, table: str) -> str:
         return f"{self.database}.{table}"
@@ -69,7 +70,9 @@ class Warehouse:
             df = df.orderBy(order_by)
         elif partition_cols:
             df = df.repartition(*partition_cols)
-        writer = df.write.mode(mode).format("parquet")
+        # Each table lives at a fixed folder of its own, so a new session can
+        # replace or extend what an earlier one published there.
+        writer = df.write.mode(mode).format("parquet").option("path", f"{self.location}/{table}")
         if partition_cols:
             writer = writer.partitionBy(*partition_cols)
         writer.saveAsTable(self.qualified(table))
