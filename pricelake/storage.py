@@ -57,3 +57,33 @@ def database_for(spark: SparkSession, source: str) -> str:
 
 def _sql_text(value: str) -> str:
     return re.sub(r"(['\\])", r"\\\1", value)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs that run Python inside tasks (page parsing, slice file writing) call
+    this first. The package is zipped once into the shared folder and added to
+    the session with ``addPyFile``; later calls in the same session do nothing.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_pricelake_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = "/".join([shared_root(spark), "pricelake", "lib", sc.applicationId])
+    local_dir = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
+    if "://" in local_dir:
+        raise RuntimeError("ship the pricelake package with spark.submit.pyFiles on this cluster")
+    os.makedirs(local_dir, exist_ok=True)
+    archive = os.path.join(local_dir, "pricelake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._pricelake_shipped = True
