@@ -126,12 +126,21 @@ def html_member_tables(spark: SparkSession, source: str) -> DataFrame:
 def member_snapshot_ingest(spark: SparkSession, source: str) -> DataFrame:
     """Publish the newest valid page's member table as the member snapshot CSV."""
     job = Job(spark, source)
+    return publish_member_snapshot(job, job.path("member_snapshot_csv"))
+
+
+def publish_member_snapshot(job: Job, path: str) -> DataFrame:
+    """Write the newest valid page's member rows as the snapshot CSV at ``path``
+    (replacing it) and return the snapshot as read back.
+
+    Fails clearly when no stored page has a valid member table.
+    """
+    spark = job.spark
     rows, _ = extract_listing_pages(job)
     newest = rows.agg(F.max(F.struct("fetched_at", "page_id")).alias("p")).first()["p"]
     if newest is None:
         raise ValueError("no stored listing page has a valid member table")
     snapshot = rows.where(F.col("page_id") == F.lit(newest["page_id"]))
-    path = job.path("member_snapshot_csv")
     write_members_csv(snapshot.select("ticker", "company_name", "sector", "sub_industry"), path)
     return read_members_csv(spark, path)
 

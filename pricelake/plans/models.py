@@ -46,7 +46,7 @@ MODEL_TABLES = [
 ]
 
 
-def publish_transform_tables(job: Job, mode: str = "overwrite") -> DataFrame:
+def publish_transform_tables(job: Job, mode: str = "overwrite", lake: str | None = None) -> DataFrame:
     """Compute and publish the six transform tables; returns their row counts.
 
     ``overwrite`` replaces each table, so a rerun changes nothing; ``append``
@@ -55,7 +55,7 @@ def publish_transform_tables(job: Job, mode: str = "overwrite") -> DataFrame:
     earlier runs appended.
     """
     wh = job.warehouse
-    bars, members = store_sources(job)
+    bars, members = store_sources(job, lake)
     built = fact_ops.price_fact(bars, members)
     if mode == "overwrite":
         fact = wh.publish(built, "price_fact")
@@ -164,14 +164,14 @@ TICKER_YEARLY_CLUSTERED_SQL = REPORT_SQL_PREFIX + "\nSELECT * FROM ticker_yearly
 DIM_DATE_SQL = REPORT_SQL_PREFIX + "\nSELECT * FROM dim_date"
 DIM_STOCK_SQL = REPORT_SQL_PREFIX + "\nSELECT * FROM dim_stock"
 CALENDAR_FACT_SQL = REPORT_SQL_PREFIX + "\nSELECT * FROM calendar_fact"
-WAREHOUSE_PUBLISH_SQL = REPORT_SQL_PREFIX + """
+_TRANSFORM_COUNTS = """
 SELECT 'price_fact' AS table_name, count(*) AS n_rows FROM price_fact
 UNION ALL SELECT 'basket_fact', count(*) FROM basket_fact
 UNION ALL SELECT 'ticker_yearly', count(*) FROM ticker_yearly
 UNION ALL SELECT 'basket_yearly', count(*) FROM basket_yearly
 UNION ALL SELECT 'sector_yearly', count(*) FROM sector_yearly
 UNION ALL SELECT 'sub_industry_yearly', count(*) FROM sub_industry_yearly"""
-STAR_SCHEMA_BUILD_SQL = REPORT_SQL_PREFIX + """
+_MODEL_COUNTS = """
 SELECT 'price_fact_clustered' AS table_name, count(*) AS n_rows FROM price_fact
 UNION ALL SELECT 'basket_fact_clustered', count(*) FROM basket_fact
 UNION ALL SELECT 'ticker_yearly_clustered', count(*) FROM ticker_yearly
@@ -179,3 +179,6 @@ UNION ALL SELECT 'dim_date', count(*) FROM dim_date
 UNION ALL SELECT 'dim_stock', count(*) FROM dim_stock
 UNION ALL SELECT 'calendar_fact', count(*) FROM calendar_fact
 UNION ALL SELECT 'basket_vs_index', count(*) FROM basket_vs_index"""
+WAREHOUSE_PUBLISH_SQL = REPORT_SQL_PREFIX + _TRANSFORM_COUNTS
+STAR_SCHEMA_BUILD_SQL = REPORT_SQL_PREFIX + _MODEL_COUNTS
+END_TO_END_REFRESH_SQL = REPORT_SQL_PREFIX + _TRANSFORM_COUNTS + "\nUNION ALL" + _MODEL_COUNTS

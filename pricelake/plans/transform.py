@@ -56,14 +56,17 @@ def ticker_universe(spark: SparkSession, source: str) -> DataFrame:
     return Job(spark, source).inputs.index_members.select("ticker").distinct()
 
 
-def store_sources(job: Job) -> tuple[DataFrame, DataFrame]:
-    """Store the lake and the member snapshot, and read both back.
+def store_sources(job: Job, lake: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store the member snapshot (and the lake, unless an already maintained
+    ``lake`` is given), and read both back.
 
     Returns (lake bars, members), each read with its declared schema, so the
     transform always starts from what is stored.
     """
-    lake, snapshot = job.path("lake"), job.path("members_csv")
-    write_lake(job.current_bars(), lake)
+    snapshot = job.path("members_csv")
+    if lake is None:
+        lake = job.path("lake")
+        write_lake(job.current_bars(), lake)
     write_members_csv(job.inputs.members, snapshot)
     return read_lake(job.spark, lake), read_members_csv(job.spark, snapshot)
 
