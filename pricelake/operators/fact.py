@@ -70,16 +70,26 @@ def base_closes(enriched: DataFrame, base_date: dt.date = config.BASE_DATE) -> D
     )
 
 
-def with_relative_return(df: DataFrame, bases: DataFrame) -> DataFrame:
+def with_relative_return(df: DataFrame, base_date: dt.date = config.BASE_DATE) -> DataFrame:
     """Pair rows with their ticker's base closes and add ``relative_return``.
 
-    A row appears once per base row of its ticker, or once with NULL if the
-    ticker has none; the base column itself is dropped.
+    A row appears once per base-date row of its ticker, or once with NULL if
+    the ticker has none: the pairing of a left join on ticker. The base closes
+    are gathered with a whole-partition frame over the same ticker-and-date
+    window as the moving means, so the bars are scanned and shuffled once and
+    no join is needed; a ticker has only a few rows on one date.
     """
-    return (
-        df.join(bases, "ticker", "left")
-        .withColumn("relative_return", percent_change("close", "base_close"))
-        .drop("base_close")
+    whole = (
+        Window.partitionBy("ticker")
+        .orderBy("date")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    on_base = F.when(F.col("date") == F.lit(base_date), F.struct(F.col("close").alias("close")))
+    paired = df.select("*", F.collect_list(on_base).over(whole).alias("_bases")).select(
+        "*", F.explode_outer("_bases").alias("_base")
+    )
+    return paired.withColumn("relative_return", percent_change("close", "_base.close")).drop(
+        "_bases", "_base"
     )
 
 
@@ -92,13 +102,13 @@ def price_fact(
     """The denormalised daily price fact.
 
     Means are computed over the enriched rows before base pairing, then each
-    row is paired with its ticker's base closes.
+    row is paired with its ticker's base closes. Every column depends on the
+    row's own ticker only, so restricting ``bars`` to some tickers first gives
+    exactly those tickers' fact rows.
     """
     enriched = enrich(bars, members)
     measured = with_moving_averages(with_daily_return(enriched), windows)
-    return with_relative_return(measured, base_closes(enriched, base_date)).select(
-        *PRICE_FACT_COLUMNS
-    )
+    return with_relative_return(measured, base_date).select(*PRICE_FACT_COLUMNS)
 
 
 def basket_tickers(watchlists: DataFrame, list_name: str = config.BASKET_LIST) -> DataFrame:

@@ -43,4 +43,7 @@ class Job:
         return fact_ops.basket_tickers(self.inputs.watchlists, config.BASKET_LIST)
 
     def basket_fact(self) -> DataFrame:
-        return fact_ops.restrict_to_basket(self.price_fact(), self.basket())
+        """The basket's fact rows. Bars are restricted to the basket before the
+        windows, which is exact because every fact column is per ticker."""
+        basket_bars = fact_ops.restrict_to_basket(self.current_bars(), self.basket())
+        return fact_ops.price_fact(basket_bars, self.inputs.members, config.BASE_DATE)

@@ -110,9 +110,9 @@ def _republish(spark: SparkSession, source: str, table: str, model: str, **layou
     if table == "price_fact":
         publish_price_fact(job)
     elif table == "basket_fact":
-        wh.publish(fact_ops.restrict_to_basket(publish_price_fact(job), job.basket()), "basket_fact")
+        wh.publish(job.basket_fact(), "basket_fact")
     elif table == "ticker_yearly":
-        wh.publish(rollups.yearly_mean_return(publish_price_fact(job), "ticker"), "ticker_yearly")
+        wh.publish(rollups.yearly_mean_return(job.price_fact(), "ticker"), "ticker_yearly")
     return wh.publish(wh.table(table), model, **layout)
 
 
@@ -150,8 +150,8 @@ def dim_stock(spark: SparkSession, source: str) -> DataFrame:
 def calendar_fact(spark: SparkSession, source: str) -> DataFrame:
     """Fact rows with calendar fields, partitioned by year and clustered by ticker."""
     job = Job(spark, source)
-    fact = publish_price_fact(job)
-    dates = job.warehouse.publish(dimensions.date_dimension(fact), "dim_date", order_by="date")
+    fact = job.price_fact()
+    dates = dimensions.date_dimension(fact)
     return job.warehouse.publish(
         dimensions.calendar_fact(fact, dates), "calendar_fact", period="year", cluster_by="ticker"
     )

@@ -41,7 +41,7 @@ def base_close(spark: SparkSession, source: str) -> DataFrame:
 def relative_return(spark: SparkSession, source: str) -> DataFrame:
     """Percent change of each member close from its base-date close."""
     enriched = Job(spark, source).enriched()
-    paired = fact_ops.with_relative_return(enriched, fact_ops.base_closes(enriched, config.BASE_DATE))
+    paired = fact_ops.with_relative_return(enriched, config.BASE_DATE)
     return paired.select("ticker", "date", "close", "relative_return")
 
 

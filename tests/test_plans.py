@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -41,6 +42,13 @@ def test_basket_filter_is_a_broadcast_semi_join(spark, source):
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
-def test_dashboard_reads_no_moving_means(spark, source):
+def test_dashboard_computes_no_moving_means(spark, source):
     plan = optimized(reports.weekday_returns(spark, source))
-    assert "Window" not in plan
+    assert "-200" not in plan and "-50," not in plan
+
+
+def test_fact_scans_the_bars_once(spark, source):
+    plan = executed(Job(spark, source).price_fact())
+    # One scan for the rows, one for the ids of fetches that delivered rows.
+    assert plan.count("daily_bars.parquet") == 2
+    assert len(re.findall(r"hashpartitioning\(ticker#\d+, \d+\)", plan)) == 1
