@@ -4,7 +4,8 @@ Bars arrive as files in a landing folder and are read with Structured
 Streaming. Each micro-batch is applied by ``foreachBatch``:
 
 1. rows are stamped with their fetch's slice and time (rows of unknown fetches
-   are ignored) and kept in a staging area partitioned by slice and batch;
+   are ignored) and kept in a staging area partitioned by ticker and batch,
+   sorted by year and fetch so a rebuild reads few row groups;
 2. the fetch-level index records which fetches have delivered rows;
 3. for every slice the batch touched, the newest delivered fetch is chosen
    from the index; if that fetch is in this batch, the slice is rebuilt from
@@ -36,9 +37,10 @@ from pricelake.storage import path_exists
 BATCH_ID = T.StructField("batch_id", T.LongType())
 STAGED = T.StructType(
     [
-        *LAKE_BARS.fields,
+        *[f for f in LAKE_BARS.fields if f.name != "ticker"],
         T.StructField("trade_date", T.StringType()),
         T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("ticker", T.StringType()),
         BATCH_ID,
     ]
 )
@@ -113,10 +115,11 @@ class SliceRefresh:
             return None
         by_batch = {"partitionOverwriteMode": "dynamic"}
         (
-            stamped.repartition("ticker", "year", "delivery_id")
+            stamped.repartition("ticker", "delivery_id")
+            .sortWithinPartitions("ticker", "year", "delivery_id")
             .write.mode("overwrite")
             .options(**by_batch)
-            .partitionBy("ticker", "year", "batch_id")
+            .partitionBy("ticker", "batch_id")
             .parquet(self.staging)
         )
         (
