@@ -69,7 +69,9 @@ class Warehouse:
         elif order_by is not None:
             df = df.orderBy(order_by)
         elif partition_cols:
-            df = df.repartition(*partition_cols)
+            # Contiguous date ranges per task: few files per period, and no
+            # period is ever funnelled through a single task.
+            df = df.repartitionByRange(*partition_cols, "date")
         # Each table lives at a fixed folder of its own, so a new session can
         # replace or extend what an earlier one published there.
         writer = df.write.mode(mode).format("parquet").option("path", f"{self.location}/{table}")
