@@ -107,15 +107,18 @@ class DailyRun:
     def models(self) -> None:
         build_models(self.job)
 
-    def run(self, stop_after: str | None = None) -> DataFrame:
-        """Run every unfinished stage (optionally stopping after one);
-        returns the row count of every published table."""
+    def run(self, stop_after: str | None = None) -> DataFrame | None:
+        """Run every unfinished stage, or stop after ``stop_after``.
+
+        Returns the row count of every published table once all stages are
+        done, and None when stopped early.
+        """
         for stage in self.STAGES:
             if not self.done(stage):
                 getattr(self, stage)()
                 self._mark(stage)
             if stage == stop_after:
-                break
+                return None
         return self.job.warehouse.row_counts(TRANSFORM_TABLES + MODEL_TABLES)
 
 
