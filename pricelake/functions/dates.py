@@ -21,6 +21,12 @@ def parse_trade_date(text: Column | str) -> Column:
     return F.when(head.rlike(_DAY_PATTERN), head.try_cast("date"))
 
 
+def day_text(timestamp: Column | str) -> Column:
+    """A timestamp written as delivered day text, ``yyyy-MM-dd HH:mm:ss+hh:mm``,
+    in the session time zone; ``parse_trade_date`` reads back its date."""
+    return F.date_format(timestamp, "yyyy-MM-dd HH:mm:ssXXX")
+
+
 def weekday(date: Column | str) -> Column:
     """Day of the week numbered Sunday 0, Monday 1, through Saturday 6."""
     return F.dayofweek(date) - 1

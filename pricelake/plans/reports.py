@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pricelake import config
 from pricelake.functions import weekday
-from pricelake.operators import dimensions, insights, rollups
+from pricelake.operators import adjustments, dimensions, insights, rollups
 from pricelake.operators import fact as fact_ops
+from pricelake.operators.fetches import CURRENT_BARS_CTES
 from pricelake.plans.common import Job
 from pricelake.plans.transform import FACT_SQL_PREFIX
 
@@ -85,6 +86,25 @@ def basket_return_correlation(spark: SparkSession, source: str) -> DataFrame:
     return insights.return_correlations(job.basket_fact(), basket_tickers_listed(job))
 
 
+def _member_bars(job: Job) -> DataFrame:
+    """Stored bars of member tickers, once per stored bar (listing copies do
+    not multiply them)."""
+    tickers = job.inputs.index_members.select("ticker").distinct()
+    return job.current_bars().join(tickers, "ticker", "left_semi")
+
+
+def split_adjusted_closes(spark: SparkSession, source: str) -> DataFrame:
+    """Member closes back-adjusted for later stock splits."""
+    return adjustments.split_adjusted(_member_bars(Job(spark, source)))
+
+
+def ticker_drawdowns(spark: SparkSession, source: str) -> DataFrame:
+    """Per member and year, the deepest fall of the split-adjusted close below
+    its running peak within the year."""
+    adjusted = adjustments.split_adjusted(_member_bars(Job(spark, source)))
+    return adjustments.yearly_drawdowns(adjusted)
+
+
 # DuckDB statements of what each report returns.
 REPORT_SQL_PREFIX = FACT_SQL_PREFIX + "," + dimensions.DIMENSION_CTES
 WEEKDAY_RETURNS_SQL = REPORT_SQL_PREFIX + """
@@ -106,3 +126,14 @@ SELECT * FROM basket_vs_index WHERE date BETWEEN DATE '2020-01-01' AND DATE '202
 BASKET_TREND_SQL = REPORT_SQL_PREFIX + """
 SELECT DISTINCT ticker, date, close, rolling_200_day_avg FROM basket_fact"""
 BASKET_RETURN_CORRELATION_SQL = REPORT_SQL_PREFIX + insights.BASKET_RETURN_CORRELATION_BODY
+
+ADJUSTED_PREFIX = f"WITH {CURRENT_BARS_CTES},{adjustments.MEMBER_BARS_CTE}"
+SPLIT_ADJUSTED_CLOSES_SQL = ADJUSTED_PREFIX + "\nSELECT * FROM adjusted"
+TICKER_DRAWDOWNS_SQL = ADJUSTED_PREFIX + """
+SELECT ticker, year, min(fall) AS max_drawdown, count(*) AS n_rows FROM (
+  SELECT ticker, CAST(year(date) AS INTEGER) AS year,
+    adjusted_close / nullif(max(adjusted_close) OVER (
+      PARTITION BY ticker, year(date) ORDER BY date
+      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) - 1 AS fall
+  FROM adjusted)
+GROUP BY ticker, year"""

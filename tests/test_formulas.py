@@ -6,12 +6,13 @@ The companies, tickers and prices below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.functions import parse_trade_date
-from pricelake.operators import dimensions, insights, rollups
+from pricelake.functions import day_text, parse_trade_date
+from pricelake.operators import adjustments, dimensions, insights, rollups
 from pricelake.operators import fact as fact_ops
 from pricelake.schemas import CONSTITUENTS
 
@@ -182,3 +183,41 @@ def test_day_text_ignores_the_session_time_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [D(2015, 1, 2), D(2019, 7, 1), None, None, None, None, None]
+
+
+def test_splits_adjust_only_earlier_days(spark):
+    rows = [
+        ("SPL", D(2020, 1, 2), 100.0, 0.0),
+        ("SPL", D(2020, 1, 3), 104.0, 0.0),
+        ("SPL", D(2020, 1, 3), 104.0, 0.0),
+        ("SPL", D(2020, 1, 6), 52.0, 2.0),
+        ("SPL", D(2020, 1, 7), 13.0, 4.0),
+        ("SPL", D(2020, 1, 8), 12.0, 0.0),
+        ("ONE", D(2020, 1, 2), 5.0, 0.0),
+    ]
+    bars = spark.createDataFrame(rows, "ticker string, date date, close double, stock_splits double")
+    got = sorted(
+        (r.ticker, r.date, r.split_factor, r.adjusted_close)
+        for r in adjustments.split_adjusted(bars).collect()
+    )
+    # Brute force: divide by the ratio of every later split day of the ticker.
+    splits = {(t, d): s for t, d, _, s in rows if s > 0}
+    expected = []
+    for t, d, c, _ in rows:
+        factor = math.prod(s for (t2, d2), s in splits.items() if t2 == t and d2 > d)
+        expected.append((t, d, float(factor), c / factor))
+    expected.sort()
+    assert got == expected
+    drawdowns = {
+        (r.ticker, r.year): r.max_drawdown
+        for r in adjustments.yearly_drawdowns(adjustments.split_adjusted(bars)).collect()
+    }
+    # Adjusted closes 12.5, 13, 13, 13, 13, 12: the deepest fall is 12 / 13 - 1.
+    assert close_to(drawdowns[("SPL", 2020)], 12 / 13 - 1)
+    assert drawdowns[("ONE", 2020)] == 0
+
+
+def test_day_text_reads_back_as_its_date(spark):
+    df = spark.createDataFrame([(dt.datetime(2019, 3, 5, 0, 0),)], "ts timestamp")
+    got = df.select(parse_trade_date(day_text("ts")).alias("d")).first().d
+    assert got == D(2019, 3, 5)
