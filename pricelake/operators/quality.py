@@ -113,12 +113,11 @@ def delivery_quality(fetch_runs: DataFrame, daily_bars: DataFrame) -> DataFrame:
 
 
 def _valid_values(daily_bars: DataFrame) -> DataFrame:
-    """Distinct (delivery_id, date, values) of rows with a valid date."""
-    return (
-        daily_bars.select("delivery_id", parse_trade_date("trade_date").alias("date"), *BAR_VALUES)
-        .where(F.col("date").isNotNull())
-        .distinct()
-    )
+    """(delivery_id, date, values) of rows with a valid date; repeats are left
+    in, since the comparison below groups on the values anyway."""
+    return daily_bars.select(
+        "delivery_id", parse_trade_date("trade_date").alias("date"), *BAR_VALUES
+    ).where(F.col("date").isNotNull())
 
 
 def revision_chain(fetch_runs: DataFrame, daily_bars: DataFrame) -> DataFrame:
