@@ -73,3 +73,13 @@ def test_stream_job_final_state_matches_sql(spark, data_dir, name, sql):
     source = os.path.join(data_dir, "sf0.001")
     got = getattr(daily_run, name)(spark, source).collect()
     assert as_bag(got) == as_bag(duckdb_rows(source, sql))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_tickers_per_sector_within_five_percent(spark, data_dir, scale):
+    source = os.path.join(data_dir, scale)
+    exact = {r.sector: r.n_companies for r in reports.sector_distribution(spark, source).collect()}
+    approx = {r.sector: r.approx_tickers for r in reports.approx_group_cardinality(spark, source).collect()}
+    assert set(approx) == set(exact)
+    for sector, n in exact.items():
+        assert abs(approx[sector] - n) <= 0.05 * n
