@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pricelake.plans.common import Job
 from pricelake.plans.ingest import publish_member_snapshot
 from pricelake.plans.models import MODEL_TABLES, TRANSFORM_TABLES, build_models, publish_transform_tables
+from pricelake.sources.tables import read_landed
 from pricelake.storage import path_exists
 from pricelake.streaming.fact_refresh import FactRefresh
 from pricelake.streaming.fetch_monitor import FetchMonitor
@@ -30,6 +31,11 @@ def fetch_landing(source: str) -> str:
     return f"{source.rstrip('/')}/fetch_runs*.parquet"
 
 
+def landed_fetches(job: Job):
+    """A reader of every landed fetch file, listed afresh on each call."""
+    return lambda: read_landed(job.spark, job.source, "fetch_runs")
+
+
 def _run_folder(job: Job, kind: str, run_id: str | None) -> str:
     return job.path(kind, run_id or uuid.uuid4().hex)
 
@@ -38,7 +44,7 @@ def slice_refresh_stream(spark: SparkSession, source: str, run_id: str | None =
     """Apply landed bar files to a lake, slice by slice; returns the lake."""
     job = Job(spark, source)
     root = _run_folder(job, "slice_refresh", run_id)
-    refresh = SliceRefresh(spark, job.inputs.fetch_runs, f"{root}/lake", f"{root}/state")
+    refresh = SliceRefresh(spark, landed_fetches(job), f"{root}/lake", f"{root}/state")
     refresh.run(bar_landing(source))
     return refresh.lake_rows()
 
@@ -47,7 +53,7 @@ def incremental_price_fact(spark: SparkSession, source: str, run_id: str | None
     """Keep lake and fact current as bar files land; publishes ``price_fact``."""
     job = Job(spark, source)
     root = _run_folder(job, "fact_refresh", run_id)
-    lake = SliceRefresh(spark, job.inputs.fetch_runs, f"{root}/lake", f"{root}/state")
+    lake = SliceRefresh(spark, landed_fetches(job), f"{root}/lake", f"{root}/state")
     facts = FactRefresh(spark, lake, job.inputs.members, f"{root}/fact")
     facts.run(bar_landing(source))
     return job.warehouse.publish(facts.fact_rows(), "price_fact")
@@ -80,7 +86,7 @@ class DailyRun:
         self.job = job
         self.root = job.path("daily_runs", run_id)
         self.refresh = SliceRefresh(
-            job.spark, job.inputs.fetch_runs, f"{self.root}/lake", f"{self.root}/lake_state"
+            job.spark, landed_fetches(job), f"{self.root}/lake", f"{self.root}/lake_state"
         )
 
     def _ledger(self, stage: str) -> str:

@@ -23,6 +23,13 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
+def read_landed(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Read every landed file of table ``name``: ``<name>.parquet`` and any
+    later deliveries ``<name>*.parquet`` beside it. The folder is listed
+    anew each time this is called."""
+    return spark.read.schema(_SCHEMAS[name]).parquet(f"{source.rstrip('/')}/{name}*.parquet")
+
+
 def constituents(index_members: DataFrame) -> DataFrame:
     """The member list under the transform's column names."""
     return index_members.select(

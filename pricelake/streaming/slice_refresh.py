@@ -22,6 +22,7 @@ all count. The final lake does not depend on arrival order or batch size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,14 +61,20 @@ class SliceRefresh:
     """Applies micro-batches of raw bars to the lake at ``lake``.
 
     ``state`` is a folder of the job's own (staging, fetch index, quarantine
-    and the stream checkpoint) in shared storage.
+    and the stream checkpoint) in shared storage. ``fetch_runs`` is the fetch
+    table, or a callable that reads it afresh for every batch.
     """
 
     spark: SparkSession
-    fetch_runs: DataFrame
+    fetch_runs: DataFrame | Callable[[], DataFrame]
     lake: str
     state: str
 
+    def fetches(self) -> DataFrame:
+        """The fetch rows known now; a callable is asked again on every batch,
+        so fetch rows that land later are seen by later batches."""
+        return self.fetch_runs() if callable(self.fetch_runs) else self.fetch_runs
+
     @property
     def staging(self) -> str:
         return f"{self.state}/staging"
@@ -85,7 +92,7 @@ class SliceRefresh:
         return f"{self.state}/checkpoint"
 
     def stamp(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        fetches = self.fetch_runs.select(
+        fetches = self.fetches().select(
             "delivery_id",
             F.col("ticker").alias("slice_ticker"),
             F.col("year").alias("slice_year"),
