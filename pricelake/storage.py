@@ -63,8 +63,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
     Jobs that run Python inside tasks (page parsing, slice file writing) call
-    this first. The package is zipped once into the shared folder and added to
-    the session with ``addPyFile``; later calls in the same session do nothing.
+    this first. When the shared folder is on the local file system the package
+    is zipped into it and added with ``addPyFile``; on a cluster file system
+    the package is expected on the executors already (``spark.submit.pyFiles``
+    or an installed wheel). Later calls in the same session do nothing.
     """
     import os
     import zipfile
@@ -76,7 +78,8 @@ def ship_package(spark: SparkSession) -> None:
     target_dir = "/".join([shared_root(spark), "pricelake", "lib", sc.applicationId])
     local_dir = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
     if "://" in local_dir:
-        raise RuntimeError("ship the pricelake package with spark.submit.pyFiles on this cluster")
+        sc._pricelake_shipped = True
+        return
     os.makedirs(local_dir, exist_ok=True)
     archive = os.path.join(local_dir, "pricelake.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
