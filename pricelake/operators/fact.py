@@ -9,11 +9,12 @@ Formulas, kept exactly as the published tables define them:
 * ``relative_return`` is the percent change of the close from the ticker's
   close on one exact base date; a ticker without a bar that day has NULL.
 
-Physical plan: member lists and base closes are one row per ticker and are
-joined by ticker, so the planner broadcasts them while they are small and
-falls back to a shuffle join beyond its size threshold. The three moving means
-share one ``Window`` (one shuffle and one sort by ticker and date). A ticker's
-window partition is bounded by its trading history, a few hundred rows a year.
+Physical plan: the member list holds a row per listed ticker and is joined by
+ticker, so the planner broadcasts it while it is small and falls back to a
+shuffle join beyond its size threshold. The three moving means and the
+gathering of base-date closes share one shuffle and one sort by ticker and
+date, over bars scanned once. A ticker's window partition holds its stored
+history: at most one row per trading day for each time the ticker is listed.
 """
 
 from __future__ import annotations
@@ -44,14 +45,19 @@ def with_daily_return(df: DataFrame) -> DataFrame:
     return df.withColumn("daily_return", fraction_change("close", "open"))
 
 
+# Row order within a ticker: by date, then by the row's values, so rows that
+# share a date always take the same positions (NULL first).
+ROW_ORDER = ["date", "close", "open", "company_name", "sector", "sub_industry"]
+
+
 def moving_average_columns(
+    order: list[str],
     windows: tuple[int, ...] = config.MOVING_WINDOWS,
     value: str = "close",
     key: str = "ticker",
-    order: str = "date",
 ) -> list:
     """Trailing means of ``value`` over the current row and ``n`` rows before it."""
-    ordered = Window.partitionBy(key).orderBy(order)
+    ordered = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     return [
         F.avg(value).over(ordered.rowsBetween(-n, Window.currentRow)).alias(f"rolling_{n}_day_avg")
         for n in windows
@@ -59,8 +65,13 @@ def moving_average_columns(
 
 
 def with_moving_averages(df: DataFrame, windows: tuple[int, ...] = config.MOVING_WINDOWS) -> DataFrame:
-    """Add ``rolling_N_day_avg`` for each N; all frames share one window node."""
-    return df.select("*", *moving_average_columns(windows))
+    """Add ``rolling_N_day_avg`` for each N; all frames share one window node.
+
+    Rows are ordered by date and then by their values, so the positions of
+    rows sharing a date never depend on how the data was partitioned.
+    """
+    order = [c for c in ROW_ORDER if c in df.columns]
+    return df.select("*", *moving_average_columns(order, windows))
 
 
 def base_closes(enriched: DataFrame, base_date: dt.date = config.BASE_DATE) -> DataFrame:
@@ -163,16 +174,18 @@ enriched AS (
   FROM current_bars b JOIN index_members m ON b.ticker = m.ticker
 )"""
 
+_SQL_ROW_ORDER = "date, " + ", ".join(f"{c} NULLS FIRST" for c in ROW_ORDER[1:])
+
 PRICE_FACT_CTES = (
     ENRICHED_CTE
     + """,
 measured AS (
   SELECT *, (close - open) / nullif(open, 0) AS daily_return,
-    avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 50 PRECEDING AND CURRENT ROW)
+    avg(close) OVER (PARTITION BY ticker ORDER BY {order} ROWS BETWEEN 50 PRECEDING AND CURRENT ROW)
       AS rolling_50_day_avg,
-    avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 100 PRECEDING AND CURRENT ROW)
+    avg(close) OVER (PARTITION BY ticker ORDER BY {order} ROWS BETWEEN 100 PRECEDING AND CURRENT ROW)
       AS rolling_100_day_avg,
-    avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 200 PRECEDING AND CURRENT ROW)
+    avg(close) OVER (PARTITION BY ticker ORDER BY {order} ROWS BETWEEN 200 PRECEDING AND CURRENT ROW)
       AS rolling_200_day_avg
   FROM enriched
 ),
@@ -195,4 +208,4 @@ basket_vs_index AS (
   SELECT date, 'Member Index' AS company_name, 'index' AS ticker, index_return AS relative_return
   FROM index_return
 )"""
-)
+).replace("{order}", _SQL_ROW_ORDER)

@@ -41,14 +41,6 @@ JOBS = {
 }
 CASES = [(module, name) for module, names in JOBS.items() for name in names]
 
-# The odd tables hold a ticker with two rows of one date and different closes,
-# where the row order inside that date (and so every later moving mean) is
-# left open; jobs that return moving means are compared on the regular tables.
-WINDOWED = {
-    "moving_averages", "price_fact", "basket_fact", "bars_preview", "basket_trend",
-    "price_fact_clustered", "basket_fact_clustered",
-}
-
 STREAM_CASES = [
     ("slice_refresh_stream", ingest.CURRENT_BARS_SQL),
     ("incremental_price_fact", transform.PRICE_FACT_SQL),
@@ -60,8 +52,6 @@ STREAM_CASES = [
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_job_matches_sql(spark, data_dir, module, name, scale):
-    if scale == "odd" and name in WINDOWED:
-        pytest.skip("moving means are left open for same-date rows with different closes")
     source = os.path.join(data_dir, scale)
     got = getattr(module, name)(spark, source).collect()
     expected = duckdb_rows(source, getattr(module, name.upper() + "_SQL"))
@@ -69,8 +59,9 @@ def test_job_matches_sql(spark, data_dir, module, name, scale):
 
 
 @pytest.mark.parametrize("name,sql", STREAM_CASES, ids=[n for n, _ in STREAM_CASES])
-def test_stream_job_final_state_matches_sql(spark, data_dir, name, sql):
-    source = os.path.join(data_dir, "sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_job_final_state_matches_sql(spark, data_dir, name, sql, scale):
+    source = os.path.join(data_dir, scale)
     got = getattr(daily_run, name)(spark, source).collect()
     assert as_bag(got) == as_bag(duckdb_rows(source, sql))
 
