@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.operators.fact import with_moving_averages
+
 
 def split_factors(bars: DataFrame) -> DataFrame:
     """(ticker, date, split_factor): the product of the split ratios on the
@@ -60,6 +62,13 @@ def yearly_drawdowns(adjusted: DataFrame) -> DataFrame:
     )
 
 
+def adjusted_moving_averages(adjusted: DataFrame) -> DataFrame:
+    """The 50/100/200-row trailing means over split-adjusted closes, one row
+    per stored bar: (ticker, date, adjusted_close, rolling_N_day_avg...)."""
+    rows = adjusted.select("ticker", "date", F.col("adjusted_close").alias("close"))
+    return with_moving_averages(rows).withColumnRenamed("close", "adjusted_close")
+
+
 # DuckDB statements; they build on ``current_bars``.
 MEMBER_BARS_CTE = """
 member_bars AS (

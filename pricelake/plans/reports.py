@@ -105,6 +105,12 @@ def ticker_drawdowns(spark: SparkSession, source: str) -> DataFrame:
     return adjustments.yearly_drawdowns(adjusted)
 
 
+def split_adjusted_moving_averages(spark: SparkSession, source: str) -> DataFrame:
+    """Trailing 50-, 100- and 200-row means of split-adjusted member closes."""
+    adjusted = adjustments.split_adjusted(_member_bars(Job(spark, source)))
+    return adjustments.adjusted_moving_averages(adjusted)
+
+
 # DuckDB statements of what each report returns.
 REPORT_SQL_PREFIX = FACT_SQL_PREFIX + "," + dimensions.DIMENSION_CTES
 WEEKDAY_RETURNS_SQL = REPORT_SQL_PREFIX + """
@@ -137,3 +143,8 @@ SELECT ticker, year, min(fall) AS max_drawdown, count(*) AS n_rows FROM (
       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) - 1 AS fall
   FROM adjusted)
 GROUP BY ticker, year"""
+SPLIT_ADJUSTED_MOVING_AVERAGES_SQL = ADJUSTED_PREFIX + "\nSELECT ticker, date, adjusted_close, " + ", ".join(
+    f"avg(adjusted_close) OVER (PARTITION BY ticker ORDER BY date, adjusted_close NULLS FIRST "
+    f"ROWS BETWEEN {n} PRECEDING AND CURRENT ROW) AS rolling_{n}_day_avg"
+    for n in config.MOVING_WINDOWS
+) + " FROM adjusted"
