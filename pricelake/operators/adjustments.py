@@ -62,6 +62,21 @@ def yearly_drawdowns(adjusted: DataFrame) -> DataFrame:
     )
 
 
+def dividend_yields(bars: DataFrame) -> DataFrame:
+    """Per ticker and calendar year: cash dividends paid, the mean close and
+    their ratio. Each trading day counts once (its largest delivered dividend
+    and its mean close), so repeated rows do not pay twice."""
+    days = bars.groupBy("ticker", "date").agg(
+        F.max("dividends").alias("dividend"), F.avg("close").alias("day_close")
+    )
+    yearly = days.groupBy("ticker", F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.coalesce(F.sum("dividend"), F.lit(0.0)).alias("dividends"),
+        F.avg("day_close").alias("avg_close"),
+    )
+    return yearly.withColumn("dividend_yield", F.try_divide(F.col("dividends"), F.col("avg_close")))
+
+
 def adjusted_moving_averages(adjusted: DataFrame) -> DataFrame:
     """The 50/100/200-row trailing means over split-adjusted closes, one row
     per stored bar: (ticker, date, adjusted_close, rolling_N_day_avg...)."""

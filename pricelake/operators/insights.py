@@ -65,6 +65,30 @@ def trend(basket_fact: DataFrame) -> DataFrame:
     return basket_fact.select("ticker", "date", "close", "rolling_200_day_avg").distinct()
 
 
+def relative_strength(fact: DataFrame, level: str = "sector") -> DataFrame:
+    """Per group and date: the group's mean return since the base date, the
+    member index that date, and their difference (percentage points).
+
+    Both means run over the fact's rows (copies count), so the index is the
+    one of ``index_returns``. The fact is aggregated once, to sums and counts
+    per group and date; the day's index comes from those partial sums, over
+    the few group rows of each date.
+    """
+    parts = fact.groupBy("date", level).agg(
+        F.sum("relative_return").alias("total"), F.count("relative_return").alias("n")
+    )
+    day = Window.partitionBy("date")
+    group_return = F.try_divide(F.col("total"), F.col("n"))
+    index_return = F.try_divide(F.sum("total").over(day), F.sum("n").over(day))
+    return parts.select(
+        "date",
+        level,
+        group_return.alias("group_return"),
+        index_return.alias("index_return"),
+        (group_return - index_return).alias("relative_strength"),
+    )
+
+
 def return_correlations(basket_fact: DataFrame, tickers: list[str]) -> DataFrame:
     """Pearson correlation of daily returns for every pair of basket tickers.
 

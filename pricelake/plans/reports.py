@@ -111,6 +111,17 @@ def split_adjusted_moving_averages(spark: SparkSession, source: str) -> DataFram
     return adjustments.adjusted_moving_averages(adjusted)
 
 
+def sector_relative_strength(spark: SparkSession, source: str) -> DataFrame:
+    """Per sector and day, the sector's return since the base date against
+    the member index."""
+    return insights.relative_strength(Job(spark, source).price_fact(), "sector")
+
+
+def dividend_yield_yearly(spark: SparkSession, source: str) -> DataFrame:
+    """Per member and year, cash dividends over the mean close."""
+    return adjustments.dividend_yields(_member_bars(Job(spark, source)))
+
+
 # DuckDB statements of what each report returns.
 REPORT_SQL_PREFIX = FACT_SQL_PREFIX + "," + dimensions.DIMENSION_CTES
 WEEKDAY_RETURNS_SQL = REPORT_SQL_PREFIX + """
@@ -148,3 +159,14 @@ SPLIT_ADJUSTED_MOVING_AVERAGES_SQL = ADJUSTED_PREFIX + "\nSELECT ticker, date, a
     f"ROWS BETWEEN {n} PRECEDING AND CURRENT ROW) AS rolling_{n}_day_avg"
     for n in config.MOVING_WINDOWS
 ) + " FROM adjusted"
+SECTOR_RELATIVE_STRENGTH_SQL = REPORT_SQL_PREFIX + """
+SELECT g.date, g.sector, g.group_return, i.index_return, g.group_return - i.index_return AS relative_strength
+FROM (SELECT date, sector, avg(relative_return) AS group_return FROM price_fact GROUP BY date, sector) g
+JOIN index_return i ON g.date = i.date"""
+DIVIDEND_YIELD_YEARLY_SQL = ADJUSTED_PREFIX + """
+SELECT ticker, CAST(year(date) AS INTEGER) AS year, count(*) AS n_days,
+  coalesce(sum(dividend), 0.0) AS dividends, avg(day_close) AS avg_close,
+  coalesce(sum(dividend), 0.0) / nullif(avg(day_close), 0) AS dividend_yield
+FROM (SELECT ticker, date, max(dividends) AS dividend, avg(close) AS day_close
+      FROM member_bars GROUP BY ticker, date)
+GROUP BY ticker, year(date)"""

@@ -22,6 +22,7 @@ JOBS = {
         "weekday_returns", "monthly_returns", "top_sub_industries", "sector_distribution",
         "basket_comparison", "basket_trend", "basket_return_correlation",
         "split_adjusted_closes", "ticker_drawdowns", "split_adjusted_moving_averages",
+        "sector_relative_strength", "dividend_yield_yearly",
     ],
     models: [
         "dim_date", "dim_stock", "calendar_fact", "price_fact_clustered",
