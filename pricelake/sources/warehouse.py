@@ -23,7 +23,11 @@ from pricelake.functions import period_of
 from pricelake.storage import database_for, workspace
 
 
+PERIODS = ("year", "month", "day")
+
+
 def period_column(period: str) -> str:
+    """The partition helper column for a period of ``date``."""
     return f"date_{period}"
 
 
@@ -83,8 +87,7 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         """A published table, without its partition helper column."""
         df = self.spark.table(self.qualified(table))
-        helpers = [c for c in df.columns if c.startswith("date_") and c != "date"]
-        return df.drop(*helpers)
+        return df.drop(*[period_column(p) for p in PERIODS])
 
     def date_range(self, table: str, start: dt.date, end: dt.date, period: str = "year") -> DataFrame:
         """Rows of a date-partitioned table within [start, end]; only the
