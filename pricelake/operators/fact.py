@@ -130,10 +130,11 @@ def basket_tickers(watchlists: DataFrame, list_name: str = config.BASKET_LIST) -
 def restrict_to_basket(df: DataFrame, basket: DataFrame) -> DataFrame:
     """Rows whose ticker is in the basket; copies kept.
 
-    The basket comes from a watchlist, a fixed list of a few entries, so it is
-    broadcast and the fact is filtered where it lies, without a shuffle.
+    The basket comes from a watchlist of a few entries: the planner broadcasts
+    it by its estimated size, so the rows are filtered where they lie, and
+    would fall back to a shuffle join for a basket beyond the threshold.
     """
-    return df.join(F.broadcast(basket), "ticker", "left_semi")
+    return df.join(basket, "ticker", "left_semi")
 
 
 def index_returns(fact: DataFrame) -> DataFrame:
