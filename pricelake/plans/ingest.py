@@ -16,7 +16,7 @@ from pricelake.operators import backfill, fetches
 from pricelake.plans.common import Job
 from pricelake.schemas import LAKE_BARS
 from pricelake.sources import html_tables
-from pricelake.sources.lake import read_lake, read_ticker, write_lake
+from pricelake.sources.lake import read_lake, read_ticker, replace_slices, write_lake
 from pricelake.sources.members_csv import read_members_csv, write_members_csv
 from pricelake.sources.ticker_folders import read_ticker_folders, write_ticker_folders
 from pricelake.sources.warehouse import read_format, write_format
@@ -86,7 +86,7 @@ def lake_slice_replace(spark: SparkSession, source: str) -> DataFrame:
     first = fetches.earliest_fetches(runs, bars)
     write_lake(fetches.bars_of_fetches(bars, first), path)
     newer = fetches.current_fetches(runs, bars).join(first.select("delivery_id"), "delivery_id", "left_anti")
-    write_lake(fetches.bars_of_fetches(bars, newer), path, only_written_slices=True)
+    replace_slices(fetches.bars_of_fetches(bars, newer), newer, path)
     return read_lake(spark, path)
 
 

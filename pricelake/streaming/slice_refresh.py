@@ -10,7 +10,8 @@ Streaming. Each micro-batch is applied by ``foreachBatch``:
 3. for every slice the batch touched, the newest delivered fetch is chosen
    from the index; if that fetch is in this batch, the slice is rebuilt from
    the staged rows of that fetch and replaced in the lake (dynamic partition
-   overwrite, so no other slice is touched);
+   overwrite, so no other slice is touched; a slice whose newest fetch holds
+   no valid day is emptied);
 4. rows whose day text is not a date go to a quarantine, never to the lake.
 
 Every write of a batch is keyed by its batch id and overwrites what that
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 from pricelake.functions import nan_to_null, parse_trade_date
 from pricelake.operators.fetches import PRICE_COLUMNS
 from pricelake.schemas import DAILY_BARS, LAKE_BARS, LAKE_COLUMNS
-from pricelake.sources.lake import read_lake, write_lake
+from pricelake.sources.lake import read_lake, replace_slices
 from pricelake.storage import path_exists
 
 BATCH_ID = T.StructField("batch_id", T.LongType())
@@ -163,7 +164,7 @@ class SliceRefresh:
             .where(F.col("date").isNotNull())
             .select(*LAKE_COLUMNS)
         )
-        write_lake(rows, self.lake, only_written_slices=True)
+        replace_slices(rows, to_rebuild, self.lake)
         return to_rebuild.select("ticker", "year")
 
     def run(self, landing: str, on_batch=None, max_files_per_trigger: int | None = None) -> None:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.schemas import CONSTITUENTS, LAKE_BARS
-from pricelake.sources.lake import read_lake, read_ticker, write_lake
+from pricelake.sources.lake import read_lake, read_ticker, replace_slices, write_lake
 from pricelake.sources.members_csv import read_members_csv, write_members_csv
 from pricelake.sources.ticker_folders import read_ticker_folders, write_ticker_folders
 from pricelake.sources.warehouse import Warehouse, read_format, write_format
@@ -139,3 +139,18 @@ def test_warehouse_publish_replace_append_and_date_range(spark, scratch):
     plan = ranged._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "date_year" in plan
     assert ranged.count() == 2
+
+
+def test_replacing_slices_can_empty_one(spark, scratch):
+    path = os.path.join(scratch, "lake")
+    write_lake(spark.createDataFrame(lake_rows(["AAA", "it's", "B C"]), LAKE_BARS), path)
+    slices = spark.createDataFrame(
+        [("AAA", 2020), ("it's", 2019), ("B C", 2019)], "ticker string, year int"
+    )
+    new_rows = spark.createDataFrame(
+        [(8, "AAA", 2020, dt.date(2020, 2, 3), 1.0, 1.0, 1.0, 1.0, 1, 0.0, 0.0)], LAKE_BARS
+    )
+    replace_slices(new_rows, slices, path)
+    kept = sorted({(r.ticker, r.year) for r in read_lake(spark, path).collect()})
+    assert kept == [("AAA", 2019), ("AAA", 2020), ("B C", 2020), ("it's", 2020)]
+    assert [r.delivery_id for r in read_lake(spark, path).where("ticker = 'AAA' AND year = 2020").collect()] == [8]

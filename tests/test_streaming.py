@@ -129,3 +129,15 @@ def test_monitor_counts_bars_that_land_before_their_fetch(spark, scratch):
         dt.date(2024, 7, 1): (3, 0, 5, 0),
         dt.date(2024, 7, 2): (2, 1, 5, 1),
     }
+
+
+def test_newest_fetch_without_a_valid_day_empties_its_slice(spark, scratch):
+    runs = spark.createDataFrame([fetch(1, "AAA", 2015, 0), fetch(2, "AAA", 2015, 1)], FETCH_RUNS)
+    landing = os.path.join(scratch, "landing")
+    refresh = SliceRefresh(spark, runs, f"{scratch}/lake", f"{scratch}/state")
+    land(spark, landing, [bar(1, "AAA", "2015-01-02", 10.0)], DAILY_BARS, "wave0")
+    refresh.run(f"{landing}/wave*")
+    assert refresh.lake_rows().count() == 1
+    land(spark, landing, [bar(2, "AAA", "x", 1.0, text="NaT")], DAILY_BARS, "wave1")
+    refresh.run(f"{landing}/wave*")
+    assert refresh.lake_rows().count() == 0
