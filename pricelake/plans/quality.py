@@ -116,7 +116,7 @@ distinct_rows AS (
   SELECT delivery_id, count(*) AS n_distinct FROM (SELECT DISTINCT {_ALL} FROM daily_bars)
   GROUP BY delivery_id
 )
-SELECT f.delivery_id, f.ticker, f.year, f.fetched_at,
+SELECT f.delivery_id, f.ticker, f.year, f.fetched_at AT TIME ZONE 'UTC' AS fetched_at,
   coalesce(p.n_rows, 0) AS n_rows, coalesce(p.n_dates, 0) AS n_dates,
   coalesce(p.bad_date_rows, 0) AS bad_date_rows,
   coalesce(p.missing_close_rows, 0) AS missing_close_rows,
@@ -180,7 +180,7 @@ arrivals AS (
   WHERE n.delivery_id NOT IN (SELECT delivery_id FROM first_fetch) AND v.date BETWEEN s.lo AND s.hi
     AND NOT EXISTS (SELECT 1 FROM first_days d WHERE d.ticker = n.ticker AND d.year = n.year AND d.date = v.date)
 )
-SELECT ticker, year, date, fetched_at AS first_seen_at, delivery_id FROM (
+SELECT ticker, year, date, fetched_at AT TIME ZONE 'UTC' AS first_seen_at, delivery_id FROM (
   SELECT *, row_number() OVER (PARTITION BY ticker, year, date ORDER BY fetched_at, delivery_id) AS rn
   FROM arrivals) WHERE rn = 1"""
 
@@ -216,7 +216,8 @@ grid AS (
   SELECT t.ticker, CAST(y.year AS INTEGER) AS year
   FROM (SELECT DISTINCT ticker FROM index_members) t, range(2015, 2025) y(year)
 )
-SELECT g.ticker, g.year, count(f.delivery_id) AS n_fetches, max(f.fetched_at) AS last_fetched_at
+SELECT g.ticker, g.year, count(f.delivery_id) AS n_fetches,
+  max(f.fetched_at) AT TIME ZONE 'UTC' AS last_fetched_at
 FROM grid g LEFT JOIN fetch_runs f ON g.ticker = f.ticker AND g.year = f.year
 WHERE NOT EXISTS (SELECT 1 FROM nonempty_fetches n WHERE n.ticker = g.ticker AND n.year = g.year)
 GROUP BY g.ticker, g.year"""
