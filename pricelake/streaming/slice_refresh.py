@@ -3,8 +3,8 @@
 Bars arrive as files in a landing folder and are read with Structured
 Streaming. Each micro-batch is applied by ``foreachBatch``:
 
-1. rows are stamped with their fetch's slice and time (rows of unknown fetches
-   are ignored) and kept in a staging area partitioned by ticker and batch,
+1. rows are stamped with their fetch's slice and time and kept in a staging
+   area partitioned by ticker and batch,
    sorted by year and fetch so a rebuild reads few row groups;
 2. the fetch-level index records which fetches have delivered rows;
 3. for every slice the batch touched, the newest delivered fetch is chosen
@@ -12,7 +12,9 @@ Streaming. Each micro-batch is applied by ``foreachBatch``:
    the staged rows of that fetch and replaced in the lake (dynamic partition
    overwrite, so no other slice is touched; a slice whose newest fetch holds
    no valid day is emptied);
-4. rows whose day text is not a date go to a quarantine, never to the lake.
+4. rows whose day text is not a date go to a quarantine, never to the lake;
+5. rows of a fetch whose fetch row has not landed yet are held as pending and
+   released, once, by the first batch that knows the fetch.
 
 Every write of a batch is keyed by its batch id and overwrites what that
 batch id wrote before, so a batch that is replayed after a restart writes
@@ -46,6 +48,8 @@ STAGED = T.StructType(
         BATCH_ID,
     ]
 )
+HELD = T.StructType([*DAILY_BARS.fields, BATCH_ID])
+RELEASED = T.StructType([T.StructField("delivery_id", T.LongType()), BATCH_ID])
 FETCH_INDEX = T.StructType(
     [
         T.StructField("delivery_id", T.LongType()),
@@ -92,6 +96,47 @@ class SliceRefresh:
     def checkpoint(self) -> str:
         return f"{self.state}/checkpoint"
 
+    @property
+    def pending(self) -> str:
+        return f"{self.state}/pending"
+
+    @property
+    def released(self) -> str:
+        return f"{self.state}/released"
+
+    def _with_pending(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's rows of known fetches, plus held rows whose fetch is now
+        known; rows of still unknown fetches are held under this batch id."""
+        spark = self.spark
+        known = self.fetches().select("delivery_id")
+        by_batch = {"partitionOverwriteMode": "dynamic"}
+        this_batch = F.lit(batch_id).cast("long").alias("batch_id")
+        (
+            batch.join(known, "delivery_id", "left_anti")
+            .select("*", this_batch)
+            .write.mode("overwrite")
+            .options(**by_batch)
+            .partitionBy("batch_id")
+            .parquet(self.pending)
+        )
+        if not path_exists(spark, self.pending):
+            return batch
+        earlier = F.col("batch_id") < batch_id
+        held = spark.read.schema(HELD).parquet(self.pending).where(earlier)
+        if path_exists(spark, self.released):
+            done = spark.read.schema(RELEASED).parquet(self.released).where(earlier)
+            held = held.join(done.select("delivery_id"), "delivery_id", "left_anti")
+        freed = held.join(known, "delivery_id", "left_semi").drop("batch_id")
+        (
+            freed.select("delivery_id", this_batch)
+            .distinct()
+            .write.mode("overwrite")
+            .options(**by_batch)
+            .partitionBy("batch_id")
+            .parquet(self.released)
+        )
+        return batch.join(known, "delivery_id", "left_semi").unionByName(freed)
+
     def stamp(self, batch: DataFrame, batch_id: int) -> DataFrame:
         fetches = self.fetches().select(
             "delivery_id",
@@ -117,7 +162,7 @@ class SliceRefresh:
         """Apply one micro-batch; returns the (ticker, year) slices it replaced
         in the lake, or None when the batch holds no rows of a known fetch."""
         spark = self.spark
-        stamped = self.stamp(batch, batch_id).persist()
+        stamped = self.stamp(self._with_pending(batch, batch_id), batch_id).persist()
         if stamped.isEmpty():
             stamped.unpersist()
             return None

@@ -141,3 +141,26 @@ def test_newest_fetch_without_a_valid_day_empties_its_slice(spark, scratch):
     land(spark, landing, [bar(2, "AAA", "x", 1.0, text="NaT")], DAILY_BARS, "wave1")
     refresh.run(f"{landing}/wave*")
     assert refresh.lake_rows().count() == 0
+
+
+def test_bars_that_land_before_their_fetch_row_are_applied_later(spark, scratch):
+    fetch_folder, landing = os.path.join(scratch, "fetches"), os.path.join(scratch, "landing")
+    land(spark, fetch_folder, FETCHES[:1], FETCH_RUNS, "f0")
+    refresh = SliceRefresh(
+        spark,
+        lambda: spark.read.schema(FETCH_RUNS).parquet(f"{fetch_folder}/f*"),
+        f"{scratch}/lake",
+        f"{scratch}/state",
+    )
+    land(spark, landing, BARS, DAILY_BARS, "wave0")
+    refresh.run(f"{landing}/wave*")
+    assert {r.delivery_id for r in refresh.lake_rows().collect()} == {1}
+    land(spark, fetch_folder, FETCHES[1:], FETCH_RUNS, "f1")
+    land(spark, landing, [bar(3, "AAA", "2016-01-05", 21.0)], DAILY_BARS, "wave1")
+    refresh.run(f"{landing}/wave*")
+    land(spark, landing, [bar(4, "BBB", "2015-01-06", 6.0)], DAILY_BARS, "wave2")
+    refresh.run(f"{landing}/wave*")
+    everything = BARS + [bar(3, "AAA", "2016-01-05", 21.0), bar(4, "BBB", "2015-01-06", 6.0)]
+    runs = spark.createDataFrame(FETCHES, FETCH_RUNS)
+    expected = fetches.current_bars(runs, spark.createDataFrame(everything, DAILY_BARS))
+    assert as_bag(refresh.lake_rows().collect()) == as_bag(expected.collect())
