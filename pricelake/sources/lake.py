@@ -47,20 +47,24 @@ def read_ticker(spark: SparkSession, path: str, ticker: str) -> DataFrame:
     return read_lake(spark, path).where(F.col("ticker") == F.lit(ticker))
 
 
-def replace_slices(rows: DataFrame, slices: DataFrame, path: str) -> None:
+def replace_slices(
+    rows: DataFrame, slices: DataFrame, path: str, empty: DataFrame | None = None
+) -> None:
     """Make each (ticker, year) of ``slices`` hold exactly its ``rows``.
 
     Slices with rows are replaced by dynamic partition overwrite. A slice
     that must become empty (its newest fetch holds no valid day) gets a
     static overwrite of its own partition with no rows; such slices are rare,
-    so they are listed on the driver and emptied one statement each.
+    so they are listed on the driver and emptied one statement each. Callers
+    that already know the empty slices pass them as ``empty``.
     """
     spark = rows.sparkSession
     write_lake(rows, path, only_written_slices=True)
-    empty = slices.select("ticker", "year").distinct().join(
-        rows.select("ticker", "year").distinct(), ["ticker", "year"], "left_anti"
-    )
-    targets = empty.collect()
+    if empty is None:
+        empty = slices.select("ticker", "year").distinct().join(
+            rows.select("ticker", "year").distinct(), ["ticker", "year"], "left_anti"
+        )
+    targets = empty.select("ticker", "year").distinct().collect()
     if not targets or not path_exists(spark, path):
         return
     suffix = uuid.uuid4().hex

@@ -6,7 +6,8 @@ Streaming. Each micro-batch is applied by ``foreachBatch``:
 1. rows are stamped with their fetch's slice and time and kept in a staging
    area partitioned by ticker and batch,
    sorted by year and fetch so a rebuild reads few row groups;
-2. the fetch-level index records which fetches have delivered rows;
+2. the fetch-level index records which fetches have delivered rows, and how
+   many of them carry a valid day;
 3. for every slice the batch touched, the newest delivered fetch is chosen
    from the index; if that fetch is in this batch, the slice is rebuilt from
    the staged rows of that fetch and replaced in the lake (dynamic partition
@@ -56,6 +57,7 @@ FETCH_INDEX = T.StructType(
         T.StructField("ticker", T.StringType()),
         T.StructField("year", T.IntegerType()),
         T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("n_valid", T.LongType()),
         BATCH_ID,
     ]
 )
@@ -176,8 +178,8 @@ class SliceRefresh:
             .parquet(self.staging)
         )
         (
-            stamped.select("delivery_id", "ticker", "year", "fetched_at", "batch_id")
-            .distinct()
+            stamped.groupBy("delivery_id", "ticker", "year", "fetched_at", "batch_id")
+            .agg(F.count("date").alias("n_valid"))
             .write.mode("overwrite")
             .options(**by_batch)
             .partitionBy("batch_id")
@@ -202,6 +204,8 @@ class SliceRefresh:
             .select("ticker", "year", F.col("pick.delivery_id").alias("delivery_id"))
         )
         to_rebuild = newest.join(touched.select("delivery_id").distinct(), "delivery_id", "left_semi")
+        valid = index.groupBy("delivery_id").agg(F.sum("n_valid").alias("n_valid"))
+        empty = to_rebuild.join(valid.where(F.col("n_valid") == 0), "delivery_id", "left_semi")
         rows = (
             spark.read.schema(STAGED)
             .parquet(self.staging)
@@ -209,7 +213,7 @@ class SliceRefresh:
             .where(F.col("date").isNotNull())
             .select(*LAKE_COLUMNS)
         )
-        replace_slices(rows, to_rebuild, self.lake)
+        replace_slices(rows, to_rebuild, self.lake, empty=empty)
         return to_rebuild.select("ticker", "year")
 
     def run(self, landing: str, on_batch=None, max_files_per_trigger: int | None = None) -> None:
