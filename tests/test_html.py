@@ -7,6 +7,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from pricelake.plans import ingest
+from pricelake.plans.common import Job
 from pricelake.sources.html_tables import extract_member_tables, member_rows
 
 DECOY = "<table><tr><th>Year</th><th>Added</th></tr><tr><td>2020</td><td>OLD</td></tr></table>"
@@ -63,3 +67,34 @@ def test_extraction_runs_per_page_in_tasks(spark):
     assert sorted({r.page_id for r in rows}) == [1, 3]
     assert len(rows) == 6
     assert [p.page_id for p in problems] == [2]
+
+
+def write_pages(spark, folder, pages):
+    spark.createDataFrame(
+        pages, "page_id bigint, url string, fetched_at timestamp, html string"
+    ).write.mode("overwrite").parquet(f"{folder}/listing_pages.parquet")
+
+
+def test_snapshot_comes_from_the_newest_valid_page(spark, scratch):
+    older = MEMBER_TABLE.replace("ZELM", "OLDT")
+    early, late, latest = (dt.datetime(2024, 7, d, 8, 0) for d in (1, 2, 3))
+    write_pages(
+        spark,
+        scratch,
+        [
+            (10, "u10", early, page(older)),
+            (11, "u11", late, page(MEMBER_TABLE)),
+            (12, "u12", latest, page(MEMBER_TABLE, decoys=3)),
+        ],
+    )
+    snapshot = ingest.member_snapshot_ingest(spark, scratch).collect()
+    assert sorted(r.ticker for r in snapshot) == ["ZELM", "^IDX", "^IDX"]
+    assert {r.company_name for r in snapshot} == {'Zelmark "Z" Corp.[3]', "Índice, Inc."}
+    held = Job(spark, scratch).warehouse.table("listing_quarantine").collect()
+    assert [(r.page_id, r.url) for r in held] == [(12, "u12")]
+
+
+def test_snapshot_fails_clearly_without_a_valid_page(spark, scratch):
+    write_pages(spark, scratch, [(1, "u1", dt.datetime(2024, 7, 1), page(MEMBER_TABLE, decoys=2))])
+    with pytest.raises(ValueError, match="no stored listing page"):
+        ingest.member_snapshot_ingest(spark, scratch)
