@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from pricelake.functions import parse_trade_date
 from pricelake.schemas import DAILY_BARS, FETCH_RUNS
+from pricelake.storage import path_exists
 
 FETCH_FACTS = T.StructType(
     [
@@ -80,13 +81,18 @@ class FetchMonitor:
         for query in started:
             query.awaitTermination()
 
+    def _facts(self, name: str, schema: T.StructType) -> DataFrame:
+        """Facts written so far (none before the first batch lands)."""
+        path = f"{self.state}/{name}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def report(self) -> DataFrame:
         """One row per run date: fetches, empty fetches, bars and bad dates."""
-        read = self.spark.read
-        fetches = read.schema(FETCH_FACTS).parquet(f"{self.state}/fetches")
+        fetches = self._facts("fetches", FETCH_FACTS)
         bars = (
-            read.schema(BAR_FACTS)
-            .parquet(f"{self.state}/bars")
+            self._facts("bars", BAR_FACTS)
             .groupBy("delivery_id")
             .agg(F.sum("n_bars").alias("n_bars"), F.sum("n_bad_date").alias("n_bad_date"))
         )

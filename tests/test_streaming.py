@@ -164,3 +164,13 @@ def test_bars_that_land_before_their_fetch_row_are_applied_later(spark, scratch)
     runs = spark.createDataFrame(FETCHES, FETCH_RUNS)
     expected = fetches.current_bars(runs, spark.createDataFrame(everything, DAILY_BARS))
     assert as_bag(refresh.lake_rows().collect()) == as_bag(expected.collect())
+
+
+def test_monitor_reports_fetches_before_any_bar_lands(spark, scratch):
+    fetch_landing = f"{scratch}/fetches"
+    monitor = FetchMonitor(spark, f"{scratch}/state")
+    land(spark, fetch_landing, FETCHES[:2], FETCH_RUNS, "f0")
+    os.makedirs(f"{scratch}/bars")
+    monitor.run(f"{fetch_landing}/f*", f"{scratch}/bars")
+    got = {r.run_date: tuple(r)[1:] for r in monitor.report().collect()}
+    assert got == {dt.date(2024, 7, 1): (1, 1, 0, 0), dt.date(2024, 7, 2): (1, 1, 0, 0)}
