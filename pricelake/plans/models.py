@@ -104,33 +104,30 @@ def star_schema_build(spark: SparkSession, source: str) -> DataFrame:
     return build_models(job)
 
 
-def _republish(spark: SparkSession, source: str, table: str, model: str, **layout) -> DataFrame:
-    job = Job(spark, source)
-    wh = job.warehouse
-    if table == "price_fact":
-        publish_price_fact(job)
-    elif table == "basket_fact":
-        wh.publish(job.basket_fact(), "basket_fact")
-    elif table == "ticker_yearly":
-        wh.publish(rollups.yearly_mean_return(job.price_fact(), "ticker"), "ticker_yearly")
-    return wh.publish(wh.table(table), model, **layout)
-
-
 def price_fact_clustered(spark: SparkSession, source: str) -> DataFrame:
     """The published fact, partitioned by year of date and clustered by ticker."""
-    return _republish(spark, source, "price_fact", "price_fact_clustered", period="year", cluster_by="ticker")
+    job = Job(spark, source)
+    publish_price_fact(job)
+    wh = job.warehouse
+    return wh.publish(wh.table("price_fact"), "price_fact_clustered", period="year", cluster_by="ticker")
 
 
 def basket_fact_clustered(spark: SparkSession, source: str) -> DataFrame:
     """The published basket fact, partitioned by year and clustered by ticker."""
-    return _republish(
-        spark, source, "basket_fact", "basket_fact_clustered", period="year", cluster_by="ticker"
+    job = Job(spark, source)
+    wh = job.warehouse
+    wh.publish(job.basket_fact(), "basket_fact")
+    return wh.publish(
+        wh.table("basket_fact"), "basket_fact_clustered", period="year", cluster_by="ticker"
     )
 
 
 def ticker_yearly_clustered(spark: SparkSession, source: str) -> DataFrame:
     """The published per-ticker yearly returns, clustered by ticker."""
-    return _republish(spark, source, "ticker_yearly", "ticker_yearly_clustered", cluster_by="ticker")
+    job = Job(spark, source)
+    wh = job.warehouse
+    wh.publish(rollups.yearly_mean_return(job.price_fact(), "ticker"), "ticker_yearly")
+    return wh.publish(wh.table("ticker_yearly"), "ticker_yearly_clustered", cluster_by="ticker")
 
 
 def dim_date(spark: SparkSession, source: str) -> DataFrame:
