@@ -31,10 +31,11 @@ def test_three_moving_means_share_one_window(spark, source):
 
 def test_bar_scan_reads_only_needed_columns(spark, source):
     plan = executed(transform.daily_return(spark, source))
-    scans = [line for line in plan.splitlines() if "daily_bars.parquet" in line or "ReadSchema" in line]
-    bar_scan = [line for line in plan.split("FileScan") if "daily_bars" in line][0]
-    assert "high" not in bar_scan.split("ReadSchema")[1].split("\n")[0]
-    assert scans
+    bar_scans = [part for part in plan.split("FileScan") if "daily_bars" in part]
+    assert bar_scans
+    for scan in bar_scans:
+        read_schema = scan.split("ReadSchema:")[1].split("\n")[0]
+        assert "high" not in read_schema and "volume" not in read_schema
 
 
 def test_basket_filter_is_a_broadcast_semi_join(spark, source):
