@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 
 from pricelake.operators import quality
-from pricelake.schemas import DAILY_BARS, FETCH_RUNS
+from pricelake.schemas import DAILY_BARS, FETCH_RUNS, LAKE_BARS
 
 NAN = float("nan")
 T0 = dt.datetime(2024, 7, 1, 6, 0)
@@ -96,3 +96,43 @@ def test_days_inside_the_first_span_that_came_later(spark, deliveries):
     )
     got = [(r.ticker, r.date, r.delivery_id) for r in quality.late_arrivals(runs, more).collect()]
     assert got == [("AAA", dt.date(2015, 1, 8), 2)]
+
+
+def lake(spark, rows):
+    return spark.createDataFrame(
+        [(1, t, d.year, d, 1.0, 1.0, 1.0, c, 1, 0.0, 0.0) for t, d, c in rows], LAKE_BARS
+    )
+
+
+def test_duplicate_keys_gaps_and_coverage(spark):
+    D = dt.date
+    stored = lake(
+        spark,
+        [
+            ("AAA", D(2020, 1, 2), 1.0),
+            ("AAA", D(2020, 1, 2), 1.0),
+            ("AAA", D(2020, 1, 6), None),
+            ("AAA", D(2020, 1, 6), None),
+            ("AAA", D(2020, 1, 6), 2.0),
+            ("AAA", D(2020, 1, 9), 3.0),
+            ("BBB", D(2020, 1, 3), 1.0),
+            ("BBB", D(2020, 1, 7), 1.0),
+            ("OLD", D(2020, 1, 8), 1.0),
+        ],
+    )
+    dups = {(r.ticker, r.date): (r.n_rows, r.n_distinct) for r in quality.duplicate_keys(stored).collect()}
+    assert dups == {("AAA", D(2020, 1, 2)): (2, 1), ("AAA", D(2020, 1, 6)): (3, 2)}
+    gaps = sorted((r.ticker, r.date) for r in quality.trading_day_gaps(stored).collect())
+    # Market days are the dates any ticker has: 2, 3, 6, 7, 8 and 9 January.
+    assert gaps == [
+        ("AAA", D(2020, 1, 3)),
+        ("AAA", D(2020, 1, 7)),
+        ("AAA", D(2020, 1, 8)),
+        ("BBB", D(2020, 1, 6)),
+    ]
+    members = spark.createDataFrame(
+        [("AAA", "A", "S", "U"), ("BBB", "B", "S", "U"), ("NEW", "N", "S", "U"), ("NEW", "N", "S", "U")],
+        "ticker string, company string, gics_sector string, gics_sub_industry string",
+    )
+    coverage = {(r.ticker, r.side): r.n_bars for r in quality.member_coverage(members, stored).collect()}
+    assert coverage == {("NEW", "no_bars"): 0, ("OLD", "not_member"): 1}
