@@ -7,6 +7,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pricelake.functions import parse_trade_date
 from pricelake.operators import fact as fact_ops
 from pricelake.schemas import CONSTITUENTS
 from tests.conftest import as_bag
@@ -49,3 +50,18 @@ def test_fact_does_not_depend_on_partitioning(spark, rows, parts):
             bases = {c for t, d, _, c in rows if t == row.ticker and d == BASE}
             if bases == {row.close}:
                 assert row.relative_return == 0
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    days=st.lists(st.dates(min_value=dt.date(1900, 1, 1), max_value=dt.date(2100, 12, 31)), min_size=1, max_size=20),
+    tails=st.lists(st.text(max_size=12), min_size=1, max_size=20),
+    junk=st.lists(st.text(max_size=14), min_size=1, max_size=20),
+)
+def test_day_text_parses_its_date_and_never_raises(spark, days, tails, junk):
+    texts = [(d.isoformat() + tails[i % len(tails)], d) for i, d in enumerate(days)]
+    df = spark.createDataFrame(texts, "trade_date string, expected date")
+    parsed = df.select(parse_trade_date("trade_date").alias("date"), "expected").collect()
+    assert all(r.date == r.expected for r in parsed)
+    odd = spark.createDataFrame([(t,) for t in junk], "trade_date string")
+    odd.select(parse_trade_date("trade_date")).collect()
