@@ -1,9 +1,9 @@
 """Token sequences of one length, packed by multiway differencing.
 
-A document's tokens are cut into pieces of the full sequence length and one
-rest. Full pieces are sequences of their own. The rests are packed in bundles
+A document's tokens are cut into pieces of the full sequence length and a few
+shorter ones. Full pieces are sequences of their own. The others are packed in bundles
 of documents: differencing (after Karmarkar and Karp) starts with a partial
-partition for every rest and merges the two with the largest imbalances, the
+partition for each piece and merges the two with the largest imbalances, the
 fullest windows of one with the emptiest of the other. That makes windows nearly
 equal; if the fullest still exceeds the capacity, one more window is tried.
 """
@@ -86,6 +86,18 @@ def tokenizer_definition(path: str | None, name: str = "byte_bpe_50k.json") -> s
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], name)).read_text(encoding="utf-8")
 
 
+def piece_starts(tokens: int, capacity: int) -> list[int]:
+    """Where a document's pieces start, and its end.
+
+    Full pieces come first. The rest is cut evenly into pieces of a third of the
+    capacity at most: with more and smaller pieces, windows come out more equal.
+    """
+    full = tokens - tokens % capacity
+    parts = -(-(tokens % capacity) // (capacity // 3))
+    rest = [full + (tokens - full) * i // parts for i in range(parts)]
+    return [*range(0, full, capacity), *rest, tokens]
+
+
 def token_pieces(
     documents: DataFrame,
     capacity: int = 2048,
@@ -104,7 +116,7 @@ def token_pieces(
     tokenizer file is read here and sent to the workers.
     """
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer_file))
-    end = np.array([end_id], dtype="<u4").tobytes()
+    closing = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition.value).encode
@@ -112,10 +124,10 @@ def token_pieces(
         for batch in batches:
             rows, size = [], 0
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(text.as_py() or "") + end
-                for at in range(0, len(ids), 4 * capacity):
-                    piece = ids[at : at + 4 * capacity]
-                    rows.append((doc, at // 4, len(piece) // 4, len(ids) // 4, piece))
+                ids = encode(text.as_py() or "") + closing
+                cuts = piece_starts(len(ids) // 4, capacity)
+                for at, end in zip(cuts, cuts[1:], strict=False):
+                    rows.append((doc, at, end - at, len(ids) // 4, ids[4 * at : 4 * end]))
                 size += len(ids)
                 if size >= CHUNK_BYTES:
                     yield pa.RecordBatch.from_arrays([*map(_column, zip(*rows, strict=True), names)], names=names)
