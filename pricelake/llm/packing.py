@@ -5,13 +5,16 @@ shorter ones. Full pieces are sequences of their own. The others are packed in b
 of documents: differencing (after Karmarkar and Karp) starts with a partial
 partition for each piece and merges the two with the largest imbalances, the
 fullest windows of one with the emptiest of the other. That makes windows nearly
-equal; if the fullest still exceeds the capacity, one more window is tried.
+equal; if the fullest still exceeds the capacity, more windows are tried, enough
+to make room for what it exceeds the mean by.
 """
 
 from __future__ import annotations
 
 import heapq
 import os
+from array import array
+from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -20,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from pricelake.llm.words import CHUNK_BYTES
 
@@ -28,28 +31,34 @@ BUNDLE_DOCUMENTS = 1024
 CACHED_WORDS = 300_000
 
 
+#: How a byte-level vocabulary splits a text before it merges bytes.
+SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
+
+
 class SubwordEncoder:
     """Token ids of whole texts, remembering the ids of words already seen.
 
-    Byte-level vocabularies never join characters across the space before a
-    word, so a text's ids are those of its words with that space. Texts with
-    other white space around a space, or with special tokens, are encoded whole.
+    The vocabulary never joins characters across the space before a word, so a
+    text's ids are those of its words with that space. Texts with other white
+    space around a space, or with the special token, are encoded whole.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+    def __init__(self, ranks: bytes) -> None:
+        merges = {b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.splitlines())}
+        self.size = len(merges) + 1
+        self._encoding = Encoding(
+            "subwords", pat_str=SPLITS, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)}
+        )
         self._words: dict[str, bytes] = {}
 
     def pieces(self) -> list[bytes]:
         """The text of every token id."""
-        return [
-            (self._tokenizer.id_to_token(i) or "").encode("utf-8") for i in range(self._tokenizer.get_vocab_size())
-        ]
+        return [self._encoding.decode_single_token_bytes(i) for i in range(self.size)]
 
     def whole(self, text: str) -> bytes:
         """The ids of ``text``, encoded at once."""
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return array("I", self._encoding.encode(text, allowed_special="all")).tobytes()
 
     def _word(self, word: str) -> bytes:
         if len(self._words) >= CACHED_WORDS:
@@ -62,8 +71,8 @@ class SubwordEncoder:
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         first, *words = text.split(" ")
-        known, found = self._words, []
-        if any(s in text for s in self._special) or first != first.strip():
+        known, found = self._words, [self.whole(first)]
+        if END_OF_TEXT in text or first != first.strip():
             return self.whole(text)
         for word in words:
             ids = known.get(word)
@@ -72,18 +81,18 @@ class SubwordEncoder:
                     return self.whole(text)
                 ids = self._word(word)
             found.append(ids)
-        return (self.whole(first) if first or words else b"") + b"".join(found)
+        return b"".join(found)
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> SubwordEncoder:
-    """One encoder for each tokenizer definition (JSON) and Python process."""
-    return SubwordEncoder(definition)
+def encoder(ranks: bytes) -> SubwordEncoder:
+    """One encoder for each vocabulary and Python process."""
+    return SubwordEncoder(ranks)
 
 
-def tokenizer_definition(path: str | None, name: str = "byte_bpe_50k.json") -> str:
-    """The JSON text of a tokenizer file, by default ``name`` in $TOKENIZER_DIR."""
-    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], name)).read_text(encoding="utf-8")
+def vocabulary(path: str | None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
+    """A vocabulary file (base64 piece and rank on each line), by default ``name`` in $TOKENIZER_DIR."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], name)).read_bytes()
 
 
 def piece_starts(tokens: int, capacity: int) -> list[int]:
@@ -113,13 +122,13 @@ def token_pieces(
     (the ids before the piece), ``length``, ``doc_tokens`` (the ids of the
     document) and ``ids`` (little-endian unsigned 32-bit numbers). Null and
     repeated document ids are kept as they are; other columns are not read. The
-    tokenizer file is read here and sent to the workers.
+    vocabulary file is read here and sent to the workers.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer_file))
+    ranks = documents.sparkSession.sparkContext.broadcast(vocabulary(tokenizer_file))
     closing = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition.value).encode
+        encode = encoder(ranks.value).encode
         names = ["id", "start", "length", "doc_tokens", "ids"]
         for batch in batches:
             rows, size = [], 0
@@ -178,12 +187,15 @@ def placed(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     sequence = np.zeros(len(lengths), dtype=np.int64)
     windows = 0
     if len(rests):
-        windows = -(-int(lengths[rests].sum()) // capacity)
+        total = int(lengths[rests].sum())
+        windows = -(-total // capacity)
         while True:
             sequence[rests] = differenced(lengths[rests], windows)
-            if np.bincount(sequence[rests], lengths[rests]).max() <= capacity:
+            most = np.bincount(sequence[rests], lengths[rests]).max()
+            if most <= capacity:
                 break
-            windows += 1
+            room = capacity - (most - total / windows)
+            windows = max(windows + 1, int(total / max(room, capacity / 2)))
     full = np.flatnonzero(lengths == capacity)
     sequence[full] = windows + np.arange(len(full))
     order = np.argsort(sequence, kind="stable")
