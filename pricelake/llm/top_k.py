@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PIVOTS = 24
+PIVOTS = 16
 SAMPLE_ROWS = 512
 BLOCK_ROWS = 2048
 #: Components are whole numbers below this, so that scores are exact in doubles.
@@ -58,11 +58,14 @@ def best(
     at, step = 0, 4 * k
     while at < len(order) and (len(top_ids) < k or bounds[order[at]] >= top_scores[-1]):
         some = order[at : at + step]
-        top_ids = np.concatenate([top_ids, ids[some]])
-        top_scores = np.concatenate([top_scores, vectors[some] @ query])
+        scores = vectors[some] @ query
+        if len(top_ids) == k:
+            good = scores >= top_scores[-1]
+            some, scores = some[good], scores[good]
+        top_ids, top_scores = np.concatenate([top_ids, ids[some]]), np.concatenate([top_scores, scores])
         keep = np.lexsort((top_ids, -top_scores))[:k]
         top_ids, top_scores = top_ids[keep], top_scores[keep]
-        at, step = at + step, 2 * step
+        at, step = at + step, 4 * step
     return top_ids, top_scores
 
 
@@ -119,8 +122,8 @@ def top_k(
             squares = (points**2).sum(axis=1)
             asked = zip(_ids(queries.column("id")), _matrix(queries.column("vector")), _matrix(queries.column("distances")), strict=True)
             for number, query, distances in asked:
-                others = ids != number
-                top, scores = best(query, distances, points, table, squares, ids, k + int((~others).sum()))
+                own = int(np.count_nonzero(ids == number))
+                top, scores = best(query, distances, points, table, squares, ids, k + own)
                 rest = top != number
                 found["id"].append(top[rest][:k])
                 found["score"].append(scores[rest][:k].astype(np.int64))
