@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.functions import nan_to_null
 from pricelake.operators.fact import with_moving_averages
 
 
@@ -22,10 +23,12 @@ def split_factors(bars: DataFrame) -> DataFrame:
     """(ticker, date, split_factor): the product of the split ratios on the
     ticker's later days (1.0 when none). One ratio per day: the largest
     positive ``stock_splits`` delivered for that day."""
+    ratio = nan_to_null("stock_splits")
     per_day = bars.groupBy("ticker", "date").agg(
-        F.max(F.when(F.col("stock_splits") > 0, F.col("stock_splits"))).alias("ratio")
+        F.max(F.when(ratio > 0, ratio)).alias("ratio")
     )
-    later = Window.partitionBy("ticker").orderBy("date").rowsBetween(1, Window.unboundedFollowing)
+    # Latest day first, so that the product runs along instead of starting anew on every row.
+    later = Window.partitionBy("ticker").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
     factor = F.product(F.coalesce("ratio", F.lit(1.0))).over(later)
     return per_day.select("ticker", "date", F.coalesce(factor, F.lit(1.0)).alias("split_factor"))
 

@@ -37,13 +37,13 @@ def stock_dimension(fact: DataFrame) -> DataFrame:
     return fact.select(*STOCK_COLUMNS).distinct()
 
 
-def calendar_fact(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Every fact row with its calendar fields, joined on date.
+def with_calendar(fact: DataFrame) -> DataFrame:
+    """Every fact row with its calendar fields.
 
-    The date dimension has one row per trading day, so it stays small and is
-    broadcast by the planner; the fact is never shuffled for this join.
+    The date dimension holds exactly the fact's dates, so joining it would give
+    the same rows; deriving the fields in place needs no second fact.
     """
-    return fact.join(dim_date, "date").select(*CALENDAR_FACT_COLUMNS)
+    return fact.select("*", *calendar_fields("date")).select(*CALENDAR_FACT_COLUMNS)
 
 
 # DuckDB statements; they build on the fact CTEs.

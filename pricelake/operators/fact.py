@@ -104,6 +104,16 @@ def with_relative_return(df: DataFrame, base_date: dt.date = config.BASE_DATE) -
     )
 
 
+def member_returns(enriched: DataFrame, base_date: dt.date = config.BASE_DATE) -> DataFrame:
+    """The fact's rows with their returns but without moving means.
+
+    Base closes are a row or so per ticker, so joining them is cheaper than the
+    window that the fact needs anyway: no bar is shuffled or sorted.
+    """
+    paired = with_daily_return(enriched).join(base_closes(enriched, base_date), "ticker", "left")
+    return paired.withColumn("relative_return", percent_change("close", "base_close")).drop("base_close")
+
+
 def price_fact(
     bars: DataFrame,
     members: DataFrame,

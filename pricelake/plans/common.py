@@ -39,6 +39,10 @@ class Job:
     def price_fact(self) -> DataFrame:
         return fact_ops.price_fact(self.current_bars(), self.inputs.members, config.BASE_DATE)
 
+    def member_returns(self) -> DataFrame:
+        """The fact's rows without moving means, for reports that only need returns."""
+        return fact_ops.member_returns(self.enriched(), config.BASE_DATE)
+
     def basket(self) -> DataFrame:
         return fact_ops.basket_tickers(self.inputs.watchlists, config.BASKET_LIST)
 

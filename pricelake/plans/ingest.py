@@ -92,11 +92,12 @@ def lake_slice_replace(spark: SparkSession, source: str) -> DataFrame:
 
 def price_history_backfill(spark: SparkSession, source: str) -> DataFrame:
     """Member tickers to backfill grid to bars per ticker-year, written as a
-    lake partitioned by ticker and year (only the written slices replaced)."""
+    lake partitioned by ticker and year. A rerun replaces the whole lake, so
+    slices of members that have left the list go."""
     job = Job(spark, source)
     grid = backfill.backfill_grid(job.inputs.index_members, config.FIRST_YEAR, config.LAST_YEAR)
     path = job.path("backfill_lake")
-    write_lake(backfill.history_extract(job.current_bars(), grid), path, only_written_slices=True)
+    write_lake(backfill.history_extract(job.current_bars(), grid), path)
     return read_lake(spark, path)
 
 

@@ -87,11 +87,9 @@ def build_models(job: Job, period: str = "year") -> DataFrame:
     wh.publish(wh.table("basket_fact"), "basket_fact_clustered", period=period, cluster_by="ticker")
     wh.publish(wh.table("ticker_yearly"), "ticker_yearly_clustered", cluster_by="ticker")
     fact = wh.table("price_fact_clustered")
-    dim_date = wh.publish(dimensions.date_dimension(fact), "dim_date", order_by="date")
+    wh.publish(dimensions.date_dimension(fact), "dim_date", order_by="date")
     wh.publish(dimensions.stock_dimension(fact), "dim_stock", order_by="ticker")
-    wh.publish(
-        dimensions.calendar_fact(fact, dim_date), "calendar_fact", period=period, cluster_by="ticker"
-    )
+    wh.publish(dimensions.with_calendar(fact), "calendar_fact", period=period, cluster_by="ticker")
     combined = fact_ops.basket_vs_index(wh.table("basket_fact_clustered"), fact)
     wh.publish(combined, "basket_vs_index", period=period)
     return wh.row_counts(MODEL_TABLES)
@@ -126,32 +124,30 @@ def ticker_yearly_clustered(spark: SparkSession, source: str) -> DataFrame:
     """The published per-ticker yearly returns, clustered by ticker."""
     job = Job(spark, source)
     wh = job.warehouse
-    wh.publish(rollups.yearly_mean_return(job.price_fact(), "ticker"), "ticker_yearly")
+    returns = fact_ops.with_daily_return(job.enriched())
+    wh.publish(rollups.yearly_mean_return(returns, "ticker"), "ticker_yearly")
     return wh.publish(wh.table("ticker_yearly"), "ticker_yearly_clustered", cluster_by="ticker")
 
 
 def dim_date(spark: SparkSession, source: str) -> DataFrame:
     """Calendar dimension of the fact's trading dates, published in date order."""
     job = Job(spark, source)
-    return job.warehouse.publish(dimensions.date_dimension(job.price_fact()), "dim_date", order_by="date")
+    return job.warehouse.publish(dimensions.date_dimension(job.enriched()), "dim_date", order_by="date")
 
 
 def dim_stock(spark: SparkSession, source: str) -> DataFrame:
     """Stock dimension of the fact, published in ticker order."""
     job = Job(spark, source)
     return job.warehouse.publish(
-        dimensions.stock_dimension(job.price_fact()), "dim_stock", order_by="ticker"
+        dimensions.stock_dimension(job.enriched()), "dim_stock", order_by="ticker"
     )
 
 
 def calendar_fact(spark: SparkSession, source: str) -> DataFrame:
     """Fact rows with calendar fields, partitioned by year and clustered by ticker."""
     job = Job(spark, source)
-    fact = job.price_fact()
-    dates = dimensions.date_dimension(fact)
-    return job.warehouse.publish(
-        dimensions.calendar_fact(fact, dates), "calendar_fact", period="year", cluster_by="ticker"
-    )
+    rows = dimensions.with_calendar(job.member_returns())
+    return job.warehouse.publish(rows, "calendar_fact", period="year", cluster_by="ticker")
 
 
 # DuckDB statements of what each load returns.

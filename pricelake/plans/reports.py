@@ -21,7 +21,7 @@ def _calendar_rows(job: Job) -> DataFrame:
     fields and drops nothing; deriving the fields in place gives the same rows
     without the extra join.
     """
-    return job.price_fact().select(
+    return job.member_returns().select(
         "daily_return", F.month("date").alias("month"), weekday("date").alias("weekday")
     )
 
@@ -45,23 +45,23 @@ def top_sub_industries(spark: SparkSession, source: str) -> DataFrame:
 
 def sector_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Member companies per sector and their share."""
-    dim_stock = dimensions.stock_dimension(Job(spark, source).price_fact())
+    dim_stock = dimensions.stock_dimension(Job(spark, source).enriched())
     return insights.sector_distribution(dim_stock, "sector")
 
 
 def approx_group_cardinality(spark: SparkSession, source: str) -> DataFrame:
     """Approximate distinct tickers per sector (HyperLogLog++, 1% target error)."""
-    return insights.approx_distinct_tickers(Job(spark, source).price_fact(), "sector", 0.01)
+    return insights.approx_distinct_tickers(Job(spark, source).enriched(), "sector", 0.01)
 
 
 def basket_comparison(spark: SparkSession, source: str) -> DataFrame:
     """Basket members against the member index within the display range.
 
-    The range is applied after the moving means and base pairing, so returns
-    stay measured from the base date.
+    The range is applied after the base pairing, so returns stay measured from
+    the base date.
     """
     job = Job(spark, source)
-    fact = job.price_fact()
+    fact = job.member_returns()
     combined = fact_ops.basket_vs_index(fact_ops.restrict_to_basket(fact, job.basket()), fact)
     return insights.date_range(combined, config.COMPARISON_START, config.COMPARISON_END)
 
@@ -114,7 +114,7 @@ def split_adjusted_moving_averages(spark: SparkSession, source: str) -> DataFram
 def sector_relative_strength(spark: SparkSession, source: str) -> DataFrame:
     """Per sector and day, the sector's return since the base date against
     the member index."""
-    return insights.relative_strength(Job(spark, source).price_fact(), "sector")
+    return insights.relative_strength(Job(spark, source).member_returns(), "sector")
 
 
 def dividend_yield_yearly(spark: SparkSession, source: str) -> DataFrame:

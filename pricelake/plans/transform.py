@@ -95,13 +95,13 @@ def bars_preview(spark: SparkSession, source: str) -> DataFrame:
 
 def index_return(spark: SparkSession, source: str) -> DataFrame:
     """The equal-weight member index: mean relative return per date."""
-    return fact_ops.index_returns(Job(spark, source).price_fact())
+    return fact_ops.index_returns(Job(spark, source).member_returns())
 
 
 def basket_vs_index(spark: SparkSession, source: str) -> DataFrame:
     """Basket series and the member index as one long table, partitioned by year."""
     job = Job(spark, source)
-    fact = job.price_fact()
+    fact = job.member_returns()
     combined = fact_ops.basket_vs_index(fact_ops.restrict_to_basket(fact, job.basket()), fact)
     return job.warehouse.publish(combined, "basket_vs_index", period="year")
 
@@ -142,9 +142,14 @@ def sub_industry_daily(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ticker_yearly(spark: SparkSession, source: str) -> DataFrame:
-    """Per member and year, the mean daily return; published."""
+    """Per member and year, the mean daily return; published.
+
+    The fact repeats all rows of a ticker equally often, which leaves its means
+    as they are, so the enriched bars are enough.
+    """
     job = Job(spark, source)
-    return job.warehouse.publish(rollups.yearly_mean_return(job.price_fact(), "ticker"), "ticker_yearly")
+    returns = fact_ops.with_daily_return(job.enriched())
+    return job.warehouse.publish(rollups.yearly_mean_return(returns, "ticker"), "ticker_yearly")
 
 
 def basket_yearly(spark: SparkSession, source: str) -> DataFrame:

@@ -7,14 +7,10 @@ overwrite: only the slices present in the written rows are replaced.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricelake.schemas import LAKE_BARS, LAKE_COLUMNS
-from pricelake.storage import path_exists
 
 LAKE_PARTITIONS = ["ticker", "year"]
 
@@ -38,8 +34,11 @@ def write_lake(df: DataFrame, path: str, only_written_slices: bool = False) -> N
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """Read the lake with its declared schema (partition columns typed too)."""
-    return spark.read.schema(LAKE_BARS).parquet(path).select(*LAKE_COLUMNS)
+    """Read the lake with its declared schema (partition columns typed too).
+
+    Every stored bar has a date; rows without one only mark emptied slices.
+    """
+    return spark.read.schema(LAKE_BARS).parquet(path).where("date is not null").select(*LAKE_COLUMNS)
 
 
 def read_ticker(spark: SparkSession, path: str, ticker: str) -> DataFrame:
@@ -47,47 +46,12 @@ def read_ticker(spark: SparkSession, path: str, ticker: str) -> DataFrame:
     return read_lake(spark, path).where(F.col("ticker") == F.lit(ticker))
 
 
-def replace_slices(
-    rows: DataFrame, slices: DataFrame, path: str, empty: DataFrame | None = None
-) -> None:
+def replace_slices(rows: DataFrame, slices: DataFrame, path: str) -> None:
     """Make each (ticker, year) of ``slices`` hold exactly its ``rows``.
 
-    Slices with rows are replaced by dynamic partition overwrite. A slice
-    that must become empty (its newest fetch holds no valid day) gets a
-    static overwrite of its own partition with no rows; such slices are rare,
-    so they are listed on the driver and emptied one statement each. Callers
-    that already know the empty slices pass them as ``empty``.
+    The slices are replaced in one write. One that must become empty (its newest
+    fetch holds no valid day) gets a row without a date, which readers skip.
     """
-    spark = rows.sparkSession
-    write_lake(rows, path, only_written_slices=True)
-    if empty is None:
-        empty = slices.select("ticker", "year").distinct().join(
-            rows.select("ticker", "year").distinct(), ["ticker", "year"], "left_anti"
-        )
-    targets = empty.select("ticker", "year").distinct().collect()
-    if not targets or not path_exists(spark, path):
-        return
-    suffix = uuid.uuid4().hex
-    lake_view, no_rows = f"lake_{suffix}", f"no_rows_{suffix}"
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LAKE_BARS.fields)
-    spark.sql(
-        f"CREATE TEMPORARY VIEW {lake_view} ({columns}) USING parquet OPTIONS (path '{_text(path)}')"
-    )
-    data = T.StructType([f for f in LAKE_BARS.fields if f.name not in LAKE_PARTITIONS])
-    spark.createDataFrame([], data).createOrReplaceTempView(no_rows)
-    names = ", ".join(f"`{f.name}`" for f in data.fields)
-    try:
-        for target in targets:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {lake_view} PARTITION "
-                f"(ticker = '{_text(target.ticker)}', year = {int(target.year)}) "
-                f"SELECT {names} FROM {no_rows}"
-            )
-    finally:
-        spark.catalog.dropTempView(lake_view)
-        spark.catalog.dropTempView(no_rows)
-
-
-def _text(value: str) -> str:
-    """A value as the body of a single-quoted SQL string literal."""
-    return value.replace("\\", "\\\\").replace("'", "\\'")
+    filled = rows.select("ticker", "year").distinct()
+    emptied = slices.select("ticker", "year").distinct().join(filled, ["ticker", "year"], "left_anti")
+    write_lake(rows.unionByName(emptied, allowMissingColumns=True), path, only_written_slices=True)

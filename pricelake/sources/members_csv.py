@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Header names of the member snapshot, in the order they are written.
 CSV_HEADERS = {
@@ -30,8 +29,6 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-CSV_SCHEMA = T.StructType([T.StructField(h, T.StringType()) for h in CSV_HEADERS.values()])
-
 
 def write_members_csv(members: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write (ticker, company_name, sector, sub_industry) rows under the header names."""
@@ -43,13 +40,7 @@ def write_members_csv(members: DataFrame, path: str, mode: str = "overwrite") ->
 def read_members_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a member snapshot back as (ticker, company_name, sector, sub_industry).
 
-    The declared schema names the header cells; the reader checks each file's
-    header against it and fails clearly if a column is missing or renamed.
+    Columns may come in any order, beside others; a missing one fails by name.
     """
-    df = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("enforceSchema", "false")
-        .schema(CSV_SCHEMA)
-        .csv(path)
-    )
+    df = spark.read.options(**CSV_OPTIONS).csv(path)
     return df.select(*[F.col(f"`{h}`").alias(c) for c, h in CSV_HEADERS.items()])

@@ -42,7 +42,10 @@ def constituents(index_members: DataFrame) -> DataFrame:
 
 @dataclass
 class Inputs:
-    """The delivered tables under one folder, read lazily."""
+    """The delivered tables under one folder, read lazily.
+
+    Bars and fetches are read from every file that has landed, as the streams do.
+    """
 
     spark: SparkSession
     source: str
@@ -60,11 +63,11 @@ class Inputs:
 
     @property
     def fetch_runs(self) -> DataFrame:
-        return self.table("fetch_runs")
+        return read_landed(self.spark, self.source, "fetch_runs")
 
     @property
     def daily_bars(self) -> DataFrame:
-        return self.table("daily_bars")
+        return read_landed(self.spark, self.source, "daily_bars")
 
     @property
     def watchlists(self) -> DataFrame:

@@ -24,6 +24,7 @@ from pricelake import config
 from pricelake.operators.fact import price_fact
 from pricelake.schemas import PRICE_FACT_COLUMNS
 from pricelake.sources.lake import read_lake
+from pricelake.storage import path_exists
 from pricelake.streaming.slice_refresh import SliceRefresh
 
 
@@ -42,8 +43,11 @@ class FactRefresh:
         tickers = replaced.select("ticker").distinct()
         history = read_lake(self.spark, self.lake_refresh.lake).join(tickers, "ticker", "left_semi")
         rows = price_fact(history, self.members, self.base_date)
+        # A ticker without rows left gets one without a date, which replaces its partition.
+        gone = tickers.join(rows.select("ticker").distinct(), "ticker", "left_anti")
         (
-            rows.repartition("ticker")
+            rows.unionByName(gone, allowMissingColumns=True)
+            .repartition("ticker")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ticker")
@@ -56,4 +60,7 @@ class FactRefresh:
 
     def fact_rows(self) -> DataFrame:
         """The maintained fact, in the published column order."""
-        return self.spark.read.parquet(self.store).select(*PRICE_FACT_COLUMNS)
+        stored = price_fact(self.lake_refresh.lake_rows(), self.members, self.base_date)
+        if path_exists(self.spark, self.store):
+            stored = self.spark.read.schema(stored.schema).parquet(self.store)
+        return stored.where("date is not null").select(*PRICE_FACT_COLUMNS)

@@ -111,32 +111,17 @@ class SliceRefresh:
         known; rows of still unknown fetches are held under this batch id."""
         spark = self.spark
         known = self.fetches().select("delivery_id")
-        by_batch = {"partitionOverwriteMode": "dynamic"}
-        this_batch = F.lit(batch_id).cast("long").alias("batch_id")
-        (
-            batch.join(known, "delivery_id", "left_anti")
-            .select("*", this_batch)
-            .write.mode("overwrite")
-            .options(**by_batch)
-            .partitionBy("batch_id")
-            .parquet(self.pending)
-        )
-        if not path_exists(spark, self.pending):
-            return batch
-        earlier = F.col("batch_id") < batch_id
+        # The whole folder of the batch is replaced, also by no rows.
+        unknown = batch.join(known, "delivery_id", "left_anti")
+        unknown.write.mode("overwrite").parquet(f"{self.pending}/batch_id={batch_id}")
+        earlier = F.col("batch_id") != batch_id
         held = spark.read.schema(HELD).parquet(self.pending).where(earlier)
         if path_exists(spark, self.released):
             done = spark.read.schema(RELEASED).parquet(self.released).where(earlier)
             held = held.join(done.select("delivery_id"), "delivery_id", "left_anti")
         freed = held.join(known, "delivery_id", "left_semi").drop("batch_id")
-        (
-            freed.select("delivery_id", this_batch)
-            .distinct()
-            .write.mode("overwrite")
-            .options(**by_batch)
-            .partitionBy("batch_id")
-            .parquet(self.released)
-        )
+        ids = freed.select("delivery_id").distinct()
+        ids.write.mode("overwrite").parquet(f"{self.released}/batch_id={batch_id}")
         return batch.join(known, "delivery_id", "left_semi").unionByName(freed)
 
     def stamp(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -204,8 +189,6 @@ class SliceRefresh:
             .select("ticker", "year", F.col("pick.delivery_id").alias("delivery_id"))
         )
         to_rebuild = newest.join(touched.select("delivery_id").distinct(), "delivery_id", "left_semi")
-        valid = index.groupBy("delivery_id").agg(F.sum("n_valid").alias("n_valid"))
-        empty = to_rebuild.join(valid.where(F.col("n_valid") == 0), "delivery_id", "left_semi")
         rows = (
             spark.read.schema(STAGED)
             .parquet(self.staging)
@@ -213,7 +196,7 @@ class SliceRefresh:
             .where(F.col("date").isNotNull())
             .select(*LAKE_COLUMNS)
         )
-        replace_slices(rows, to_rebuild, self.lake, empty=empty)
+        replace_slices(rows, to_rebuild, self.lake)
         return to_rebuild.select("ticker", "year")
 
     def run(self, landing: str, on_batch=None, max_files_per_trigger: int | None = None) -> None:
@@ -240,6 +223,20 @@ class SliceRefresh:
             .start()
         )
         query.awaitTermination()
+        self._reconcile(handle)
+
+    def _reconcile(self, handle: Callable[[DataFrame, int], None]) -> None:
+        """Apply held rows whose fetch has become known since the last batch.
+
+        This is a batch without new rows, under a negative id of its own. The id
+        is used up only when the batch is done, so a stopped one is repeated.
+        """
+        if not path_exists(self.spark, self.pending):
+            return
+        done = f"{self.state}/reconciled"
+        turns = self.spark.read.schema("turn long").parquet(done).count() if path_exists(self.spark, done) else 0
+        handle(self.spark.createDataFrame([], DAILY_BARS), -1 - turns)
+        self.spark.range(turns, turns + 1).toDF("turn").write.mode("append").parquet(done)
 
     def lake_rows(self) -> DataFrame:
         """The lake as it stands (empty before any batch was applied)."""
