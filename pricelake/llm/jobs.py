@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pricelake.llm import near_duplicates, packing, sharding, top_k, toxicity, warc
 from pricelake.llm.decontamination import benchmark_matches, words_hit
 from pricelake.llm.language_model import score_texts
+from pricelake.llm.licenses import license_matches
 from pricelake.llm.pseudonyms import pseudonymised
 from pricelake.llm.scratch import new_folder
 
@@ -52,6 +53,11 @@ def pseudonymised_documents(spark: SparkSession, source: str) -> DataFrame:
     return table(spark, source, "documents").select("doc_id", changed.alias("changed")).select("doc_id", "changed.*")
 
 
+def stated_licenses(spark: SparkSession, source: str) -> DataFrame:
+    """The licenses that every document states, with their places."""
+    return license_matches(table(spark, source, "documents"))
+
+
 def document_shards(spark: SparkSession, source: str) -> DataFrame:
     """All documents in 24 shards of near equal bytes, alike in length, language and source."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 8
