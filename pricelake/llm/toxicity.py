@@ -32,6 +32,8 @@ POWER = 0.5
 LANDMARKS = 160
 #: At most so many labelled documents of either class, and so many of their words, are learned from.
 TRAINING_DOCUMENTS, TRAINING_WORDS = 3000, 20_000
+#: A clean share taken for toxic weighs so many times as much as an equal toxic share taken for clean.
+FALSE_ALARM_COST = 3.0
 
 
 def _symbols() -> np.ndarray:
@@ -166,8 +168,8 @@ def fit_words(words: list[str], toxic: np.ndarray, clean: np.ndarray, cost: floa
 
 
 def _calibrated(model: ToxicityModel, margins: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-    """Fits the logistic curve, both classes counting the same."""
-    costs = np.where(toxic, 0.5 / max(toxic.sum(), 1), 0.5 / max((~toxic).sum(), 1))
+    """Fits the logistic curve; the classes count by their costs, whatever their sizes."""
+    costs = np.where(toxic, 0.5 / max(toxic.sum(), 1), 0.5 * FALSE_ALARM_COST / max((~toxic).sum(), 1))
     rows = np.column_stack([margins, np.ones(len(margins))])
     found = np.zeros(2)
     for _ in range(50):
