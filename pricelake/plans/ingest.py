@@ -102,7 +102,9 @@ def price_history_backfill(spark: SparkSession, source: str) -> DataFrame:
 
 
 def extract_listing_pages(job: Job) -> tuple[DataFrame, DataFrame]:
-    """Parse every stored page once; returns (member rows, page problems).
+    """Parse every stored page once; returns (rows of valid pages, page problems).
+
+    A valid page without members has one row, whose ``row_number`` is NULL.
 
     The parsed rows are written to table ``listing_extract`` so that the rows
     and the problem report come from one parse. Pages without a valid member
@@ -121,7 +123,8 @@ def extract_listing_pages(job: Job) -> tuple[DataFrame, DataFrame]:
 def html_member_tables(spark: SparkSession, source: str) -> DataFrame:
     """Member rows from the member table of every valid stored page."""
     rows, _ = extract_listing_pages(Job(spark, source))
-    return rows.select("page_id", "ticker", "company_name", "sector", "sub_industry")
+    members = rows.where(F.col("row_number").isNotNull())
+    return members.select("page_id", "ticker", "company_name", "sector", "sub_industry")
 
 
 def member_snapshot_ingest(spark: SparkSession, source: str) -> DataFrame:
@@ -141,7 +144,7 @@ def publish_member_snapshot(job: Job, path: str) -> DataFrame:
     newest = rows.agg(F.max(F.struct("fetched_at", "page_id")).alias("p")).first()["p"]
     if newest is None:
         raise ValueError("no stored listing page has a valid member table")
-    snapshot = rows.where(F.col("page_id") == F.lit(newest["page_id"]))
+    snapshot = rows.where((F.col("page_id") == F.lit(newest["page_id"])) & F.col("row_number").isNotNull())
     write_members_csv(snapshot.select("ticker", "company_name", "sector", "sub_industry"), path)
     return read_members_csv(spark, path)
 

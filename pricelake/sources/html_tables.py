@@ -78,8 +78,10 @@ class _Tables(HTMLParser):
             self._cells.pop()
 
     def handle_data(self, data):
-        if self._open and self._cells[-1] is not None:
-            self._cells[-1].append(data)
+        # The text of a nested table also belongs to the cells around it.
+        for cell in self._cells:
+            if cell is not None:
+                cell.append(data)
 
     def _close_cell(self):
         if self._cells and self._cells[-1] is not None:
@@ -128,12 +130,12 @@ def _extract_batches(batches, table_index: int):
             pages["page_id"], pages["url"], pages["fetched_at"], pages["html"]
         ):
             members, problem = member_rows(html or "", table_index)
-            entries = members if problem is None else [dict.fromkeys(MEMBER_HEADERS.values())]
-            for number, row in enumerate(entries):
+            without_rows = [dict.fromkeys(MEMBER_HEADERS.values())]
+            for number, row in enumerate(members or without_rows):
                 out["page_id"].append(page_id)
                 out["url"].append(url)
                 out["fetched_at"].append(fetched_at)
-                out["row_number"].append(number if problem is None else None)
+                out["row_number"].append(number if members else None)
                 for column in MEMBER_HEADERS.values():
                     out[column].append(row[column])
                 out["problem"].append(problem)
@@ -142,7 +144,10 @@ def _extract_batches(batches, table_index: int):
 
 def extract_member_tables(pages: DataFrame, table_index: int = MEMBER_TABLE_INDEX) -> DataFrame:
     """Parse every page: member rows of valid pages (``problem`` NULL), and one
-    row naming the problem for each page without a valid member table."""
+    row naming the problem for each page without a valid member table.
+
+    A valid page whose member table is empty gives one row without a
+    ``row_number``, so that it still counts as a valid page."""
     ship_package(pages.sparkSession)
     columns = pages.select("page_id", "url", "fetched_at", "html")
     return columns.mapInArrow(lambda it: _extract_batches(it, table_index), EXTRACT_SCHEMA)

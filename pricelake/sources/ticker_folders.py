@@ -4,10 +4,14 @@ This is the layout in which fetchers deliver files: the ticker is written only
 in the folder name, never as a column. Files are written by Spark tasks, one
 per (ticker, year) slice, and read back through one pattern over all folders,
 taking each row's ticker from the path of the file it came from.
+
+Spark skips names that start with a dot or an underscore, and a slash would open
+another folder. Those characters, and the percent sign, are percent-encoded.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pyarrow as pa
@@ -30,6 +34,11 @@ def _filesystem(root: str):
     return pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
 
 
+def folder_name(ticker: str) -> str:
+    """The ticker as a name that Spark reads as one visible folder."""
+    return re.sub(r"^[._]|[/%]", lambda m: f"%{ord(m[0]):02X}", ticker)
+
+
 def write_ticker_folders(df: DataFrame, root: str) -> DataFrame:
     """Write one file per (ticker, year) slice; returns (ticker, year, n_rows).
 
@@ -45,10 +54,11 @@ def write_ticker_folders(df: DataFrame, root: str) -> DataFrame:
         ticker = table.column("ticker")[0].as_py()
         year = table.column("year")[0].as_py()
         fs, base = _filesystem(root)
-        folder = f"{base}/{ticker}"
+        name = folder_name(ticker)
+        folder = f"{base}/{name}"
         fs.create_dir(folder, recursive=True)
-        target = f"{folder}/{ticker}_{year}.parquet"
-        temporary = f"{folder}/.{ticker}_{year}.{uuid.uuid4().hex}.tmp"
+        target = f"{folder}/{name}_{year}.parquet"
+        temporary = f"{folder}/.{name}_{year}.{uuid.uuid4().hex}.tmp"
         with fs.open_output_stream(temporary) as out:
             pq.write_table(table.select(FILE_COLUMNS), out)
         fs.move(temporary, target)
@@ -64,13 +74,16 @@ def write_ticker_folders(df: DataFrame, root: str) -> DataFrame:
 
 
 def ticker_from_path(path: F.Column) -> F.Column:
-    """The folder name holding a file, decoded from the path's URI form.
+    """The ticker of the folder holding a file.
 
-    Paths arrive percent-encoded; a literal ``+`` is protected before decoding
-    so that it is not read as a space.
+    Spark gives paths in URI form, which encodes the folder name once more. A
+    literal ``+`` is protected before each decoding so that it is not read as a
+    space.
     """
-    folder = F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1)
-    return F.url_decode(F.regexp_replace(folder, r"\+", "%2B"))
+    name = F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1)
+    for _ in range(2):
+        name = F.url_decode(F.regexp_replace(name, r"\+", "%2B"))
+    return name
 
 
 def read_ticker_folders(spark: SparkSession, root: str) -> DataFrame:

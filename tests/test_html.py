@@ -43,6 +43,12 @@ def test_fifth_table_rows_as_plain_text():
     assert rows[1] == rows[2] and rows[1]["ticker"] == "^IDX"
 
 
+def test_text_of_a_nested_table_stays_in_the_outer_cell():
+    nested = MEMBER_TABLE.replace("<td>Media</td>", "<td>Me<table><tr><td>di</td></tr></table>a</td>", 1)
+    rows, _ = member_rows(page(nested))
+    assert [r["sector"] for r in rows] == ["Chips & Devices", "Media", "Media"]
+
+
 def test_pages_without_a_valid_member_table():
     assert member_rows(page(MEMBER_TABLE, decoys=3))[1] is not None
     assert member_rows(page(MEMBER_TABLE, decoys=5))[1] is not None
@@ -94,6 +100,15 @@ def test_snapshot_comes_from_the_newest_valid_page(spark, scratch):
     assert [(r.page_id, r.url) for r in held] == [(12, "u12")]
 
 
+def test_newest_valid_page_may_list_no_members(spark, scratch):
+    header = MEMBER_TABLE.split("</tr>")[0] + "</tr></tbody></table>"
+    days = [dt.datetime(2024, 7, d) for d in (1, 2)]
+    write_pages(spark, scratch, [(1, "u1", days[0], page(MEMBER_TABLE)), (2, "u2", days[1], page(header))])
+    assert ingest.member_snapshot_ingest(spark, scratch).count() == 0
+    assert {r.page_id for r in ingest.html_member_tables(spark, scratch).collect()} == {1}
+    assert Job(spark, scratch).warehouse.table("listing_quarantine").count() == 0
+
+
 def test_snapshot_fails_clearly_without_a_valid_page(spark, scratch):
     write_pages(spark, scratch, [(1, "u1", dt.datetime(2024, 7, 1), page(MEMBER_TABLE, decoys=2))])
     with pytest.raises(ValueError, match="no stored listing page"):

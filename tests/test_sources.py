@@ -55,7 +55,7 @@ def test_member_csv_reader_rejects_a_renamed_header(spark, scratch):
 
 
 def test_ticker_folders_recover_tickers_exactly(spark, scratch):
-    tickers = ["^IDX", "B C", "A+B", "X.Y", " LEAD", "pct%"]
+    tickers = ["^IDX", "B C", "A+B", "X.Y", " LEAD", "pct%", "%2E", ".DJI", "_X", "BRK/B", ".."]
     df = spark.createDataFrame(lake_rows(tickers), LAKE_BARS)
     root = os.path.join(scratch, "stocks")
     assert write_ticker_folders(df, root).agg(F.sum("n_rows")).first()[0] == df.count()
