@@ -17,13 +17,15 @@ from pricelake.llm.language_model import score_texts
 from pricelake.llm.licenses import license_matches
 from pricelake.llm.pseudonyms import pseudonymised
 from pricelake.llm.scratch import new_folder
+from pricelake.storage import ship_package
 
 #: Session setting with the secret key of pseudonyms.
 KEY_SETTING = "spark.pricelake.pseudonymKey"
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """A table of the folder ``source``."""
+    """A table of the folder ``source``, whose tasks can import this package."""
+    ship_package(spark)
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
