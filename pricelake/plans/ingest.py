@@ -7,6 +7,7 @@ returns what it wrote as read back with the declared schema.
 from __future__ import annotations
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +61,12 @@ def constituents_csv_roundtrip(spark: SparkSession, source: str) -> DataFrame:
 
 
 def lake_roundtrip_ticker_from_path(spark: SparkSession, source: str) -> DataFrame:
-    """Write the lake in the folder-per-ticker layout and read it back."""
+    """Write the lake in the folder-per-ticker layout and read it back.
+
+    Every run has a folder of its own, so slices that are gone leave no files.
+    """
     job = Job(spark, source)
-    root = job.path("ticker_folders")
+    root = job.path("ticker_folders", uuid4().hex)
     write_ticker_folders(job.current_bars(), root).agg(F.sum("n_rows")).collect()
     return read_ticker_folders(spark, root)
 
