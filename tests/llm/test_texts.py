@@ -75,8 +75,8 @@ def test_pseudonyms_keep_the_format_and_can_be_undone(spark):
     found = changed.select("text", "new.*").toDF("old", "text", "values").collect()
     assert found[0]["values"] == 8 and not any(value in found[0].text for value in values)
     assert "4111111111111112" in found[0].text and "2021-02-30" in found[0].text
-    cards = re.findall(r"\d{4} \d{4} \d{4} \d{4}|\d{16}", found[0].text)
-    assert cards[0].replace(" ", "") == cards[1]
+    cards = re.findall(r"\b(?:\d{4} \d{4} \d{4} \d{4}|\d{16})\b", found[0].text)
+    assert cards[0].replace(" ", "") == cards[1] != "4111111111111111"
     assert [(r.text, r["values"]) for r in found[1:]] == [(None, 0), ("", 0), ("nothing here", 0)]
     back = spark.createDataFrame([(found[0].text,)], "text string").select(
         pseudonyms.pseudonymised(F.col("text"), "key", undo=True)["text"]
