@@ -4,7 +4,9 @@ Values are found by pattern and validated (check digits, ranges, calendar). A
 keyed Feistel network then permutes each value within its own format: a card
 number becomes another number with a right check digit, a date another date of
 its century. Equal values get equal pseudonyms in all documents, whatever the
-separators, and no two values share one. Whoever has the key can undo it.
+separators, and no two values share one. Whoever has the key can undo it. Only where
+digits beside a card number could be read as a part of it may the way back be
+ambiguous.
 
 A value is a list of symbols, each with the size of its alphabet. The network
 halves the list and adds to each half, symbol by symbol, a keyed hash of the
@@ -22,18 +24,42 @@ ROUNDS = 8
 
 #: A value starts and ends where no letter, digit or joining character goes on.
 START, END = r"(?<![\w.%+@-])", r"(?![\w@-]|\.\d)"
+#: Characters of an IBAN, which each country fixes.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+#: How card numbers are written: in one piece, in fours, or as 4-6-5 and 4-6-4.
+CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"
+
+
+def _iban_pattern(length: int, countries: str) -> str:
+    fours, rest = divmod(length - 4, 4)
+    return f"(?:{countries.replace(' ', '|')})\\d{{2}}(?: ?[A-Z0-9]{{4}}){{{fours}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else "")
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9_%+-][\w.%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "access_key": r"(?:AKIA|ASIA)[0-9A-Z]{16}",
     "password": r"(?i:password|passwd|pwd|secret|token|api_key) ?[=:] ?[\"']?(?=[^\s\"']*\d)[\w+/.~!-]{6,128}",
-    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+    "iban": "(?:" + "|".join(_iban_pattern(*item) for item in IBAN_LENGTHS.items()) + ")",
     "date": r"(?:19|20)\d\d([-/])\d\d\1\d\d|\d\d\.\d\d\.(?:19|20)\d\d|\d\d/\d\d/(?:19|20)\d\d",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
-    "card": r"\d(?:[ -]?\d){12,18}",
 }
 ANY = START + "(?:" + "|".join(p.replace(r"([-/])", r"(?<dash>[-/])").replace(r"\1", r"\k<dash>") for p in PATTERNS.values()) + ")" + END
+#: Where a card number may start, with the longest one as a group: any 13 to 19 digits that
+#: follow no others, or an ordinary card number among other digits, with three more at most.
+CARD_START = (
+    rf"(?:{START}|(?<=\d-))(?=((?<!\d[ -])(?!\d{{1,12}}[ -]{CARD})\d(?:[ -]?\d){{12,18}}{END}"
+    rf"|(?=[2-6]){CARD}(?:[ -]\d{{3}}{END}|(?![\w@]|\.\d))))"
+)
+#: So many places are joined at a time, which keeps long tables of numbers fast.
+PLACES = 256
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -118,16 +144,63 @@ def _in_format(value: Column, plain: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), char), "")
 
 
+def _luhn(number: Column) -> Column:
+    return F.call_function("luhn_check", _plain(number))
+
+
 def _card(value: Column, key: str, undo: bool) -> Column:
     """Keeps the first digit and sets the check digit anew."""
     digits = _plain(value)
     body = F.concat(
         F.substring(digits, 1, 1), permuted_text(F.substring(digits, F.lit(2), F.length(digits) - 2), "card", key, undo)
     )
-    luhn = lambda number: F.call_function("luhn_check", number)
-    check = lambda b: F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: luhn(F.concat(b, d.cast("string"))))[0]
-    changed = _let(body, lambda b: _in_format(value, F.concat(b, check(b).cast("string"))))
-    return F.when(luhn(digits), changed).otherwise(value)
+    check = lambda b: F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: _luhn(F.concat(b, d.cast("string"))))[0]
+    return _let(body, lambda b: _in_format(value, F.concat(b, check(b).cast("string"))))
+
+
+def _cards(text: Column, key: str, undo: bool) -> Column:
+    """A struct of the ``text`` with other card numbers in it and how many it has.
+
+    At each place where a card number may start, an ordinary one is tried before
+    a longer one. The first with a right check digit counts, and the search goes
+    on after it.
+    """
+
+    def valid(longest: Column) -> Column:
+        ordinary = F.regexp_extract(longest, "^" + CARD, 0)
+        return F.when(_luhn(ordinary), ordinary).when(_luhn(longest), longest).otherwise("")
+
+    def step(state: Column, place: Column) -> Column:
+        piece, card, skip = place["piece"], place["card"], state["skip"]
+        fresh = (skip == 0) & (card != "")
+        covered = F.when(fresh, F.length(card)).otherwise(skip)
+        return F.struct(
+            F.concat(
+                state["text"],
+                F.when(fresh, _card(card, key, undo)).otherwise(""),
+                F.substring(piece, covered + 1, F.length(piece)),
+            ).alias("text"),
+            F.greatest(covered - F.length(piece), F.lit(0)).alias("skip"),
+            (state["n"] + fresh.cast("int")).alias("n"),
+        )
+
+    def state(text: Column, skip: Column, n: Column) -> Column:
+        return F.struct(text.alias("text"), skip.alias("skip"), n.alias("n"))
+
+    def joined(places: Column) -> Column:
+        def block(done: Column, first: Column) -> Column:
+            own = F.aggregate(F.slice(places, first, F.lit(PLACES)), state(F.lit(""), done["skip"], done["n"]), step)
+            return _let(own, lambda x: state(F.concat(done["text"], x["text"]), x["skip"], x["n"]))
+
+        firsts = F.sequence(F.lit(1), F.size(places), F.lit(PLACES))
+        return F.aggregate(firsts, state(F.lit(""), F.lit(0), F.lit(0)), block)
+
+    # The line break gives the text before the first place a piece of its own.
+    led = F.concat(F.lit("\n"), text)
+    cards = F.concat(F.array(F.lit("")), F.transform(F.regexp_extract_all(led, F.lit(CARD_START), F.lit(1)), valid))
+    places = F.zip_with(F.split(led, CARD_START, -1), cards, lambda piece, card: F.struct(piece.alias("piece"), card.alias("card")))
+    found = _let(places, lambda p: _let(joined(p), lambda x: F.struct(F.substring(x["text"], F.lit(2), F.length(x["text"])).alias("text"), x["n"].alias("n"))))
+    return F.when(text.rlike(CARD_START), found).otherwise(F.struct(text.alias("text"), F.lit(0).alias("n")))
 
 
 def _phone(value: Column, key: str, undo: bool) -> Column:
@@ -238,7 +311,6 @@ CHANGES = {
     "ssn": _ssn,
     "phone": _phone,
     "ip": _ip,
-    "card": _card,
 }
 
 
@@ -259,9 +331,11 @@ def pseudonymised(text: Column, key: str, undo: bool = False) -> Column:
     pairs = F.transform(found, lambda value: F.struct(value.alias("old"), pseudonym(value, key, undo).alias("new")))
 
     def replaced(pairs: Column) -> Column:
-        pieces = F.zip_with(F.split(text, ANY, -1), pairs, lambda gap, pair: F.concat(gap, F.coalesce(pair["new"], F.lit(""))))
         changes = F.filter(pairs, lambda pair: pair["old"] != pair["new"])
-        return F.struct(F.array_join(pieces, "").alias("text"), F.size(changes).cast("long").alias("values"))
+        return _let(F.transform(F.split(text, ANY, -1), lambda gap: _cards(gap, key, undo)), lambda gaps: F.struct(
+            F.array_join(F.zip_with(gaps, pairs, lambda gap, pair: F.concat(gap["text"], F.coalesce(pair["new"], F.lit("")))), "").alias("text"),
+            (F.size(changes) + F.aggregate(gaps, F.lit(0), lambda n, gap: n + gap["n"])).cast("long").alias("values"),
+        ))
 
     same = F.struct(text.alias("text"), F.lit(0).cast("long").alias("values"))
     return F.when(text.rlike("[0-9@=:]"), _let(pairs, replaced)).otherwise(same)

@@ -84,6 +84,24 @@ def test_pseudonyms_keep_the_format_and_can_be_undone(spark):
     assert back.first()[0] == text
 
 
+def test_card_and_account_numbers_are_found_beside_other_numbers(spark):
+    # Made-up personal values.
+    card, account = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    texts = [f"{card} 12/27", f"{card} 123", f"12 {card}", f"2027 {card} 2027 {card}.", f"{card} {card}", "3782 822463 10005 1234",
+             f"12-{card.replace(' ', '-')}-12/27", f"{account} BIC", f"{account} {card}"]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = rows.select("text", pseudonyms.pseudonymised(F.col("text"), "key").alias("new")).select("text", "new.*").toDF("old", "text", "n").collect()
+    assert [r.n for r in found] == [1, 1, 1, 2, 2, 1, 1, 1, 2]
+    for r in found:
+        assert not any(value in r.text for value in (card, card.replace(" ", "-"), account, "822463"))
+        assert re.sub(r"\d", "0", r.text) == re.sub(r"\d", "0", r.old)
+    new = found[0].text.removesuffix(" 12/27")
+    assert [found[i].text for i in (1, 2, 3, 4)] == [f"{new} 123", f"12 {new}", f"2027 {new} 2027 {new}.", f"{new} {new}"]
+    table = " ".join(str(2000 + i % 4000) for i in range(20000))
+    long = spark.createDataFrame([(table,)], "text string").select(pseudonyms.pseudonymised(F.col("text"), "key")["text"])
+    assert len(long.first()[0]) == len(table)
+
+
 def test_toxicity_is_learned_from_labelled_texts(spark):
     # Made-up sentences with made-up insults.
     rows = []
