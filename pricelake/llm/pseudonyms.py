@@ -34,6 +34,7 @@ IBAN_LENGTHS = {
 }
 #: How card numbers are written: in one piece, in fours, or as 4-6-5 and 4-6-4.
 CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"
+NATIONAL_PHONE = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 
 
 def _iban_pattern(length: int, countries: str) -> str:
@@ -48,7 +49,9 @@ PATTERNS = {
     "iban": "(?:" + "|".join(_iban_pattern(*item) for item in IBAN_LENGTHS.items()) + ")",
     "date": r"(?:19|20)\d\d([-/])\d\d\1\d\d|\d\d\.\d\d\.(?:19|20)\d\d|\d\d/\d\d/(?:19|20)\d\d",
     "ssn": r"\d{3}-\d{2}-\d{4}",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    # With a plus sign, 8 to 15 digits in any grouping, up to where another number starts.
+    "phone": rf"(?:\+\d{{1,3}}[ .-]?)?{NATIONAL_PHONE}|\+1\d{{10}}"
+    rf"|\+[1-9](?:(?! (?:{CARD}|{NATIONAL_PHONE}))(?:[ ./-]|(?: ?\(|\) ?))?\d){{7,14}}",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
 }
 ANY = START + "(?:" + "|".join(p.replace(r"([-/])", r"(?<dash>[-/])").replace(r"\1", r"\k<dash>") for p in PATTERNS.values()) + ")" + END
@@ -203,17 +206,27 @@ def _cards(text: Column, key: str, undo: bool) -> Column:
     return F.when(text.rlike(CARD_START), found).otherwise(F.struct(text.alias("text"), F.lit(0).alias("n")))
 
 
+#: Country codes of phone numbers.
+COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
+
 def _phone(value: Column, key: str, undo: bool) -> Column:
-    """Keeps the country code; area and exchange keep starting with 2-9 or with 0-1."""
+    """Keeps the country code and where numbers can't start with any digit.
+
+    North American area and exchange codes keep starting with 2-9 or with 0-1,
+    other national numbers with 1-9 or with 0.
+    """
     digits = _plain(value)
-    national = F.transform(F.split(F.right(digits, F.lit(10)), ""), lambda c: c.cast("int"))
-    leads = lambda i: i.isin(0, 3)
-    low = lambda x, i: F.when(leads(i) & (x >= 2), 2).otherwise(0)
-    sizes = F.transform(national, lambda x, i: F.when(~leads(i), 10).when(x >= 2, 8).otherwise(2))
+    american = ~value.startswith("+") | digits.rlike(r"^1\d{10}$")
+    code = F.when(american, F.substring(digits, F.lit(1), F.length(digits) - 10)).otherwise(F.regexp_extract(digits, COUNTRY_CODE, 0))
+    national = F.transform(F.split(F.substring(digits, F.length(code) + 1, F.length(digits)), ""), lambda c: c.cast("int"))
+    least = F.when(american, 2).otherwise(1)
+    leads = lambda i: (i == 0) | (american & (i == 3))
+    low = lambda x, i: F.when(leads(i) & (x >= least), least).otherwise(0)
+    sizes = F.transform(national, lambda x, i: F.when(~leads(i), 10).when(x >= least, 10 - least).otherwise(least))
     symbols = F.transform(national, lambda x, i: x - low(x, i))
     lows = F.transform(national, low)
     number = F.array_join(F.zip_with(permuted(symbols, sizes, "phone", key, undo), lows, lambda x, y: x + y), "")
-    code = F.substring(digits, F.lit(1), F.length(digits) - 10)
     return _in_format(value, F.concat(code, number))
 
 

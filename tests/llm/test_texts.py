@@ -88,12 +88,12 @@ def test_card_and_account_numbers_are_found_beside_other_numbers(spark):
     # Made-up personal values.
     card, account = "4111 1111 1111 1111", "BE68 5390 0754 7034"
     texts = [f"{card} 12/27", f"{card} 123", f"12 {card}", f"2027 {card} 2027 {card}.", f"{card} {card}", "3782 822463 10005 1234",
-             f"12-{card.replace(' ', '-')}-12/27", f"{account} BIC", f"{account} {card}"]
+             f"12-{card.replace(' ', '-')}-12/27", f"{account} BIC", f"{account} {card}", f"+33 1 42 68 53 00 {card}"]
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
     found = rows.select("text", pseudonyms.pseudonymised(F.col("text"), "key").alias("new")).select("text", "new.*").toDF("old", "text", "n").collect()
-    assert [r.n for r in found] == [1, 1, 1, 2, 2, 1, 1, 1, 2]
+    assert [r.n for r in found] == [1, 1, 1, 2, 2, 1, 1, 1, 2, 2]
     for r in found:
-        assert not any(value in r.text for value in (card, card.replace(" ", "-"), account, "822463"))
+        assert not any(value in r.text for value in (card, card.replace(" ", "-"), account, "822463", "42 68 53"))
         assert re.sub(r"\d", "0", r.text) == re.sub(r"\d", "0", r.old)
     new = found[0].text.removesuffix(" 12/27")
     assert [found[i].text for i in (1, 2, 3, 4)] == [f"{new} 123", f"12 {new}", f"2027 {new} 2027 {new}.", f"{new} {new}"]
@@ -102,6 +102,21 @@ def test_card_and_account_numbers_are_found_beside_other_numbers(spark):
     assert len(long.first()[0]) == len(table)
 
 
+def test_phone_numbers_of_all_countries_are_found(spark):
+    # Made-up phone numbers.
+    texts = ["+44 20 7946 0958", "+33 1 42 68 53 00", "+12125550188", "+49 (0)30 1234567", "+358401234567", "+1 212-555-0188", "+331 42685300"]
+    rows = spark.createDataFrame([(f"call {text}, now",) for text in texts], "text string")
+    found = rows.select(pseudonyms.pseudonymised(F.col("text"), "key").alias("new")).select("new.*").toDF("text", "n")
+    new = [r.text for r in found.collect()]
+    assert [r.n for r in found.collect()] == [1] * len(texts) and not any(old in text for old, text in zip(texts, new, strict=True))
+    codes = ["+44 ", "+33 ", "+1", "+49 (0)", "+358", "+1 ", "+33"]
+    assert all(text.startswith("call " + code) for text, code in zip(new, codes, strict=True))
+    digits = [re.sub(r"\D", "", text) for text in new]
+    assert digits[1] == digits[6] and digits[2] == digits[5]
+    back = found.select(pseudonyms.pseudonymised(F.col("text"), "key", undo=True)["text"]).collect()
+    assert [r[0] for r in back] == [f"call {text}, now" for text in texts]
+
+
 def test_toxicity_is_learned_from_labelled_texts(spark):
     # Made-up sentences with made-up insults.
     rows = []
