@@ -7,7 +7,8 @@ license is aligned with the document's words within a band of shifts, which
 gives the words that agree and the span they cover.
 
 A span that agrees in nine tenths of its words has five words in a row without a
-change, and any five words hold a fingerprint, so none is overlooked.
+change, and any five words hold a fingerprint, so none is overlooked. Passages
+of a license are reported too, from a minimum number of agreeing words.
 """
 
 from __future__ import annotations
@@ -23,17 +24,20 @@ from pricelake.llm.license_texts import LICENSE_TEXTS
 from pricelake.llm.words import ALPHANUMERIC, hashed_words, mixed
 
 GRAM_WORDS, NEIGHBOURS = 3, 3
+#: A passage of a license counts from so many agreeing words.
+PASSAGE_WORDS = 20
 #: So many places are aligned at once.
 BLOCK = 2048
 #: Every task holds all license texts; more than this is refused.
 MOST_TEXT_BYTES = 32 << 20
 
-MATCHES = "array<struct<license: string, coverage: double, start: long, length: long>>"
+MATCHES = "array<struct<license: string, coverage: double, start: long, length: long, whole: boolean>>"
 _MATCH_FIELDS = [
     pa.field("license", pa.string()),
     pa.field("coverage", pa.float64()),
     pa.field("start", pa.int64()),
     pa.field("length", pa.int64()),
+    pa.field("whole", pa.bool_()),
 ]
 
 # An alignment's value is one integer: its score, the words that agree, and the
@@ -132,36 +136,63 @@ class LicenseIndex:
             axis=0,
         )
 
-    def matches(self, words: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The licenses of each document, in order; of those that overlap, the one with the best score."""
-        candidates = self.candidates(words, offsets) if len(self.keys) else np.empty((0, 3), dtype=np.int64)
-        found = [np.empty((0, 6))]
-        for number in np.unique(candidates[:, 0]):
-            own = candidates[candidates[:, 0] == number]
+    def aligned(self, words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Licenses and passages at ``places``, and the words around each that its alignment could reach.
+
+        A place is a license text, a document, a shift and the first and last
+        word to look at. The former are rows of what is not whole, the negative
+        score, text, document, span and coverage.
+        """
+        found, reach = [np.empty((0, 7))], [np.empty((0, 5), dtype=np.int64)]
+        for number in np.unique(places[:, 0]):
+            own = places[places[:, 0] == number]
             length, step = len(self.words[number]), self.steps[number]
             half = int(step) // 2 + int(np.ceil(length * (1 / self.coverage - 1)))
             for block in (own[i : i + BLOCK] for i in range(0, len(own), BLOCK)):
-                owner, shifts = block[:, 1], block[:, 2] * step + step // 2
-                score, agreed, start, end = align(
-                    self.words[number], words, shifts, offsets[owner], offsets[owner + 1], half
-                )
+                _, owner, shifts, low, high = block.T
+                score, agreed, start, end = align(self.words[number], words, shifts, low, high, half)
                 share = agreed / np.maximum(length, end - start + 1)
-                rows = np.stack([-score, np.full(len(owner), number), owner, start, end + 1, share], axis=1)
-                found.append(rows[share >= self.coverage])
-        rows = np.concatenate(found)
+                part = share < self.coverage
+                rows = np.stack([part, -score, np.full(len(owner), number), owner, start, end + 1, share], axis=1)
+                kept = ~part | (agreed >= PASSAGE_WORDS)
+                found.append(rows[kept])
+                near = np.stack(
+                    [block[:, 0], owner, shifts, np.maximum(low, shifts - half), np.minimum(high, shifts + length + half)], axis=1
+                )
+                reach.append(near[kept])
+        return np.concatenate(found), np.concatenate(reach)
+
+    def matches(self, words: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The licenses and passages of each document, in order.
+
+        Of those that overlap, whole licenses come first, then the best score.
+        What they leave free is aligned again.
+        """
+        candidates = self.candidates(words, offsets) if len(self.keys) else np.empty((0, 3), dtype=np.int64)
+        number, owner, shifts = candidates.T
+        steps = self.steps[number]
+        places = np.stack([number, owner, shifts * steps + steps // 2, offsets[owner], offsets[owner + 1]], axis=1)
         taken, kept = np.zeros(len(words), dtype=bool), []
-        for row in rows[np.lexsort((rows[:, 3], rows[:, 1], rows[:, 0]))]:
-            span = slice(int(row[3]), int(row[4]))
-            if not taken[span].any():
-                taken[span] = True
-                kept.append(row)
-        rows = np.array(sorted(kept, key=lambda row: row[3])).reshape(-1, 6)
-        owner, start, end = rows[:, 2:5].astype(np.int64).T
+        while len(places):
+            rows, reach = self.aligned(words, places)
+            for row in rows[np.lexsort((rows[:, 4], rows[:, 2], rows[:, 1], rows[:, 0]))]:
+                span = slice(int(row[4]), int(row[5]))
+                if not taken[span].any():
+                    taken[span] = True
+                    kept.append(row)
+            free = []
+            for *place, low, high in np.unique(reach[reach[:, 4] - reach[:, 3] >= PASSAGE_WORDS], axis=0).tolist():
+                edges = np.flatnonzero(np.diff(np.concatenate([[True], taken[low:high], [True]]))) + low
+                free += [[*place, a, b] for a, b in edges.reshape(-1, 2).tolist() if b - a >= PASSAGE_WORDS]
+            places = np.array(free, dtype=np.int64).reshape(-1, 5)
+        rows = np.array(sorted(kept, key=lambda row: row[4])).reshape(-1, 7)
+        owner, start, end = rows[:, 3:6].astype(np.int64).T
         columns = [
-            pa.array([self.names[int(number)] for number in rows[:, 1]], pa.string()),
-            pa.array(rows[:, 5]),
+            pa.array([self.names[int(number)] for number in rows[:, 2]], pa.string()),
+            pa.array(rows[:, 6]),
             pa.array(start - offsets[owner]),
             pa.array(end - start),
+            pa.array(rows[:, 0] == 0),
         ]
         counts = np.bincount(owner, minlength=len(offsets) - 1)
         return pa.ListArray.from_arrays(
@@ -196,9 +227,10 @@ def license_matches(
     ``n_words`` and ``matches``, each with the license, its first word's place in
     the document (from 0), the length in words, and ``coverage``: the words that
     agree, as a share of the license text or of the span, whichever is longer.
-    Matches of a lower share than ``coverage``, which should not be below 0.9,
-    are left out. Where matches overlap, the one with more agreeing words and
-    fewer changes counts; among equals, the earlier of ``texts``.
+    Matches of at least the share ``coverage``, which should not be below 0.9, are
+    ``whole``; others are passages of at least 20 agreeing words. Where matches
+    overlap, whole ones come first, then those with more agreeing words and fewer
+    changes; among equals, the earlier of ``texts``.
 
     Null, empty and wordless documents have no words and no matches. Rows that
     repeat an id or have none are returned like all others. An empty table gives

@@ -44,11 +44,28 @@ def test_planted_licenses_are_found_with_their_spans(spark):
     assert spans[3] == [("CC-BY-NC-4.0", 1), ("AGPL-3.0", 8)]
     assert spans[4] == [("Apache-2.0", 3)]
     assert spans[None] == [("ISC", 0)]
-    assert all(spans[i] == [] for i in range(5, 11)) and found[8].n_words == found[10].n_words == 0
+    assert all(m.whole for i in range(5) for m in found[i].matches)
+    assert spans[5] == [("MIT", 0)] and not found[5].matches[0].whole
+    assert found[5].matches[0].length == found[5].n_words
+    assert found[5].matches[0].coverage == found[5].n_words / found[0].matches[0].length
+    assert all(spans[i] == [] for i in range(6, 11)) and found[8].n_words == found[10].n_words == 0
     assert license_matches(rows.limit(0)).count() == 0
     assert license_matches(rows, []).where(F.size("matches") > 0).count() == 0
 
 
+def test_passages_are_found_on_either_side_of_a_gap(spark):
+    # Made-up documents around passages of real license texts.
+    mit = MIT.split()
+    texts = [
+        " ".join([*filler(1, 5), *mit[:50], *filler(2, 60), *mit[50:90], *filler(3, 200), *mit[-30:]]),
+        " ".join([*mit[20:60], *APACHE_HEADER.split()[20:60], "under the ISC License"]),
+    ]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: [(m.license, m.start, m.whole) for m in r.matches] for r in license_matches(rows).collect()}
+    assert [name for name, _, _ in found[0]] == ["MIT"] * 3 and [name for name, _, _ in found[1]] == ["MIT", "Apache-2.0", "ISC"]
+    assert found[0][0][1] == 5 and [whole for _, _, whole in found[1]] == [False, False, True]
+
+
 def test_texts_too_short_for_a_fingerprint_are_refused():
     with pytest.raises(ValueError, match="fewer than 3 words"):
         LicenseIndex([("X", "two words")], 0.9)
