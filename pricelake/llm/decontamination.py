@@ -132,19 +132,26 @@ def benchmark_matches(
     Empty tables give no rows or no matches. Other columns are not read.
 
     The benchmark (columns ``item_id`` and ``text``) is broadcast in parts of
-    bounded size. If one part does not hold it, the documents are read once for
-    each part and rows with the same id, which should be unique, are united.
+    bounded size. If one part does not hold it, the documents are written with a
+    key for each row and read once for each part. Rows that repeat an id or have
+    none are returned like all others.
     """
     spark = documents.sparkSession
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column))
+    key = F.col(id_column).cast("long").alias("id")
+    if parts > 1:
+        key = F.struct(key, F.monotonically_increasing_id().alias("row")).alias("id")
+    texts = documents.select(key, F.col(text_column).alias("text"))
+    if parts > 1:
+        texts = written(texts, "texts")
+    id_type = texts.schema["id"].dataType.simpleString()
     found = []
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         passages = spark.sparkContext.broadcast(Passages([r[0] for r in rows], [r[1] for r in rows], window))
-        matched = texts.mapInArrow(_matcher(passages), f"id long, n_words long, matches {MATCHES}")
+        matched = texts.mapInArrow(_matcher(passages), f"id {id_type}, n_words long, matches {MATCHES}")
         found.append(written(matched, "matches") if parts > 1 else matched)
     result = found[0]
     if parts > 1:
@@ -152,7 +159,7 @@ def benchmark_matches(
             result = result.union(more)
         result = result.groupBy("id").agg(
             F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches")
-        )
+        ).withColumn("id", F.col("id.id"))
     return result.withColumnRenamed("id", id_column)
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from pricelake.llm import components, pseudonyms, toxicity
+from pricelake.llm import components, decontamination, pseudonyms, toxicity
 from pricelake.llm.decontamination import benchmark_matches, words_hit
 from pricelake.llm.language_model import score_texts
 from pricelake.llm.near_duplicates import near_duplicates
@@ -65,6 +65,16 @@ def test_benchmark_passages_are_found_with_their_places(spark):
     assert not rows[1].matches and not rows[2].matches and rows[2].n_words == 0
 
 
+def test_rows_stay_apart_when_the_benchmark_comes_in_parts(spark, monkeypatch):
+    items = [(i, " ".join(words(i, 12))) for i in range(6)]
+    texts = [(1, items[0][1]), (1, items[3][1]), (None, items[5][1]), (None, None), (2, f"{items[1][1]} {items[4][1]}")]
+    tables = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = lambda: sorted((str(r.doc_id), r.n_words, sorted(map(tuple, r.matches))) for r in benchmark_matches(*tables).collect())
+    at_once = found()
+    monkeypatch.setattr(decontamination, "PART_BYTES", 100)
+    assert found() == at_once and len(at_once) == len(texts)
+
+
 def test_pseudonyms_keep_the_format_and_can_be_undone(spark):
     # Made-up personal values.
     values = ["a.b12@mail.example.com", "+1 (212) 555-0188", "4111 1111 1111 1111", "DE89370400440532013000",
