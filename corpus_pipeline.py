@@ -47,6 +47,9 @@ def hide_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Replaces personal values in the texts and counts characters anew where a text changed."""
     changed = docs.select(F.struct("*").alias("row"), pseudonymised(docs["text"], pseudonym_key(spark)).alias("changed"))
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("changed.text")}
+    if "n_chars" in columns:
+        size = F.length("changed.text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("changed.values") > 0, size).otherwise(columns["n_chars"])
     return changed.select([column.alias(name) for name, column in columns.items()])
 
 

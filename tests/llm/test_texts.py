@@ -9,6 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import hide_personal_values
 from pricelake.llm import components, decontamination, pseudonyms, toxicity
 from pricelake.llm.decontamination import benchmark_matches, words_hit
 from pricelake.llm.language_model import score_texts
@@ -75,6 +76,16 @@ def test_rows_stay_apart_when_the_benchmark_comes_in_parts(spark, monkeypatch):
     assert found() == at_once and len(at_once) == len(texts)
 
 
+def test_characters_are_counted_anew_where_a_text_changes(spark):
+    # Made-up addresses.
+    texts = [f"host {i}.{i}.{i}.{i} is up" for i in range(1, 20)] + ["nothing here", None]
+    rows = [(i, text, len(text) if text else 0) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
+    found = hide_personal_values(spark, docs, "")
+    assert found.dtypes == docs.dtypes
+    assert all(r.n_chars == len(r.text or "") for r in found.collect())
+
+
 def test_pseudonyms_keep_the_format_and_can_be_undone(spark):
     # Made-up personal values.
     values = ["a.b12@mail.example.com", "+1 (212) 555-0188", "4111 1111 1111 1111", "DE89370400440532013000",
