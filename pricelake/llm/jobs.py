@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from pricelake.llm import near_duplicates, packing, sharding, top_k, toxicity, warc
 from pricelake.llm.decontamination import benchmark_matches, words_hit
+from pricelake.llm.filter_audit import filter_interactions, repeats_earlier, text_failures
 from pricelake.llm.language_model import score_texts
 from pricelake.llm.licenses import license_matches
+from pricelake.llm.line_index import LineIndex
 from pricelake.llm.pseudonyms import pseudonymised
-from pricelake.llm.scratch import new_folder
+from pricelake.llm.scratch import new_folder, split_join, written
+from pricelake.llm.vector_codes import vector_codes
 from pricelake.storage import ship_package
 
 #: Session setting with the secret key of pseudonyms.
@@ -134,3 +137,51 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """The group of near-duplicates of every document, by runs of four words."""
     return near_duplicates.near_duplicates(table(spark, source, "documents"), shingle_words=4)
+
+
+def interacting_filters(spark: SparkSession, source: str) -> DataFrame:
+    """What five filters remove in every order, for each source of the documents.
+
+    Filters A to D look at one text, E at texts that a smaller id has too. Labels
+    tell how many good and toxic documents each step loses.
+    """
+    documents, labels = table(spark, source, "documents"), table(spark, source, "labels")
+    text = F.col("text")
+    marks = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = documents.select(
+        "doc_id",
+        F.coalesce("source", F.lit("")).alias("part"),
+        *[fails.alias(name) for name, fails in text_failures(text).items()],
+        F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256).alias("digest"),
+    )
+    marked = written(rows, "failures").join(marks, "doc_id", "left")
+    failing = repeats_earlier(marked, "digest", "doc_id").withColumnRenamed("repeats", "E")
+    return filter_interactions(failing, "part", list("ABCDE"), ["good", "toxic"])
+
+
+def coded_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Codes of all embeddings in eight parts of 16 entries, with their errors.
+
+    Components are taken as whole 4096ths, rounded down. Errors are also added up
+    over the embeddings of a label.
+    """
+    embeddings = table(spark, source, "embeddings")
+    steps = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 4096)))
+    key = F.struct("vec_id", F.coalesce(F.col("label").cast("string"), F.lit("")).alias("label"))
+    codes, books = vector_codes(embeddings.select(key.alias("vec_id"), steps.alias("embedding")))
+    numbers = ",".join(str(n) for book in books for n in book.ravel().tolist())
+    errors = codes.groupBy("vec_id.label").agg(F.try_sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    rows = codes.select("vec_id.*", code.alias("code"), "error")
+    return split_join(rows, errors, "label").select(
+        "vec_id", "code", "error", "label_error", F.sha2(F.lit(numbers).cast("binary"), 256).alias("codebooks_sha256")
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Every document after the loss of lines that one with a smaller id holds."""
+    documents = table(spark, source, "documents")
+    index = LineIndex(spark, new_folder(spark, "line-index"))
+    index.insert(documents)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return index.cleaned(documents).select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))

@@ -30,6 +30,22 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+class Turns:
+    """A table that a loop writes anew each turn; the files of the turn before go."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.label, self.path = spark, label, None
+
+    def written(self, frame: DataFrame) -> DataFrame:
+        """``frame``, which may read the turn before, computed once and read back."""
+        before, self.path = self.path, new_folder(self.spark, self.label)
+        frame.write.parquet(self.path)
+        if before:
+            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        return self.spark.read.schema(frame.schema).parquet(self.path)
+
+
 def split_join(rows: DataFrame, values: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Joins ``values``, which an aggregation made for each ``key``, to ``rows``.
 
