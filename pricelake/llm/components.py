@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.scratch import split_join, written
+from pricelake.llm.scratch import Turns, split_join
 
 
 def _with_minimum(pairs: DataFrame) -> DataFrame:
@@ -38,9 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     add nothing. Only a count and a checksum reach the driver.
     """
     a, b = (F.col(name) for name in edges.columns)
-    current = written(
-        edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct(),
-        "edges",
+    turns = Turns(edges.sparkSession, "edges")
+    current = turns.written(
+        edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct()
     )
     seen = None
     while True:
@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == seen or state[0] == 0:
             break
         seen = state
-        current = written(_small_star(_large_star(current)), "edges")
+        current = turns.written(_small_star(_large_star(current)))
     return (
         current.select("node", F.col("near").alias("component"))
         .union(current.select("near", "near").distinct())

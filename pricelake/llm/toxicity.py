@@ -103,47 +103,58 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.shift, -50, 50)))
 
 
-def _kernel_rows(words: list[str], landmarks: np.ndarray) -> np.ndarray:
-    """Similarities of words to landmarks, given as columns of subsequence weights."""
-    rows = np.zeros((len(words), landmarks.shape[1]))
-    for i, word in enumerate(words):
-        _, numbers, weights, _ = subsequences(word.encode("utf-8", "surrogatepass"))
-        rows[i] = weights @ landmarks[numbers] / max(weights.sum(), 1e-9) ** POWER
-    return rows
+def _columns(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the subsequences that occur in some words, one column for each word.
 
-
-def _columns(words: list[str]) -> np.ndarray:
-    columns = np.zeros((SYMBOLS**3, len(words)), dtype=np.float32)
+    Also returns the row of every subsequence; all that do not occur share the
+    last row, which is zero.
+    """
+    found = [subsequences(word.encode("utf-8", "surrogatepass"))[1:3] for word in words]
+    used = np.unique(np.concatenate([numbers for numbers, _ in found]))
+    places = np.full(SYMBOLS**3, len(used))
+    places[used] = np.arange(len(used))
+    columns = np.zeros((len(used) + 1, len(words)), dtype=np.float32)
+    for i, (numbers, weights) in enumerate(found):
+        np.add.at(columns[:, i], places[numbers], weights / max(weights.sum(), 1e-9) ** POWER)
+    return columns, places
+
+
+def _kernel_rows(words: list[str], columns: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Similarities of words to the words of some columns."""
+    rows = np.zeros((len(words), columns.shape[1]))
     for i, word in enumerate(words):
         _, numbers, weights, _ = subsequences(word.encode("utf-8", "surrogatepass"))
-        np.add.at(columns[:, i], numbers, weights / max(weights.sum(), 1e-9) ** POWER)
-    return columns
+        rows[i] = weights @ columns[places[numbers]] / max(weights.sum(), 1e-9) ** POWER
+    return rows
 
 
-def _landmarks(words: list[str], count: int) -> list[str]:
-    """Words that span the others best: each is the one explained least so far."""
-    left = _kernel_rows(words, _columns(words))
+def _landmarks(columns: np.ndarray, count: int) -> list[int]:
+    """Columns that span the others best: each is the one explained least so far."""
+    left = (columns.T @ columns).astype(np.float64)
     chosen = []
-    while len(chosen) < min(count, len(words)):
+    while len(chosen) < min(count, len(left)):
         spread = np.diag(left).copy()
         best = int(spread.argmax())
         if spread[best] < 1e-3:
             break
-        chosen.append(words[best])
+        chosen.append(best)
         left -= np.outer(left[:, best], left[best]) / spread[best]
     return chosen
 
 
-def _support_vector_machine(rows: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Weights that minimise squared hinge losses, by Newton steps; the last is the bias."""
+def _support_vector_machine(rows: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """Weights that minimise squared hinge losses, by Newton steps; the last is the bias.
+
+    Each row counts as toxic and as clean, at a cost of its own for either.
+    """
     rows = np.column_stack([rows, np.ones(len(rows))])
     ridge = np.eye(rows.shape[1])
     ridge[-1, -1] = 1e-6
     weights = np.zeros(rows.shape[1])
     for _ in range(30):
-        active = signs * (rows @ weights) < 1
-        own = rows[active] * costs[active, None]
-        new = np.linalg.solve(ridge + own.T @ rows[active], own.T @ signs[active])
+        margins = rows @ weights
+        low, high = toxic * (margins < 1), clean * (margins > -1)
+        new = np.linalg.solve(ridge + (rows * (low + high)[:, None]).T @ rows, (low - high) @ rows)
         if np.allclose(new, weights, atol=1e-6):
             break
         weights = new
@@ -153,18 +164,13 @@ def _support_vector_machine(rows: np.ndarray, signs: np.ndarray, costs: np.ndarr
 def fit_words(words: list[str], toxic: np.ndarray, clean: np.ndarray, cost: float = 400.0) -> ToxicityModel:
     """Learns from words and the shares of toxic and clean documents they are in."""
     lead = np.argsort(clean - toxic, kind="stable")
-    candidates = [words[i] for i in dict.fromkeys([*lead[: 3 * LANDMARKS], *lead[-LANDMARKS:]])]
-    columns = _columns(_landmarks(candidates, LANDMARKS))
-    own = columns.T.astype(np.float64) @ columns
+    columns, places = _columns([words[i] for i in dict.fromkeys([*lead[: 3 * LANDMARKS], *lead[-LANDMARKS:]])])
+    columns = columns[:, _landmarks(columns, LANDMARKS)]
+    own = (columns.T @ columns).astype(np.float64)
     values, vectors = np.linalg.eigh(own + 1e-6 * np.eye(len(own)))
     whiten = vectors / np.sqrt(np.maximum(values, 1e-6))
-    rows = _kernel_rows(words, columns) @ whiten
-    found = _support_vector_machine(
-        np.vstack([rows, rows]),
-        np.repeat([1.0, -1.0], len(words)),
-        cost * np.concatenate([toxic, clean]),
-    )
-    return ToxicityModel((columns @ (whiten @ found[:-1])).astype(np.float64), float(found[-1]))
+    found = _support_vector_machine(_kernel_rows(words, columns, places) @ whiten, cost * toxic, cost * clean)
+    return ToxicityModel((columns @ (whiten @ found[:-1]))[places], float(found[-1]))
 
 
 def _calibrated(model: ToxicityModel, margins: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
