@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake import config
 from pricelake.operators import fact as fact_ops
 from pricelake.operators import fetches
-from pricelake.sources.tables import Inputs
+from pricelake.sources.tables import Inputs, landing
 from pricelake.sources.warehouse import Warehouse
-from pricelake.storage import workspace
+from pricelake.storage import Versions, workspace
+from pricelake.streaming.slice_refresh import SliceRefresh
 
 
 class Job:
@@ -26,10 +27,26 @@ class Job:
         """A folder under this input's share of ``spark.checkpoint.dir``."""
         return workspace(self.spark, self.source, *parts)
 
+    def versions(self, name: str) -> Versions:
+        """The versions of a dataset that jobs over this input replace as a whole."""
+        return Versions(self.spark, self.path(name))
+
     @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse.for_source(self.spark, self.source)
 
+    def lake_refresh(self, name: str = "daily_lake") -> SliceRefresh:
+        """A lake that lasts across runs and has its own progress; see ``refreshed_lake``."""
+        return SliceRefresh(
+            self.spark, lambda: self.inputs.fetch_runs, self.path(name, "bars"), self.path(name, "state")
+        )
+
+    def refreshed_lake(self) -> SliceRefresh:
+        """The daily lake after it has taken in every bar file that no earlier run has."""
+        refresh = self.lake_refresh()
+        refresh.run(landing(self.source, "daily_bars"))
+        return refresh
+
     def current_bars(self) -> DataFrame:
         return fetches.current_bars(self.inputs.fetch_runs, self.inputs.daily_bars)
 

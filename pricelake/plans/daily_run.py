@@ -16,54 +16,46 @@ from pyspark.sql import types as T
 from pricelake.plans.common import Job
 from pricelake.plans.ingest import publish_member_snapshot
 from pricelake.plans.models import MODEL_TABLES, TRANSFORM_TABLES, build_models, publish_transform_tables
-from pricelake.sources.tables import read_landed
+from pricelake.operators.ledger import LAKE_LEDGER_SQL, lake_ledger
+from pricelake.sources.tables import landing
 from pricelake.storage import path_exists
 from pricelake.streaming.fact_refresh import FactRefresh
 from pricelake.streaming.fetch_monitor import FetchMonitor
-from pricelake.streaming.slice_refresh import SliceRefresh
 
 
-def bar_landing(source: str) -> str:
-    return f"{source.rstrip('/')}/daily_bars*.parquet"
+def slice_refresh_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Apply newly landed bar files to the daily lake, slice by slice; returns the lake."""
+    return Job(spark, source).refreshed_lake().lake_rows()
 
 
-def fetch_landing(source: str) -> str:
-    return f"{source.rstrip('/')}/fetch_runs*.parquet"
+def daily_lake_ledger(spark: SparkSession, source: str) -> DataFrame:
+    """What each day's run added to the daily lake and replaced, and what it then held.
 
-
-def landed_fetches(job: Job):
-    """A reader of every landed fetch file, listed afresh on each call."""
-    return lambda: read_landed(job.spark, job.source, "fetch_runs")
-
-
-def _run_folder(job: Job, kind: str, run_id: str | None) -> str:
-    return job.path(kind, run_id or uuid.uuid4().hex)
-
-
-def slice_refresh_stream(spark: SparkSession, source: str, run_id: str | None = None) -> DataFrame:
-    """Apply landed bar files to a lake, slice by slice; returns the lake."""
+    The lake takes in the files that no earlier run has applied, whatever days
+    they belong to. The ledger follows from its fetch index, so a late delivery
+    counts for the day that fetched it. Published as ``lake_ledger``.
+    """
     job = Job(spark, source)
-    root = _run_folder(job, "slice_refresh", run_id)
-    refresh = SliceRefresh(spark, landed_fetches(job), f"{root}/lake", f"{root}/state")
-    refresh.run(bar_landing(source))
-    return refresh.lake_rows()
+    index = job.refreshed_lake().fetch_index()
+    return job.warehouse.publish(lake_ledger(job.inputs.fetch_runs, index), "lake_ledger", order_by="run_date")
+
 
+def incremental_price_fact(spark: SparkSession, source: str) -> DataFrame:
+    """Keep a lake and its fact current as bar files land; publishes ``price_fact``.
 
-def incremental_price_fact(spark: SparkSession, source: str, run_id: str | None = None) -> DataFrame:
-    """Keep lake and fact current as bar files land; publishes ``price_fact``."""
+    The fact has a lake of its own, since it must see every slice that changes.
+    """
     job = Job(spark, source)
-    root = _run_folder(job, "fact_refresh", run_id)
-    lake = SliceRefresh(spark, landed_fetches(job), f"{root}/lake", f"{root}/state")
-    facts = FactRefresh(spark, lake, job.inputs.members, f"{root}/fact")
-    facts.run(bar_landing(source))
+    facts = FactRefresh(spark, job.lake_refresh("fact_lake"), job.inputs.members, job.path("fact_lake", "fact"))
+    facts.run(landing(source, "daily_bars"))
     return job.warehouse.publish(facts.fact_rows(), "price_fact")
 
 
-def fetch_monitor_stream(spark: SparkSession, source: str, run_id: str | None = None) -> DataFrame:
+def fetch_monitor_stream(spark: SparkSession, source: str) -> DataFrame:
     """Per run date: fetches, empty fetches, bars and bad dates, from streams."""
     job = Job(spark, source)
-    monitor = FetchMonitor(spark, _run_folder(job, "fetch_monitor", run_id))
-    monitor.run(fetch_landing(source), bar_landing(source))
+    monitor = FetchMonitor(spark, job.path("fetch_monitor"))
+    monitor.run(landing(source, "fetch_runs"), landing(source, "daily_bars"))
     return monitor.report()
 
 
@@ -73,8 +65,8 @@ LEDGER = T.StructType([T.StructField("stage", T.StringType()), T.StructField("do
 class DailyRun:
     """One daily run, resumable at the stage where it stopped.
 
-    Stages, in order: member snapshot from the stored pages, lake refresh from
-    landed bars, the six transform tables, the seven models. A finished stage
+    Stages, in order: member snapshot from the stored pages, refresh of the daily
+    lake from bars landed since the last run, the six transform tables, the seven models. A finished stage
     is recorded in the run's ledger and skipped when the run is resumed; every
     stage replaces what it writes, so redoing an unfinished one leaves no
     duplicates.
@@ -85,9 +77,7 @@ class DailyRun:
     def __init__(self, job: Job, run_id: str):
         self.job = job
         self.root = job.path("daily_runs", run_id)
-        self.refresh = SliceRefresh(
-            job.spark, landed_fetches(job), f"{self.root}/lake", f"{self.root}/lake_state"
-        )
+        self.refresh = job.lake_refresh()
 
     def _ledger(self, stage: str) -> str:
         return f"{self.root}/ledger/{stage}"
@@ -105,7 +95,7 @@ class DailyRun:
         publish_member_snapshot(self.job, f"{self.root}/member_snapshot_csv")
 
     def lake_refresh(self) -> None:
-        self.refresh.run(bar_landing(self.job.source))
+        self.refresh.run(landing(self.job.source, "daily_bars"))
 
     def transform(self) -> None:
         publish_transform_tables(self.job, "overwrite", lake=self.refresh.lake)
@@ -134,6 +124,8 @@ def end_to_end_refresh(spark: SparkSession, source: str, run_id: str | None = No
     return DailyRun(job, run_id or uuid.uuid4().hex).run()
 
 
+DAILY_LAKE_LEDGER_SQL = LAKE_LEDGER_SQL
+
 # DuckDB statement of the final monitor counts once every row has landed.
 FETCH_MONITOR_STREAM_SQL = """
 WITH bars AS (

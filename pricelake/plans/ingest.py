@@ -1,13 +1,12 @@
 """Ingest jobs: member snapshot, price lake, backfill and file round trips.
 
-Every job writes under the input's share of ``spark.checkpoint.dir`` and
-returns what it wrote as read back with the declared schema.
+Every job writes under the input's share of ``spark.checkpoint.dir``, each time
+to a new folder, and returns what it wrote as read back with the declared schema.
 """
 
 from __future__ import annotations
 
 import logging
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pricelake.operators import backfill, fetches
 from pricelake.plans.common import Job
 from pricelake.schemas import LAKE_BARS
 from pricelake.sources import html_tables
-from pricelake.sources.lake import read_lake, read_ticker, replace_slices, write_lake
+from pricelake.sources.lake import read_lake, replace_slices, write_lake
 from pricelake.sources.members_csv import read_members_csv, write_members_csv
 from pricelake.sources.ticker_folders import read_ticker_folders, write_ticker_folders
 from pricelake.sources.warehouse import read_format, write_format
@@ -31,13 +30,13 @@ def store_lake(job: Job) -> DataFrame:
     Rows of current fetches whose day text is not a date go to table
     ``lake_date_quarantine`` and are counted in the log. Returns the lake.
     """
-    inputs = job.inputs
-    write_lake(job.current_bars(), job.path("lake"))
+    inputs, path = job.inputs, job.versions("lake").new()
+    write_lake(job.current_bars(), path)
     held = job.warehouse.publish(
         fetches.bad_date_rows(inputs.fetch_runs, inputs.daily_bars), "lake_date_quarantine"
     )
     log.info("quarantined %d bars without a valid date", held.count())
-    return read_lake(job.spark, job.path("lake"))
+    return read_lake(job.spark, path)
 
 
 def current_bars(spark: SparkSession, source: str) -> DataFrame:
@@ -46,27 +45,26 @@ def current_bars(spark: SparkSession, source: str) -> DataFrame:
 
 
 def one_ticker_history(spark: SparkSession, source: str) -> DataFrame:
-    """All stored bars of one ticker, read from its lake partitions only."""
-    job = Job(spark, source)
-    write_lake(job.current_bars(), job.path("lake"))
-    return read_ticker(spark, job.path("lake"), config.ONE_TICKER)
+    """All stored bars of one ticker, read from its partitions of the daily lake only.
+
+    Bars that have landed since the last run are taken into the lake first.
+    """
+    lake = Job(spark, source).refreshed_lake()
+    return lake.lake_rows().where(F.col("ticker") == config.ONE_TICKER)
 
 
 def constituents_csv_roundtrip(spark: SparkSession, source: str) -> DataFrame:
     """Write the member list as a headed CSV and read it back by header name."""
     job = Job(spark, source)
-    path = job.path("members_roundtrip_csv")
+    path = job.versions("members_roundtrip_csv").new()
     write_members_csv(job.inputs.members, path)
     return read_members_csv(spark, path)
 
 
 def lake_roundtrip_ticker_from_path(spark: SparkSession, source: str) -> DataFrame:
-    """Write the lake in the folder-per-ticker layout and read it back.
-
-    Every run has a folder of its own, so slices that are gone leave no files.
-    """
+    """Write the lake in the folder-per-ticker layout and read it back."""
     job = Job(spark, source)
-    root = job.path("ticker_folders", uuid4().hex)
+    root = job.versions("ticker_folders").new()
     write_ticker_folders(job.current_bars(), root).agg(F.sum("n_rows")).collect()
     return read_ticker_folders(spark, root)
 
@@ -76,7 +74,7 @@ def format_sink_roundtrip(
 ) -> DataFrame:
     """Publish the lake through a named built-in format and read it back."""
     job = Job(spark, source)
-    path = job.path(f"format_sink_{fmt}")
+    path = job.versions(f"format_sink_{fmt}").new()
     write_format(job.current_bars(), path, fmt, options, mode="overwrite")
     return read_format(spark, path, fmt, LAKE_BARS, options)
 
@@ -86,7 +84,7 @@ def lake_slice_replace(spark: SparkSession, source: str) -> DataFrame:
     current fetch is a later one; every other slice stays untouched."""
     job = Job(spark, source)
     bars, runs = job.inputs.daily_bars, job.inputs.fetch_runs
-    path = job.path("slice_replace_lake")
+    path = job.versions("slice_replace_lake").new()
     first = fetches.earliest_fetches(runs, bars)
     write_lake(fetches.bars_of_fetches(bars, first), path)
     newer = fetches.current_fetches(runs, bars).join(first.select("delivery_id"), "delivery_id", "left_anti")
@@ -94,14 +92,28 @@ def lake_slice_replace(spark: SparkSession, source: str) -> DataFrame:
     return read_lake(spark, path)
 
 
-def price_history_backfill(spark: SparkSession, source: str) -> DataFrame:
+def price_history_backfill(
+    spark: SparkSession, source: str, tickers: list[str] | None = None, years: list[int] | None = None
+) -> DataFrame:
     """Member tickers to backfill grid to bars per ticker-year, written as a
-    lake partitioned by ticker and year. A rerun replaces the whole lake, so
-    slices of members that have left the list go."""
+    lake partitioned by ticker and year.
+
+    A whole run writes a new lake, so slices of members that have left the list
+    go. With ``tickers`` or ``years``, only those slices of the newest lake are
+    replaced, and all others stay as they are.
+    """
     job = Job(spark, source)
     grid = backfill.backfill_grid(job.inputs.index_members, config.FIRST_YEAR, config.LAST_YEAR)
-    path = job.path("backfill_lake")
-    write_lake(backfill.history_extract(job.current_bars(), grid), path)
+    for column, chosen in (("ticker", tickers), ("year", years)):
+        grid = grid if chosen is None else grid.where(F.col(column).isin(chosen))
+    rows = backfill.history_extract(job.current_bars(), grid)
+    lakes = job.versions("backfill_lake")
+    path = None if tickers is None and years is None else lakes.newest()
+    if path:
+        replace_slices(rows, grid, path)
+    else:
+        path = lakes.new()
+        write_lake(rows, path)
     return read_lake(spark, path)
 
 
@@ -134,7 +146,7 @@ def html_member_tables(spark: SparkSession, source: str) -> DataFrame:
 def member_snapshot_ingest(spark: SparkSession, source: str) -> DataFrame:
     """Publish the newest valid page's member table as the member snapshot CSV."""
     job = Job(spark, source)
-    return publish_member_snapshot(job, job.path("member_snapshot_csv"))
+    return publish_member_snapshot(job, job.versions("member_snapshot_csv").new())
 
 
 def publish_member_snapshot(job: Job, path: str) -> DataFrame:

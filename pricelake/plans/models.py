@@ -60,8 +60,8 @@ def publish_transform_tables(job: Job, mode: str = "overwrite", lake: str | None
     if mode == "overwrite":
         fact = wh.publish(built, "price_fact")
     else:
-        staged = job.path("runs", "price_fact")
-        built.write.mode("overwrite").parquet(staged)
+        staged = job.versions("staged_fact").new()
+        built.write.parquet(staged)
         fact = job.spark.read.parquet(staged)
         wh.publish(fact, "price_fact", mode=mode)
     basket = fact_ops.restrict_to_basket(fact, job.basket())

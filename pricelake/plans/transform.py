@@ -40,9 +40,7 @@ def base_close(spark: SparkSession, source: str) -> DataFrame:
 
 def relative_return(spark: SparkSession, source: str) -> DataFrame:
     """Percent change of each member close from its base-date close."""
-    enriched = Job(spark, source).enriched()
-    paired = fact_ops.with_relative_return(enriched, config.BASE_DATE)
-    return paired.select("ticker", "date", "close", "relative_return")
+    return Job(spark, source).member_returns().select("ticker", "date", "close", "relative_return")
 
 
 def moving_averages(spark: SparkSession, source: str) -> DataFrame:
@@ -63,9 +61,9 @@ def store_sources(job: Job, lake: str | None = None) -> tuple[DataFrame, DataFra
     Returns (lake bars, members), each read with its declared schema, so the
     transform always starts from what is stored.
     """
-    snapshot = job.path("members_csv")
+    snapshot = job.versions("members_csv").new()
     if lake is None:
-        lake = job.path("lake")
+        lake = job.versions("lake").new()
         write_lake(job.current_bars(), lake)
     write_members_csv(job.inputs.members, snapshot)
     return read_lake(job.spark, lake), read_members_csv(job.spark, snapshot)

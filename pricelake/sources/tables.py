@@ -23,11 +23,16 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
+def landing(source: str, name: str) -> str:
+    """Where files of table ``name`` land: the first and all later deliveries."""
+    return f"{source.rstrip('/')}/{name}*.parquet"
+
+
 def read_landed(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read every landed file of table ``name``: ``<name>.parquet`` and any
     later deliveries ``<name>*.parquet`` beside it. The folder is listed
     anew each time this is called."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(f"{source.rstrip('/')}/{name}*.parquet")
+    return spark.read.schema(_SCHEMAS[name]).parquet(landing(source, name))
 
 
 def constituents(index_members: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ Layouts:
 * clustered by ticker: rows are range-partitioned on (period, ticker) and
   sorted within each task, so every file covers a narrow, sorted ticker range.
 
-Replacing a table never reads that same table in the write's plan.
+Replacing a table writes a new folder and then points the table to it, so rows
+read before stay readable and readers never meet a half-written table.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricelake.functions import period_of
-from pricelake.storage import database_for, workspace
+from pricelake.storage import Versions, database_for, sql_text, workspace
 
 
 PERIODS = ("year", "month", "day")
@@ -76,13 +78,21 @@ class Warehouse:
             # Contiguous date ranges per task: few files per period, and no
             # period is ever funnelled through a single task.
             df = df.repartitionByRange(*partition_cols, "date")
-        # Each table lives at a fixed folder of its own, so a new session can
-        # replace or extend what an earlier one published there.
-        writer = df.write.mode(mode).format("parquet").option("path", f"{self.location}/{table}")
+        versions = Versions(self.spark, f"{self.location}/{table}")
+        # Rows are appended to the newest version, also to one of an earlier session.
+        path = (mode == "append" and versions.newest()) or versions.new()
+        df.write.mode("append").partitionBy(*partition_cols).parquet(path)
+        self._point(table, df.schema, partition_cols, path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*columns)
+
+    def _point(self, table: str, schema: StructType, partition_cols: list[str], path: str) -> None:
+        """Make ``table`` the files at ``path``; those it had before stay."""
+        name = self.qualified(table)
+        partitions = f"PARTITIONED BY ({', '.join(partition_cols)})" if partition_cols else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitions} LOCATION '{sql_text(path)}'")
         if partition_cols:
-            writer = writer.partitionBy(*partition_cols)
-        writer.saveAsTable(self.qualified(table))
-        return self.table(table).select(*columns)
+            self.spark.catalog.recoverPartitions(name)
 
     def table(self, table: str) -> DataFrame:
         """A published table, without its partition helper column."""

@@ -6,6 +6,10 @@ quarantine files) lives under one shared folder: the one the cluster names in
 executor never takes written data with it. Only a local session without that
 setting gets a fresh folder of its own.
 
+What is replaced as a whole is written to a new folder each time, and readers are
+then pointed to it. A result that was read before stays readable, and two jobs
+that write the same thing at once don't disturb each other.
+
 Each input gets its own sub-folder and catalog database, keyed by a digest of
 the input location, so jobs over different inputs never overwrite each other.
 """
@@ -15,6 +19,8 @@ from __future__ import annotations
 import hashlib
 import re
 import tempfile
+import time
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -51,11 +57,11 @@ def database_for(spark: SparkSession, source: str) -> str:
     """The catalog database that holds the tables published from ``source``."""
     name = "pricelake_" + input_key(source)
     location = workspace(spark, source, "warehouse")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{_sql_text(location)}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{sql_text(location)}'")
     return name
 
 
-def _sql_text(value: str) -> str:
+def sql_text(value: str) -> str:
     return re.sub(r"(['\\])", r"\\\1", value)
 
 
@@ -92,9 +98,42 @@ def ship_package(spark: SparkSession) -> None:
     sc._pricelake_shipped = True
 
 
+def _located(spark: SparkSession, path: str):
+    """The cluster's file system that holds ``path``, and the path in its terms."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _located(spark, path)
     return fs.exists(hadoop_path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job has written and needs no more."""
+    fs, hadoop_path = _located(spark, path)
+    fs.delete(hadoop_path, True)
+
+
+class Versions:
+    """A dataset that is replaced as a whole, one folder under ``root`` for each version.
+
+    A version counts once Spark has marked its folder as complete. Earlier ones
+    stay until the owner of the storage removes them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def new(self) -> str:
+        """A folder for the next version; names sort by time."""
+        return f"{self.root}/{time.time_ns():020d}-{uuid4().hex[:8]}"
+
+    def newest(self) -> str | None:
+        """The newest complete version, if there is one."""
+        fs, root = _located(self.spark, self.root)
+        names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+        complete = (name for name in sorted(names, reverse=True) if path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"))
+        name = next(complete, None)
+        return name and f"{self.root}/{name}"

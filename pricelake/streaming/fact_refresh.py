@@ -19,12 +19,13 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelake import config
 from pricelake.operators.fact import price_fact
 from pricelake.schemas import PRICE_FACT_COLUMNS
 from pricelake.sources.lake import read_lake
-from pricelake.storage import path_exists
+from pricelake.storage import Versions, path_exists
 from pricelake.streaming.slice_refresh import SliceRefresh
 
 
@@ -40,11 +41,14 @@ class FactRefresh:
 
     def update(self, batch_id: int, replaced: DataFrame) -> None:
         """Recompute the fact of every ticker with a replaced slice."""
-        tickers = replaced.select("ticker").distinct()
+        self._recompute(replaced.select("ticker").distinct())
+
+    def _recompute(self, tickers: DataFrame) -> None:
         history = read_lake(self.spark, self.lake_refresh.lake).join(tickers, "ticker", "left_semi")
         rows = price_fact(history, self.members, self.base_date)
         # A ticker without rows left gets one without a date, which replaces its partition.
-        gone = tickers.join(rows.select("ticker").distinct(), "ticker", "left_anti")
+        left = history.select("ticker").distinct().join(self.members, "ticker", "left_semi")
+        gone = tickers.join(left, "ticker", "left_anti")
         (
             rows.unionByName(gone, allowMissingColumns=True)
             .repartition("ticker")
@@ -55,8 +59,18 @@ class FactRefresh:
         )
 
     def run(self, landing: str, max_files_per_trigger: int | None = None) -> None:
-        """Apply every landed file not yet applied to the lake and the fact."""
+        """Apply every landed file not yet applied to the lake and the fact, and
+        recompute tickers whose member rows have changed since the last run."""
         self.lake_refresh.run(landing, on_batch=self.update, max_files_per_trigger=max_files_per_trigger)
+        lists = Versions(self.spark, f"{self.store}_members")
+        before, now = lists.newest(), self.members.groupBy(*self.members.columns).agg(F.count("*").alias("n"))
+        if before:
+            old = self.spark.read.schema(now.schema).parquet(before)
+            changed = now.exceptAll(old).union(old.exceptAll(now)).select("ticker").distinct()
+            if changed.isEmpty():
+                return
+            self._recompute(changed)
+        now.write.parquet(lists.new())
 
     def fact_rows(self) -> DataFrame:
         """The maintained fact, in the published column order."""

@@ -3,52 +3,48 @@
 Bars arrive as files in a landing folder and are read with Structured
 Streaming. Each micro-batch is applied by ``foreachBatch``:
 
-1. rows are stamped with their fetch's slice and time and kept in a staging
-   area partitioned by ticker and batch,
-   sorted by year and fetch so a rebuild reads few row groups;
+1. rows are stamped with their fetch's slice and time, and staged for as long
+   as the batch takes;
 2. the fetch-level index records which fetches have delivered rows, and how
    many of them carry a valid day;
 3. for every slice the batch touched, the newest delivered fetch is chosen
-   from the index; if that fetch is in this batch, the slice is rebuilt from
-   the staged rows of that fetch and replaced in the lake (dynamic partition
-   overwrite, so no other slice is touched; a slice whose newest fetch holds
-   no valid day is emptied);
+   from the index. If that fetch is in this batch, the slice is replaced by the
+   batch's rows of the fetch, together with those that earlier batches brought,
+   which the lake holds already. No other slice is touched, and a slice whose
+   newest fetch holds no valid day is emptied;
 4. rows whose day text is not a date go to a quarantine, never to the lake;
 5. rows of a fetch whose fetch row has not landed yet are held as pending and
    released, once, by the first batch that knows the fetch.
 
-Every write of a batch is keyed by its batch id and overwrites what that
-batch id wrote before, so a batch that is replayed after a restart writes
-the same files again. Together with the stream checkpoint, a restart neither
-loses nor re-applies a fetch, and rows of one fetch spread over many batches
-all count. The final lake does not depend on arrival order or batch size.
+Superseded fetches are thus kept nowhere: the state grows with the number of
+fetches and batches, not with their bars.
+
+Every write of a batch is keyed by its batch id and overwrites what that batch
+id wrote before, and the lake's rows carry the id too, so a batch that is
+replayed after a restart gives the same files again. Together with the stream
+checkpoint, a restart neither loses nor re-applies a fetch, and rows of one fetch
+spread over many batches all count. The final lake does not depend on arrival
+order or batch size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelake.functions import nan_to_null, parse_trade_date
-from pricelake.operators.fetches import PRICE_COLUMNS
+from pricelake.operators.fetches import PRICE_COLUMNS, pick_fetch_per_slice
 from pricelake.schemas import DAILY_BARS, LAKE_BARS, LAKE_COLUMNS
 from pricelake.sources.lake import read_lake, replace_slices
-from pricelake.storage import path_exists
+from pricelake.storage import discard, path_exists
 
 BATCH_ID = T.StructField("batch_id", T.LongType())
-STAGED = T.StructType(
-    [
-        *[f for f in LAKE_BARS.fields if f.name != "ticker"],
-        T.StructField("trade_date", T.StringType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("ticker", T.StringType()),
-        BATCH_ID,
-    ]
-)
+KEPT = T.StructType([*LAKE_BARS.fields, BATCH_ID])
 HELD = T.StructType([*DAILY_BARS.fields, BATCH_ID])
 RELEASED = T.StructType([T.StructField("delivery_id", T.LongType()), BATCH_ID])
 FETCH_INDEX = T.StructType(
@@ -67,7 +63,7 @@ FETCH_INDEX = T.StructType(
 class SliceRefresh:
     """Applies micro-batches of raw bars to the lake at ``lake``.
 
-    ``state`` is a folder of the job's own (staging, fetch index, quarantine
+    ``state`` is a folder of the job's own (fetch index, pending rows, quarantine
     and the stream checkpoint) in shared storage. ``fetch_runs`` is the fetch
     table, or a callable that reads it afresh for every batch.
     """
@@ -82,10 +78,6 @@ class SliceRefresh:
         so fetch rows that land later are seen by later batches."""
         return self.fetch_runs() if callable(self.fetch_runs) else self.fetch_runs
 
-    @property
-    def staging(self) -> str:
-        return f"{self.state}/staging"
-
     @property
     def index(self) -> str:
         return f"{self.state}/fetch_index"
@@ -149,55 +141,41 @@ class SliceRefresh:
         """Apply one micro-batch; returns the (ticker, year) slices it replaced
         in the lake, or None when the batch holds no rows of a known fetch."""
         spark = self.spark
-        stamped = self.stamp(self._with_pending(batch, batch_id), batch_id).persist()
-        if stamped.isEmpty():
-            stamped.unpersist()
-            return None
-        by_batch = {"partitionOverwriteMode": "dynamic"}
-        (
-            stamped.repartition("ticker", "delivery_id")
-            .sortWithinPartitions("ticker", "year", "delivery_id")
-            .write.mode("overwrite")
-            .options(**by_batch)
-            .partitionBy("ticker", "batch_id")
-            .parquet(self.staging)
-        )
-        (
-            stamped.groupBy("delivery_id", "ticker", "year", "fetched_at", "batch_id")
-            .agg(F.count("date").alias("n_valid"))
-            .write.mode("overwrite")
-            .options(**by_batch)
-            .partitionBy("batch_id")
-            .parquet(self.index)
-        )
-        (
-            stamped.where(F.col("date").isNull())
-            .drop("date")
-            .write.mode("overwrite")
-            .options(**by_batch)
-            .partitionBy("batch_id")
-            .parquet(self.quarantine)
-        )
-        stamped.unpersist()
-        index = spark.read.schema(FETCH_INDEX).parquet(self.index)
+        staging = f"{self.state}/staging/{uuid4().hex}"
+        rows = self.stamp(self._with_pending(batch, batch_id), batch_id)
+        rows.write.parquet(staging)
+        stamped = spark.read.schema(rows.schema).parquet(staging)
+        try:
+            return None if stamped.isEmpty() else self._replace(stamped, batch_id)
+        finally:
+            discard(spark, staging)
+
+    def _replace(self, stamped: DataFrame, batch_id: int) -> DataFrame:
+        """Record a batch's fetches and replace the slices that they renew."""
+        spark = self.spark
+        fetched = stamped.groupBy("delivery_id", "ticker", "year", "fetched_at").agg(F.count("date").alias("n_valid"))
+        fetched.write.mode("overwrite").parquet(f"{self.index}/batch_id={batch_id}")
+        bad = stamped.where(F.col("date").isNull()).drop("date", "batch_id")
+        bad.write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
+        index = self.fetch_index()
         touched = index.where(F.col("batch_id") == batch_id)
         slices = touched.select("ticker", "year").distinct()
-        newest = (
-            index.join(slices, ["ticker", "year"], "left_semi")
-            .groupBy("ticker", "year")
-            .agg(F.max(F.struct("fetched_at", "delivery_id")).alias("pick"))
-            .select("ticker", "year", F.col("pick.delivery_id").alias("delivery_id"))
-        )
-        to_rebuild = newest.join(touched.select("delivery_id").distinct(), "delivery_id", "left_semi")
-        rows = (
-            spark.read.schema(STAGED)
-            .parquet(self.staging)
-            .join(to_rebuild, ["ticker", "year", "delivery_id"], "left_semi")
-            .where(F.col("date").isNotNull())
-            .select(*LAKE_COLUMNS)
-        )
-        replace_slices(rows, to_rebuild, self.lake)
-        return to_rebuild.select("ticker", "year")
+        newest = pick_fetch_per_slice(index.join(slices, ["ticker", "year"], "left_semi")).drop("fetched_at")
+        renewed = newest.join(touched.select("delivery_id").distinct(), "delivery_id", "left_semi")
+        keys = ["ticker", "year", "delivery_id"]
+        rows = stamped.where(F.col("date").isNotNull()).join(renewed, keys, "left_semi").select(*LAKE_COLUMNS, "batch_id")
+        earlier = index.where((F.col("batch_id") != batch_id) & (F.col("n_valid") > 0)).select("delivery_id").distinct()
+        if not renewed.join(earlier, "delivery_id", "left_semi").isEmpty():
+            kept = spark.read.schema(KEPT).parquet(self.lake).where(F.col("batch_id") != batch_id)
+            rows = rows.unionByName(kept.join(renewed, keys, "left_semi"))
+        replace_slices(rows, renewed, self.lake)
+        return renewed.select("ticker", "year")
+
+    def fetch_index(self) -> DataFrame:
+        """Every delivered fetch of each batch, with its number of bars with a valid day."""
+        if not path_exists(self.spark, self.index):
+            return self.spark.createDataFrame([], FETCH_INDEX)
+        return self.spark.read.schema(FETCH_INDEX).parquet(self.index)
 
     def run(self, landing: str, on_batch=None, max_files_per_trigger: int | None = None) -> None:
         """Process every file matching ``landing`` not yet applied, then stop.

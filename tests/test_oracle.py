@@ -44,6 +44,7 @@ CASES = [(module, name) for module, names in JOBS.items() for name in names]
 
 STREAM_CASES = [
     ("slice_refresh_stream", ingest.CURRENT_BARS_SQL),
+    ("daily_lake_ledger", daily_run.DAILY_LAKE_LEDGER_SQL),
     ("incremental_price_fact", transform.PRICE_FACT_SQL),
     ("fetch_monitor_stream", daily_run.FETCH_MONITOR_STREAM_SQL),
     ("end_to_end_refresh", models.END_TO_END_REFRESH_SQL),
