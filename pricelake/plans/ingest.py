@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pricelake import config
 from pricelake.operators import backfill, fetches
 from pricelake.plans.common import Job
-from pricelake.schemas import LAKE_BARS
-from pricelake.sources import html_tables
+from pricelake.schemas import BAR_VALUES, LAKE_BARS
+from pricelake.sources import fetcher_files, html_tables
 from pricelake.sources.lake import read_lake, replace_slices, write_lake
 from pricelake.sources.members_csv import read_members_csv, write_members_csv
 from pricelake.sources.ticker_folders import read_ticker_folders, write_ticker_folders
@@ -117,6 +117,25 @@ def price_history_backfill(
     return read_lake(spark, path)
 
 
+def import_fetcher_files(spark: SparkSession, source: str, prices: str, members_csv: str) -> DataFrame:
+    """Take over an existing lake: a fetcher's yearly price files and a member CSV.
+
+    All loaded bars, also those of tickers that are no members, go to a lake
+    partitioned by ticker and year; rows without a valid day go to table
+    ``import_quarantine``. Returns the bars of members with their company and
+    labels. ``source`` names the input whose share of the storage is used.
+    """
+    job = Job(spark, source)
+    loaded = fetcher_files.read_fetcher_files(spark, prices)
+    held = job.warehouse.publish(loaded.where(F.col("date").isNull()), "import_quarantine")
+    log.info("quarantined %d imported bars without a valid date", held.count())
+    path = job.versions("imported_lake").new()
+    write_lake(loaded.where(F.col("date").isNotNull()), path)
+    bars = read_lake(spark, path).select("ticker", "date", *BAR_VALUES)
+    members = read_members_csv(spark, members_csv)
+    return bars.join(members, "ticker").select(*members.columns, "date", *BAR_VALUES)
+
+
 def extract_listing_pages(job: Job) -> tuple[DataFrame, DataFrame]:
     """Parse every stored page once; returns (rows of valid pages, page problems).
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake import config
 from pricelake.functions import weekday
-from pricelake.operators import adjustments, dimensions, insights, rollups
+from pricelake.operators import adjustments, dimensions, insights, performance, rollups
 from pricelake.operators import fact as fact_ops
 from pricelake.operators.fetches import CURRENT_BARS_CTES
 from pricelake.plans.common import Job
@@ -122,7 +122,21 @@ def dividend_yield_yearly(spark: SparkSession, source: str) -> DataFrame:
     return adjustments.dividend_yields(_member_bars(Job(spark, source)))
 
 
+def trend_crossovers(spark: SparkSession, source: str) -> DataFrame:
+    """Days on which a member's 50-row mean close crosses its 200-row mean."""
+    job = Job(spark, source)
+    return performance.trend_crossovers(performance.member_closes(job.current_bars(), job.inputs.members))
+
+
+def yearly_risk_return(spark: SparkSession, source: str) -> DataFrame:
+    """Per member and year, the close-to-close return and the volatility behind it."""
+    job = Job(spark, source)
+    return performance.yearly_risk_return(performance.member_closes(job.current_bars(), job.inputs.members))
+
+
 # DuckDB statements of what each report returns.
+TREND_CROSSOVERS_SQL = performance.TREND_CROSSOVERS_SQL
+YEARLY_RISK_RETURN_SQL = performance.YEARLY_RISK_RETURN_SQL
 REPORT_SQL_PREFIX = FACT_SQL_PREFIX + "," + dimensions.DIMENSION_CTES
 WEEKDAY_RETURNS_SQL = REPORT_SQL_PREFIX + """
 SELECT weekday, avg(daily_return) AS avg_daily_return FROM calendar_fact GROUP BY weekday"""

@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelake.schemas import LAKE_BARS, LAKE_COLUMNS
-from pricelake.storage import ship_package
+from pricelake.storage import qualified, ship_package
 
 FILE_SCHEMA = T.StructType([f for f in LAKE_BARS.fields if f.name != "ticker"])
 FILE_COLUMNS = [f.name for f in FILE_SCHEMA.fields]
 
 
-def _filesystem(root: str):
+def filesystem(root: str):
+    """The file system of a qualified path and the path within it, for use in tasks."""
     if root.startswith("file:"):
         root = "/" + root[len("file:"):].lstrip("/")
     return pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
@@ -47,13 +48,13 @@ def write_ticker_folders(df: DataFrame, root: str) -> DataFrame:
     so a retried or speculative task never leaves a partial file. The result
     is lazy: the files are written when it is evaluated.
     """
-    root = root.rstrip("/")
+    root = qualified(df.sparkSession, root).rstrip("/")
     ship_package(df.sparkSession)
 
     def write_slice(table: pa.Table) -> pa.Table:
         ticker = table.column("ticker")[0].as_py()
         year = table.column("year")[0].as_py()
-        fs, base = _filesystem(root)
+        fs, base = filesystem(root)
         name = folder_name(ticker)
         folder = f"{base}/{name}"
         fs.create_dir(folder, recursive=True)

@@ -34,13 +34,13 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     for value in (sc.getConf().get("spark.checkpoint.dir", None), sc.getCheckpointDir()):
         if value:
-            return value.rstrip("/")
+            return qualified(spark, value).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder that every executor can reach"
         )
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="pricelake-"))
-    return sc.getCheckpointDir().rstrip("/")
+    return qualified(spark, sc.getCheckpointDir()).rstrip("/")
 
 
 def input_key(source: str) -> str:
@@ -104,12 +104,25 @@ def _located(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system spelled out, so that Spark and Python tasks
+    on any machine take it for the same place."""
+    fs, hadoop_path = _located(spark, path)
+    return fs.makeQualified(hadoop_path).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through the cluster's file system."""
     fs, hadoop_path = _located(spark, path)
     return fs.exists(hadoop_path)
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, also those that Spark's readers pass over."""
+    fs, hadoop_path = _located(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path)) if fs.exists(hadoop_path) else []
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Delete a folder that the running job has written and needs no more."""
     fs, hadoop_path = _located(spark, path)
@@ -132,8 +145,7 @@ class Versions:
 
     def newest(self) -> str | None:
         """The newest complete version, if there is one."""
-        fs, root = _located(self.spark, self.root)
-        names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
-        complete = (name for name in sorted(names, reverse=True) if path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"))
+        names = reversed(children(self.spark, self.root))
+        complete = (name for name in names if path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"))
         name = next(complete, None)
         return name and f"{self.root}/{name}"

@@ -101,21 +101,24 @@ class SliceRefresh:
     def _with_pending(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's rows of known fetches, plus held rows whose fetch is now
         known; rows of still unknown fetches are held under this batch id."""
-        spark = self.spark
         known = self.fetches().select("delivery_id")
         # The whole folder of the batch is replaced, also by no rows.
         unknown = batch.join(known, "delivery_id", "left_anti")
         unknown.write.mode("overwrite").parquet(f"{self.pending}/batch_id={batch_id}")
-        earlier = F.col("batch_id") != batch_id
-        held = spark.read.schema(HELD).parquet(self.pending).where(earlier)
-        if path_exists(spark, self.released):
-            done = spark.read.schema(RELEASED).parquet(self.released).where(earlier)
-            held = held.join(done.select("delivery_id"), "delivery_id", "left_anti")
-        freed = held.join(known, "delivery_id", "left_semi").drop("batch_id")
+        freed = self._releasable(batch_id).drop("batch_id")
         ids = freed.select("delivery_id").distinct()
         ids.write.mode("overwrite").parquet(f"{self.released}/batch_id={batch_id}")
         return batch.join(known, "delivery_id", "left_semi").unionByName(freed)
 
+    def _releasable(self, batch_id: int) -> DataFrame:
+        """Rows held by other batches, and released by none, whose fetch is now known."""
+        spark, others = self.spark, F.col("batch_id") != batch_id
+        held = spark.read.schema(HELD).parquet(self.pending).where(others)
+        if path_exists(spark, self.released):
+            done = spark.read.schema(RELEASED).parquet(self.released).where(others)
+            held = held.join(done.select("delivery_id"), "delivery_id", "left_anti")
+        return held.join(self.fetches().select("delivery_id"), "delivery_id", "left_semi")
+
     def stamp(self, batch: DataFrame, batch_id: int) -> DataFrame:
         fetches = self.fetches().select(
             "delivery_id",
@@ -213,6 +216,8 @@ class SliceRefresh:
             return
         done = f"{self.state}/reconciled"
         turns = self.spark.read.schema("turn long").parquet(done).count() if path_exists(self.spark, done) else 0
+        if self._releasable(-1 - turns).isEmpty():
+            return
         handle(self.spark.createDataFrame([], DAILY_BARS), -1 - turns)
         self.spark.range(turns, turns + 1).toDF("turn").write.mode("append").parquet(done)
 

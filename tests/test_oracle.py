@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from pricelake.plans import daily_run, ingest, models, quality, reports, transform
+from pricelake.plans import checks, daily_run, ingest, models, quality, reports, transform
 from tests.conftest import as_bag, duckdb_rows
 
 JOBS = {
@@ -22,7 +22,8 @@ JOBS = {
         "weekday_returns", "monthly_returns", "top_sub_industries", "sector_distribution",
         "basket_comparison", "basket_trend", "basket_return_correlation",
         "split_adjusted_closes", "ticker_drawdowns", "split_adjusted_moving_averages",
-        "sector_relative_strength", "dividend_yield_yearly",
+        "sector_relative_strength", "dividend_yield_yearly", "trend_crossovers",
+        "yearly_risk_return",
     ],
     models: [
         "dim_date", "dim_stock", "calendar_fact", "price_fact_clustered",
@@ -34,6 +35,7 @@ JOBS = {
         "duplicate_bar_keys", "trading_day_gaps", "member_coverage", "fetch_grid_gaps",
         "backfill_grid", "history_extract",
     ],
+    checks: ["warehouse_checks"],
     ingest: [
         "current_bars", "one_ticker_history", "constituents_csv_roundtrip",
         "lake_roundtrip_ticker_from_path", "format_sink_roundtrip", "lake_slice_replace",
