@@ -3,12 +3,15 @@
 A k-d tree over metadata: the cell of all documents is cut in two along its
 widest dimension, at the weighted median if both sides get the same number of
 shards, and so on until every cell is one shard. Medians come from weighted
-histograms that Spark sums up; the driver sees only their bins.
+histograms that Spark sums up; the driver sees only their bins. As a cut can't
+split a document, a few documents then move from the fullest shards to the
+emptiest, which matters where shards hold few documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect, insort
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,19 +24,46 @@ BITS = 12
 SLOT_ROWS = 1024
 
 
-@dataclass(frozen=True)
+#: Documents that may move at the end, in all, and so many moves for each shard.
+MOVABLE, MOVES = 1 << 14, 64
+
+
+@dataclass
 class Cell:
-    """Shards ``first`` to ``first + shards - 1`` and their range in each dimension."""
+    """Shards ``first`` to ``first + shards - 1``; once cut, the cells on both sides."""
 
     first: int
     shards: int
-    low: tuple[int, ...]
-    high: tuple[int, ...]
-    inside: Column
+    axis: int = 0
+    cut: int = 0
+    sides: tuple[Cell, ...] = ()
+
+    def leaves(self) -> list[Cell]:
+        return [leaf for side in self.sides for leaf in side.leaves()] if self.sides else [self]
+
+    def of_leaf(self, value: Callable[[Cell], Column]) -> Column:
+        """``value`` of the leaf that a document lies in."""
+        if not self.sides:
+            return value(self)
+        below, beyond = (side.of_leaf(value) for side in self.sides)
+        return F.when(_key(self.axis) < self.cut, below).otherwise(beyond)
+
+    def split(self) -> None:
+        left = self.shards // 2
+        self.sides = Cell(self.first, left), Cell(self.first + left, self.shards - left)
 
-    def widest(self) -> int:
-        widths = [high - low for low, high in zip(self.low, self.high, strict=True)]
-        return widths.index(max(widths))
+
+def _number(cell: Cell) -> Column:
+    return F.lit(cell.first)
+
+
+def _choose_axes(points: DataFrame, tree: Cell, dimensions: int) -> None:
+    """Gives each leaf the dimension in which its documents lie farthest apart."""
+    widths = [(F.max(f"x{i}") - F.min(f"x{i}")).alias(f"x{i}") for i in range(dimensions)]
+    found = {row[0]: list(row[1:]) for row in points.groupBy(tree.of_leaf(_number).alias("cell")).agg(*widths).collect()}
+    for leaf in tree.leaves():
+        own = found.get(leaf.first) or [0]
+        leaf.axis = own.index(max(own))
 
 
 def _scaled(column: Column, low: float, high: float) -> Column:
@@ -53,17 +83,16 @@ def _summed(keyed: DataFrame, at: Column) -> Iterator[tuple[int, int, int]]:
     return zip(*(column.to_pylist() for column in table.columns), strict=True)
 
 
-def _cut(points: DataFrame, cells: list[Cell]) -> dict[int, int]:
-    """For every cell, the key below which its left shards' part of the bytes lies.
+def _cuts(points: DataFrame, tree: Cell) -> dict[int, int]:
+    """For every leaf of several shards, the key below which its left shards' part of the bytes lies.
 
     A key is a step along the cell's widest dimension followed by hash bits.
     Two histograms find it: one over steps, then one over the hash bits of the
     step in which the cut falls.
     """
-    number, key = F, F
-    for cell in cells:
-        number, key = number.when(cell.inside, cell.first), key.when(cell.inside, _key(cell.widest()))
-    keyed = points.select(number.alias("cell"), "size", key.alias("key")).where("key is not null")
+    cells = [leaf for leaf in tree.leaves() if leaf.shards > 1]
+    key = tree.of_leaf(lambda leaf: _key(leaf.axis) if leaf.shards > 1 else F.lit(None).cast("long"))
+    keyed = points.select(tree.of_leaf(_number).alias("cell"), "size", key.alias("key")).where("key is not null")
     step = F.shiftright("key", BITS)
     bins: dict[int, list[tuple[int, int]]] = {cell.first: [] for cell in cells}
     for cell, at, size in _summed(keyed, step):
@@ -95,6 +124,64 @@ def _cut(points: DataFrame, cells: list[Cell]) -> dict[int, int]:
     return cuts
 
 
+def _best_move(full: list[tuple[int, int]], empty: list[tuple[int, int]], lead: int) -> tuple | None:
+    """A document to give and one to take back, or None, whose sizes differ by about half the lead."""
+    options = []
+    for document in full:
+        at = bisect(empty, (document[0] - lead / 2,))
+        options += [(document[0] - (back[0] if back else 0), document, back) for back in (None, *empty[max(at - 1, 0) : at + 1])]
+    return min((o for o in options if 0 < o[0] < lead), key=lambda o: abs(2 * o[0] - lead), default=None)
+
+
+def balancing_moves(sizes: dict[int, int], movable: dict[int, list[tuple[int, int]]]) -> dict[tuple[int, int], int]:
+    """New shards of a few documents, given as (size, id), that bring ``sizes`` together.
+
+    Each turn takes a document from the fullest shard to the emptiest with which
+    that works, and may take another back, so that both come out more equal. A
+    shard where nothing helps is left as it is.
+    """
+    sizes, moves, mean = dict(sizes), {}, sum(sizes.values()) / len(sizes)
+    held = {shard: sorted(movable.get(shard, [])) for shard in sizes}
+    for _ in range(MOVES * len(sizes)):
+        *others, full = sorted(sizes, key=sizes.get)
+        if not others or sizes[full] - sizes[others[0]] <= mean / 1000:
+            break
+        tried = ((empty, _best_move(held[full], held[empty], sizes[full] - sizes[empty])) for empty in others)
+        empty, best = next((found for found in tried if found[1]), (None, None))
+        if best is None:
+            del sizes[full]
+            continue
+        gain, given, back = best
+        sizes[full] -= gain
+        sizes[empty] += gain
+        for document, old, new in ((given, full, empty), (back, empty, full)):
+            if document:
+                held[old].remove(document)
+                insort(held[new], document)
+                moves[document] = new
+    return moves
+
+
+def _balanced(dealt: DataFrame, documents: int, shards: int) -> DataFrame:
+    """The same documents after the moves that make their shards more equal.
+
+    Up to ``MOVABLE`` documents, chosen by a hash, may move: all of a small table.
+    """
+    sizes = dict.fromkeys(range(shards), 0) | {row[0]: row[1] for row in dealt.groupBy("shard").agg(F.sum("size")).collect()}
+    chosen = F.pmod(F.xxhash64("size", "id"), F.lit(documents // MOVABLE + 1)) == 0
+    # Rows that repeat id and size can't be told apart and stay.
+    rows = dealt.where(chosen).groupBy("id", "size").agg(F.count("*").alias("n"), F.first("shard").alias("shard")).where("n = 1 and id is not null")
+    movable: dict[int, list[tuple[int, int]]] = {}
+    for row in rows.orderBy("id", "size").collect():
+        movable.setdefault(row["shard"], []).append((row["size"], row["id"]))
+    moves = [(*document, shard) for document, shard in balancing_moves(sizes, movable).items()]
+    if not moves:
+        return dealt
+    moved = dealt.sparkSession.createDataFrame(moves, f"size long, id {dealt.schema['id'].dataType.simpleString()}, new int")
+    # There are at most 2 * MOVES moves for each shard.
+    return dealt.join(F.broadcast(moved), ["id", "size"], "left").withColumn("shard", F.coalesce("new", "shard")).drop("new")
+
+
 def numbered(rows: DataFrame, parts: int) -> DataFrame:
     """Adds ``slot``, the place of each row in its shard, from 0 without gaps.
 
@@ -154,26 +241,15 @@ def kd_shards(
         *[_scaled(F.col(name), *limit).alias(name) for name, limit in zip(names, limits, strict=True)],
     )
     points = written(points, "points")
-    top = (1 << BITS) - 1
-    cells = [Cell(0, shards, (0,) * len(names), tuple(top * (high > low) for low, high in limits), F.lit(True))]
-    while ranges[-1] and any(cell.shards > 1 for cell in cells):
-        cuts = _cut(points, [cell for cell in cells if cell.shards > 1])
-        halves = []
-        for cell in cells:
-            if cell.shards == 1:
-                halves.append(cell)
-                continue
-            axis, left, cut = cell.widest(), cell.shards // 2, cuts.get(cell.first, 0)
-            low, high = list(cell.low), list(cell.high)
-            low[axis] = high[axis] = cut >> BITS
-            below, beyond = cell.inside & (_key(axis) < cut), cell.inside & (_key(axis) >= cut)
-            halves.append(Cell(cell.first, left, cell.low, tuple(high), below))
-            halves.append(Cell(cell.first + left, cell.shards - left, tuple(low), cell.high, beyond))
-        cells = halves
-    shard = F
-    for cell in cells:
-        shard = shard.when(cell.inside, cell.first)
-    dealt = points.select("id", "size", "keep", shard.alias("shard"))
+    tree = Cell(0, shards)
+    while ranges[-1] and any(leaf.shards > 1 for leaf in tree.leaves()):
+        _choose_axes(points, tree, len(names))
+        cuts = _cuts(points, tree)
+        for leaf in tree.leaves():
+            if leaf.shards > 1:
+                leaf.cut = cuts.get(leaf.first, 0)
+                leaf.split()
+    dealt = _balanced(points.select("id", "size", "keep", tree.of_leaf(_number).alias("shard")), ranges[-1], shards)
     return numbered(dealt, ranges[-1] // (shards * SLOT_ROWS) + 1).select(
         F.col("id").alias(id_column), "size", *[F.col("keep")[name].alias(name) for name in keep or {}], "shard", "slot"
     )

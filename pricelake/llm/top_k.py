@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.llm.vector_codes import exact_type
+
 PIVOTS = 16
 SAMPLE_ROWS = 512
 BLOCK_ROWS = 2048
-#: Components are whole numbers below this, so that scores are exact in doubles.
-LARGEST = 2.0**21
 
 
 def spread_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
@@ -37,8 +37,14 @@ def spread_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(column), -1).astype(np.float64)
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _ranked(scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The order by falling score, then by id."""
+    if scores.dtype == object:
+        return np.array(sorted(range(len(ids)), key=lambda i: (-scores[i], ids[i])), dtype=np.int64)
+    return np.lexsort((ids, -scores))
 
 
 def best(
@@ -48,13 +54,15 @@ def best(
 
     ``distances`` and ``table`` are the query's and the candidates' distances to
     the pivots, ``squares`` the candidates' squared lengths. Ties go to the
-    smaller id.
+    smaller id. Scores are exact if ``query`` and ``vectors`` have a type that
+    adds up without error.
     """
     apart = np.abs(table - distances).max(axis=1, initial=0.0)
-    bounds = (query @ query + squares - apart**2) / 2
-    bounds += 1e-9 * (np.abs(bounds) + squares + query @ query) + 1e-6
+    length = float((query.astype(np.float64) ** 2).sum())
+    bounds = (length + squares - apart**2) / 2
+    bounds += 1e-9 * (np.abs(bounds) + squares + length) + 1e-6
     order = np.argsort(-bounds)
-    top_ids, top_scores = np.empty(0, dtype=np.int64), np.empty(0)
+    top_ids, top_scores = np.empty(0, dtype=np.int64), np.empty(0, dtype=vectors.dtype)
     at, step = 0, 4 * k
     while at < len(order) and (len(top_ids) < k or bounds[order[at]] >= top_scores[-1]):
         some = order[at : at + step]
@@ -63,7 +71,7 @@ def best(
             good = scores >= top_scores[-1]
             some, scores = some[good], scores[good]
         top_ids, top_scores = np.concatenate([top_ids, ids[some]]), np.concatenate([top_scores, scores])
-        keep = np.lexsort((top_ids, -top_scores))[:k]
+        keep = _ranked(top_scores, top_ids)[:k]
         top_ids, top_scores = top_ids[keep], top_scores[keep]
         at, step = at + step, 4 * step
     return top_ids, top_scores
@@ -84,19 +92,17 @@ def top_k(
     fewer rows than ``k`` are all returned.
 
     Vectors that are null, empty or hold a null, and rows without an id, take no
-    part; nor do vectors with a component of 2**21 or more, whose scores would
-    not be exact. Vectors are compared only with those of their own length. Rows
+    part. Scores are exact for components of any size; those beyond 64 bits count
+    as the largest or least such number. Vectors are compared only with those of their own length. Rows
     that repeat an id are candidates each, but never for their own id. An empty
     table gives no rows. Other columns are not read.
     """
     spark = vectors.sparkSession
     vector = F.col(vector_column)
-    usable = F.col(id_column).isNotNull() & (F.size(vector) > 0) & F.forall(
-        vector, lambda x: F.coalesce(F.abs(x) < LARGEST, F.lit(False))
-    )
+    usable = F.col(id_column).isNotNull() & (F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull())
     rows = vectors.where(usable).select(
         F.col(id_column).cast("long").alias("id"),
-        F.transform(vector, lambda x: x.cast("int")).alias("vector"),
+        F.transform(vector, lambda x: x.cast("long")).alias("vector"),
         F.size(vector).alias("width"),
         F.coalesce(is_query, F.lit(False)).alias("asks"),
     )
@@ -119,18 +125,22 @@ def top_k(
         found = {"query_id": [], "id": [], "score": []}
         if len(queries) and len(candidates):
             ids, points, table = (f(candidates.column(c)) for f, c in ((_ids, "id"), (_matrix, "vector"), (_matrix, "distances")))
-            squares = (points**2).sum(axis=1)
-            asked = zip(_ids(queries.column("id")), _matrix(queries.column("vector")), _matrix(queries.column("distances")), strict=True)
+            squares = (points.astype(np.float64) ** 2).sum(axis=1)
+            asking = _matrix(queries.column("vector"))
+            largest = max(abs(int(edge)) for own in (points, asking) for edge in (own.min(), own.max()))
+            kind = exact_type(largest**2, points.shape[1])
+            points = points.astype(kind)
+            asked = zip(_ids(queries.column("id")), asking.astype(kind), _matrix(queries.column("distances")), strict=True)
             for number, query, distances in asked:
                 own = int(np.count_nonzero(ids == number))
                 top, scores = best(query, distances, points, table, squares, ids, k + own)
                 rest = top != number
                 found["id"].append(top[rest][:k])
-                found["score"].append(scores[rest][:k].astype(np.int64))
+                found["score"].append(np.array([min(max(int(s), -(2**63)), 2**63 - 1) for s in scores[rest][:k]], dtype=np.int64))
                 found["query_id"].append(np.full(len(found["id"][-1]), number))
         return pa.table({name: np.concatenate(x) if x else np.empty(0, dtype=np.int64) for name, x in found.items()})
 
-    measured = rows.mapInArrow(measure, "id long, vector array<int>, width int, asks boolean, distances array<double>")
+    measured = rows.mapInArrow(measure, "id long, vector array<long>, width int, asks boolean, distances array<double>")
     block = F.pmod(F.xxhash64("id"), F.lit(blocks))
     asking = vectors.where(is_query).count() // BLOCK_ROWS + 1
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricelake.llm import packing, sharding, top_k, warc
+from pricelake.llm import jobs, packing, sharding, top_k, warc
 
 
 def test_top_k_equals_all_inner_products(spark):
@@ -25,6 +27,45 @@ def test_top_k_equals_all_inner_products(spark):
         assert own == [(n, i, -s) for n, (s, i) in enumerate(scores, start=1)]
 
 
+def test_scores_of_large_components_are_exact(spark, scratch):
+    draw = np.random.default_rng(3)
+    vectors = [(i, (draw.normal(size=8) * 10.0 ** (i % 7)).astype(np.float32).tolist()) for i in range(300)]
+    vectors += [(7, vectors[20][1]), (400, [40000.0] * 8), (401, None), (402, [float("nan")] * 8), (403, [1e30] * 8)]
+    spark.createDataFrame(vectors, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    found = jobs.nearest_embeddings(spark, scratch).collect()
+    whole = [(i, [min(int(np.floor(np.float64(x) * 64)), 2**63 - 1) for x in v]) for i, v in vectors if v and np.isfinite(v).all()]
+    for query, own in [(i, v) for i, v in whole if i % 20 == 0 and i != 400]:
+        scores = sorted((-sum(x * y for x, y in zip(own, v, strict=True)), i) for i, v in whole if i != query)[:20]
+        rows = sorted((r["rank"], r["vec_id"], r["score"]) for r in found if r["query_id"] == query)
+        assert rows == [(n, i, min(-s, 2**63 - 1)) for n, (s, i) in enumerate(scores, start=1)]
+
+
+def test_few_documents_are_shared_out_evenly(spark, scratch):
+    draw = np.random.default_rng(6)
+    rows = [(i, "é" * int(draw.integers(0, 3000)), "de" if i % 3 else None, "ab"[i % 2]) for i in range(240)]
+    rows += [(500, None, "fr", "a"), (500, None, "fr", "a"), (501, "x" * 60_000, "fr", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch}/documents.parquet")
+    found = jobs.document_shards(spark, scratch).collect()
+    assert sorted((r.doc_id, r["size"], r.text_crc32) for r in found) == sorted(
+        (i, len((text or "").encode()) + 8, zlib.crc32((text or "").encode())) for i, text, _, _ in rows
+    )
+    totals, slots = Counter(), {}
+    for r in found:
+        totals[r.shard] += r["size"]
+        slots.setdefault(r.shard, []).append(r.slot)
+    assert all(sorted(own) == list(range(len(own))) for own in slots.values())
+    # One document is larger than a shard should be; the others share what is left.
+    rest = sorted(totals.values())[:-1]
+    assert len(totals) == 24 and max(rest) - min(rest) < 100
+
+
+def test_cells_are_cut_where_their_documents_differ(spark):
+    rows = spark.range(4000).select("id", F.lit(1).alias("size"), (F.col("id") % 2 * 100).alias("x"), (F.col("id") / 40).alias("y"))
+    shards = sharding.kd_shards(rows, {"x": F.col("x"), "y": F.col("y")}, F.col("size"), shards=8, id_column="id")
+    spans = shards.groupBy("shard").agg(F.countDistinct(F.col("id") % 2), F.max("id") - F.min("id")).collect()
+    assert all(sides == 1 and span < 1100 for _, sides, span in spans)
+
+
 def test_shards_have_equal_bytes_even_if_metadata_is_equal(spark):
     rows = spark.range(3000).select("id", (F.col("id") % 50 + 1).alias("size"), F.when(F.col("id") < 2000, 7).alias("x"))
     shards = sharding.kd_shards(rows, {"x": F.col("x")}, F.col("size"), shards=6, id_column="id")
