@@ -43,7 +43,9 @@ def _iban_pattern(length: int, countries: str) -> str:
 
 
 PATTERNS = {
-    "email": r"[A-Za-z0-9_%+-][\w.%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<!\p{L})[\p{L}0-9_%+-][\w\p{L}.%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    # Tokens of code hosts, chat services and model providers, which tell their kind by a prefix.
+    "service_token": r"gh[oprsu]_[0-9A-Za-z]{36,}|glpat-[0-9A-Za-z]{20,}|xox[abprs]-[0-9A-Za-z-]{10,}|sk-[0-9A-Za-z]{20,}",
     "access_key": r"(?:AKIA|ASIA)[0-9A-Z]{16}",
     "password": r"(?i:password|passwd|pwd|secret|token|api_key) ?[=:] ?[\"']?(?=[^\s\"']*\d)[\w+/.~!-]{6,128}",
     "iban": "(?:" + "|".join(_iban_pattern(*item) for item in IBAN_LENGTHS.items()) + ")",
@@ -306,7 +308,7 @@ def _after(separator: str, kind: str) -> Callable[[Column, str, bool], Column]:
 
 
 def _email(value: Column, key: str, undo: bool) -> Column:
-    """Keeps the domain."""
+    """Keeps the domain, and letters that are not among A-Z."""
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     return F.concat_ws("@", permuted_text(name, "email", key, undo), domain)
 
@@ -318,6 +320,7 @@ def _access_key(value: Column, key: str, undo: bool) -> Column:
 CHANGES = {
     "email": _email,
     "access_key": _access_key,
+    "service_token": _after("_-", "service_token"),
     "password": _after("=:", "password"),
     "iban": _iban,
     "date": _date,

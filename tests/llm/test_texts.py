@@ -138,6 +138,21 @@ def test_phone_numbers_of_all_countries_are_found(spark):
     assert [r[0] for r in back] == [f"call {text}, now" for text in texts]
 
 
+def test_service_tokens_and_names_with_other_letters_are_found(spark):
+    # Made-up secrets and addresses.
+    values = ["ghp_" + "a1B2c3D4e5F6" * 3, "xoxb-123456789012-AbCdEf", "sk-" + "Zz9" * 8, "jörg.müller@mail.example.com", "émile@example.org"]
+    rows = spark.createDataFrame([(f"see {value}, then",) for value in values], "text string")
+    found = rows.select(pseudonyms.pseudonymised(F.col("text"), "key").alias("new")).select("new.*").toDF("text", "n")
+    new = [r.text for r in found.collect()]
+    assert [r.n for r in found.collect()] == [1] * len(values)
+    for value, text in zip(values, new, strict=True):
+        shape = lambda x: re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", x)))
+        assert value not in text and shape(text) == shape(f"see {value}, then")
+    assert "müller" not in new[3] and new[3].endswith("@mail.example.com, then")
+    back = found.select(pseudonyms.pseudonymised(F.col("text"), "key", undo=True)["text"]).collect()
+    assert [r[0] for r in back] == [f"see {value}, then" for value in values]
+
+
 def test_toxicity_is_learned_from_labelled_texts(spark):
     # Made-up sentences with made-up insults.
     rows = []
