@@ -87,6 +87,50 @@ def point_in_time_index(bars: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def _changes(rows: DataFrame) -> DataFrame:
+    """Tickers that a page lists and the page before does not, or the reverse."""
+    # One row per stored page.
+    pages = rows.groupBy("page_id", "fetched_at").agg(F.row_number().over(Window.orderBy("fetched_at", "page_id")).alias("number"))
+    listed = rows.where("ticker is not null").select("page_id", "ticker").distinct().join(pages.select("page_id", "number"), "page_id")
+    last = pages.agg(F.max("number").alias("last"))
+    next_page = listed.select((F.col("number") + 1).alias("number"), "ticker")
+    added = listed.where("number > 1").join(next_page, ["number", "ticker"], "left_anti").select("number", "ticker", F.lit("added").alias("change"))
+    gone = next_page.join(listed, ["number", "ticker"], "left_anti").join(last, F.col("number") <= F.col("last"), "left_semi")
+    changes = added.unionByName(gone.withColumn("change", F.lit("removed")))
+    return changes.join(pages.select("number", _utc_day("fetched_at").alias("date")), "number").select("ticker", "change", "date")
+
+
+def index_change_effect(bars: DataFrame, rows: DataFrame, reach: int = 10) -> DataFrame:
+    """Mean return beyond the market in the days around joining or leaving the list.
+
+    Day 0 is the first trading day from the changed page's day on. A ticker's
+    excess is its return from the trading day before, less the mean return of all
+    tickers that day; a ticker without a close on either day has none.
+    """
+    # One row per trading day.
+    calendar = bars.select("date").distinct().withColumn("at", F.row_number().over(Window.orderBy("date")))
+    closes = bars.where("close is not null").groupBy("ticker", "date").agg(F.avg("close").alias("close")).join(calendar, "date")
+    order = Window.partitionBy("ticker").orderBy("at")
+    base = F.when(F.lag("at").over(order) == F.col("at") - 1, F.lag("close").over(order))
+    returns = closes.withColumn("gain", fraction_change("close", base)).where("gain is not null")
+    market = returns.groupBy("at").agg(F.avg("gain").alias("market"))
+    excess = returns.join(market, "at").select("ticker", "at", (F.col("gain") - F.col("market")).alias("excess"))
+    changes = _changes(rows)
+    line = changes.select("date").distinct().join(calendar, "date", "full")
+    ahead = Window.orderBy("date").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    starts = line.select("date", F.first("at", ignorenulls=True).over(ahead).alias("start"))
+    days = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
+    events = changes.join(starts, "date").select("ticker", "change", "start", days.alias("day")).withColumn("at", F.col("start") + F.col("day"))
+    means = events.join(excess, ["ticker", "at"]).groupBy("change", "day").agg(F.count("*").alias("n_events"), F.avg("excess").alias("mean_excess"))
+    kinds = F.explode(F.array(F.lit("added"), F.lit("removed"))).alias("change")
+    every = bars.sparkSession.range(1).select(kinds).select("change", days.alias("day"))
+    so_far = Window.partitionBy("change").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return every.join(means, ["change", "day"], "left").select(
+        "change", "day", F.coalesce("n_events", F.lit(0).cast("long")).alias("n_events"), "mean_excess",
+        F.sum(F.coalesce("mean_excess", F.lit(0.0))).over(so_far).alias("cumulative_excess"),
+    )
+
+
 def _most_frequent(values: DataFrame, *keys: str) -> DataFrame:
     """The most frequent ``value`` of each key; of equally frequent ones the first."""
     counted = values.where("value is not null").groupBy(*keys, "value").agg((-F.count("*")).alias("rank"))

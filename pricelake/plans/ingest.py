@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import config
-from pricelake.operators import backfill, fetches
+from pricelake.operators import backfill, fetches, trusted
 from pricelake.plans.common import Job
 from pricelake.schemas import BAR_VALUES, LAKE_BARS
 from pricelake.sources import fetcher_files, html_tables
@@ -117,6 +117,56 @@ def price_history_backfill(
     return read_lake(spark, path)
 
 
+def targeted_backfill(
+    spark: SparkSession, source: str, tickers: list[str] | None = None, years: list[int] | None = None
+) -> DataFrame:
+    """Refill the member ticker-years of a lake that have holes, and only those.
+
+    The lake holds each slice's first fetch. Slices with missing days, or those of
+    the chosen ``tickers`` and ``years``, get their current fetch instead. Returns
+    how many days each lacked before and after, and its bars; the days still
+    missing go to table ``missing_days``.
+    """
+    job = Job(spark, source)
+    runs, bars = job.inputs.fetch_runs, job.inputs.daily_bars
+    path, holes = job.versions("repaired_lake").new(), job.versions("lake_holes").new()
+    first = fetches.earliest_fetches(runs, bars)
+    write_lake(fetches.bars_of_fetches(bars, first), path)
+    slices = first.select("ticker", "year").join(job.inputs.members, "ticker", "left_semi")
+    for column, chosen in (("ticker", tickers), ("year", years)):
+        slices = slices if chosen is None else slices.where(F.col(column).isin(chosen))
+    # Kept, because the lake changes before they are counted.
+    backfill.missing_days(read_lake(spark, path), slices).write.parquet(holes)
+    missing = spark.read.parquet(holes)
+    refilled = missing.select("ticker", "year").distinct() if tickers is None and years is None else slices
+    current = fetches.current_fetches(runs, bars).join(refilled, ["ticker", "year"], "left_semi")
+    replace_slices(fetches.bars_of_fetches(bars, current), current, path)
+    lake = read_lake(spark, path)
+    left = job.warehouse.publish(backfill.without_close(missing, lake), "missing_days")
+    counts = {"missing_before": missing, "missing_after": left, "n_rows": lake}
+    result = current.select("ticker", "year")
+    for name, rows in counts.items():
+        result = result.join(rows.groupBy("ticker", "year").agg(F.count("*").alias(name)), ["ticker", "year"], "left")
+    return result.fillna(0, list(counts))
+
+
+def trusted_bars(spark: SparkSession, source: str) -> DataFrame:
+    """One trusted bar per ticker and trading day, published as ``trusted_bars``.
+
+    Ticker-days without a usable bar in any fetch go to table ``untrusted_days``.
+    """
+    job = Job(spark, source)
+    runs, bars = job.inputs.fetch_runs, job.inputs.daily_bars
+    best = job.warehouse.publish(trusted.best_bars(runs, bars), "best_bars")
+    job.warehouse.publish(best.where("bar is null").select("ticker", "date"), "untrusted_days")
+    return job.warehouse.publish(trusted.trusted_bars(best, fetches.current_fetches(runs, bars)), "trusted_bars", cluster_by="ticker")
+
+
+def period_bars(spark: SparkSession, source: str) -> DataFrame:
+    """Weekly, monthly and yearly bars per ticker, from the trusted daily ones."""
+    return trusted.period_bars(trusted_bars(spark, source))
+
+
 def import_fetcher_files(spark: SparkSession, source: str, prices: str, members_csv: str) -> DataFrame:
     """Take over an existing lake: a fetcher's yearly price files and a member CSV.
 
@@ -187,6 +237,8 @@ def publish_member_snapshot(job: Job, path: str) -> DataFrame:
 # DuckDB statements of what each job returns.
 CURRENT_BARS_SQL = fetches.CURRENT_BARS_SQL
 ONE_TICKER_HISTORY_SQL = CURRENT_BARS_SQL + "\nWHERE ticker = 'QVR'"
+TRUSTED_BARS_SQL = trusted.TRUSTED_BARS_SQL
+PERIOD_BARS_SQL = trusted.PERIOD_BARS_SQL
 CONSTITUENTS_CSV_ROUNDTRIP_SQL = """
 SELECT ticker, company AS company_name, gics_sector AS sector, gics_sub_industry AS sub_industry
 FROM index_members"""
@@ -198,3 +250,25 @@ WITH {fetches.CURRENT_BARS_CTES}
 SELECT b.* FROM current_bars b
 WHERE b.ticker IN (SELECT ticker FROM index_members) AND b.year BETWEEN 2015 AND 2024
   AND b.date BETWEEN make_date(b.year, 1, 1) AND make_date(b.year, 12, 31)"""
+TARGETED_BACKFILL_SQL = f"""
+WITH {fetches.CURRENT_BARS_CTES},
+first_fetches AS (
+  SELECT ticker, year, arg_min(delivery_id, (fetched_at, delivery_id)) AS delivery_id FROM nonempty_fetches GROUP BY ticker, year
+),
+first_lake AS (
+  SELECT f.ticker, f.year, {fetches.DATE_SQL.format(col="b.trade_date")} AS date, CASE WHEN isnan(b.close) THEN NULL ELSE b.close END AS close
+  FROM daily_bars b JOIN first_fetches f ON f.delivery_id = b.delivery_id
+  WHERE {fetches.DATE_SQL.format(col="b.trade_date")} IS NOT NULL
+),
+spans AS (SELECT ticker, min(date) AS first, max(date) AS last FROM first_lake GROUP BY ticker),
+missing AS (
+  SELECT f.ticker, f.year, d.date FROM first_fetches f JOIN spans s ON s.ticker = f.ticker
+    JOIN (SELECT DISTINCT date FROM first_lake) d ON year(d.date) = f.year AND d.date BETWEEN s.first AND s.last
+  WHERE f.ticker IN (SELECT ticker FROM index_members) AND NOT EXISTS (
+    SELECT 1 FROM first_lake l WHERE l.ticker = f.ticker AND l.year = f.year AND l.date = d.date AND l.close IS NOT NULL)
+),
+held AS (SELECT ticker, year, count(*) AS n_rows FROM current_bars GROUP BY ticker, year)
+SELECT m.ticker, m.year, count(*) AS missing_before,
+  count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM current_bars b WHERE b.ticker = m.ticker AND b.year = m.year
+    AND b.date = m.date AND b.close IS NOT NULL)) AS missing_after, coalesce(any_value(h.n_rows), 0) AS n_rows
+FROM missing m LEFT JOIN held h ON h.ticker = m.ticker AND h.year = m.year GROUP BY m.ticker, m.year"""

@@ -26,6 +26,13 @@ def point_in_time_index(spark: SparkSession, source: str) -> DataFrame:
     return membership.point_in_time_index(job.current_bars(), rows)
 
 
+def index_change_effect(spark: SparkSession, source: str) -> DataFrame:
+    """How tickers moved against the market around joining or leaving the list."""
+    job = Job(spark, source)
+    rows, _ = extract_listing_pages(job)
+    return membership.index_change_effect(job.current_bars(), rows)
+
+
 def member_master(spark: SparkSession, source: str) -> DataFrame:
     """One clean row per member, for joins and totals that lose nothing."""
     job = Job(spark, source)

@@ -56,6 +56,22 @@ def test_index_takes_the_list_from_before_the_day(spark):
     ])
 
 
+def test_changes_are_compared_with_the_market(spark):
+    member = lambda ticker: (ticker, ticker, None, None)
+    # B joins on a Saturday, so its day 0 is the Monday after; A leaves after the last trading day.
+    rows = listed(1, 1, member("A"), member("Z")) + listed(2, 6, member("A"), member("Z"), member("B")) + listed(3, 20, member("B"), member("Z"))
+    rows += listed(4, 9, member("A"), member("Z"))
+    days = [dt.date(2024, 7, n) for n in (4, 5, 8, 9)]
+    closes = {"A": [10.0, 11.0, 11.0, 22.0], "B": [10.0, 10.0, 15.0, None], "Z": [10.0, None, 10.0, 10.0]}
+    bars = [bar(ticker, day, 1.0, close) for ticker, own in closes.items() for day, close in zip(days, own, strict=True)]
+    found = membership.index_change_effect(spark.createDataFrame(bars, LAKE_BARS), spark.createDataFrame(rows, PAGE_ROWS)).collect()
+    filled = {(r.change, r.day): (r.n_events, r.mean_excess) for r in found if r.n_events}
+    # The market moved by 5 %, 25 % and 50 %. B leaves on the 9th.
+    near = lambda x: pytest.approx(x)
+    assert filled == {("added", 0): (1, near(0.25)), ("added", -1): (1, near(-0.05)), ("removed", -1): (1, near(0.25)), ("removed", -2): (1, near(-0.05))}
+    assert len(found) == 42 and [r.cumulative_excess for r in found if r.day == 10] == [near(0.2)] * 2
+
+
 def test_members_are_repaired_from_most_rows_and_the_newest_page(spark):
     members = [
         ("A", "Alpha", "Tech", None), (" A", "Alpha", "tech ", "Chips"), ("A ", "Alfa", "TECH", " "), ("B", " Beta ", "Tech", "chips"),

@@ -39,7 +39,7 @@ JOBS = {
     ingest: [
         "current_bars", "one_ticker_history", "constituents_csv_roundtrip",
         "lake_roundtrip_ticker_from_path", "format_sink_roundtrip", "lake_slice_replace",
-        "price_history_backfill",
+        "price_history_backfill", "targeted_backfill", "trusted_bars", "period_bars",
     ],
 }
 CASES = [(module, name) for module, names in JOBS.items() for name in names]
