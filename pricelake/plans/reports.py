@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake import config
 from pricelake.functions import weekday
-from pricelake.operators import adjustments, dimensions, insights, performance, rollups
+from pricelake.operators import adjustments, dimensions, insights, performance, portfolios, rollups
 from pricelake.operators import fact as fact_ops
 from pricelake.operators.fetches import CURRENT_BARS_CTES
 from pricelake.plans.common import Job
@@ -134,7 +134,14 @@ def yearly_risk_return(spark: SparkSession, source: str) -> DataFrame:
     return performance.yearly_risk_return(performance.member_closes(job.current_bars(), job.inputs.members))
 
 
+def portfolio_backtest(spark: SparkSession, source: str) -> DataFrame:
+    """Daily value of 100 invested in each watchlist and in the whole member list."""
+    job = Job(spark, source)
+    return portfolios.portfolio_backtest(job.current_bars(), job.inputs.index_members, job.inputs.watchlists)
+
+
 # DuckDB statements of what each report returns.
+PORTFOLIO_BACKTEST_SQL = portfolios.PORTFOLIO_BACKTEST_SQL
 TREND_CROSSOVERS_SQL = performance.TREND_CROSSOVERS_SQL
 YEARLY_RISK_RETURN_SQL = performance.YEARLY_RISK_RETURN_SQL
 REPORT_SQL_PREFIX = FACT_SQL_PREFIX + "," + dimensions.DIMENSION_CTES

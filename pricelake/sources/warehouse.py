@@ -94,6 +94,19 @@ class Warehouse:
         if partition_cols:
             self.spark.catalog.recoverPartitions(name)
 
+    def restored(self, table: str) -> DataFrame | None:
+        """The newest complete version of a table without partitions, if any run has written one.
+
+        The catalog may lack it, in a new session or after a run that stopped.
+        """
+        path = Versions(self.spark, f"{self.location}/{table}").newest()
+        if path is None:
+            return None
+        rows = self.spark.read.parquet(path)
+        if not self.spark.catalog.tableExists(self.qualified(table)):
+            self._point(table, rows.schema, [], path)
+        return rows
+
     def table(self, table: str) -> DataFrame:
         """A published table, without its partition helper column."""
         df = self.spark.table(self.qualified(table))

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from pricelake.plans import checks, daily_run, ingest, models, quality, reports, transform
+from pricelake.plans import checks, daily_run, ingest, models, quality, reports, transform, versions
 from tests.conftest import as_bag, duckdb_rows
 
 JOBS = {
@@ -23,8 +23,9 @@ JOBS = {
         "basket_comparison", "basket_trend", "basket_return_correlation",
         "split_adjusted_closes", "ticker_drawdowns", "split_adjusted_moving_averages",
         "sector_relative_strength", "dividend_yield_yearly", "trend_crossovers",
-        "yearly_risk_return",
+        "yearly_risk_return", "portfolio_backtest",
     ],
+    versions: ["month_end_versions", "price_versions"],
     models: [
         "dim_date", "dim_stock", "calendar_fact", "price_fact_clustered",
         "basket_fact_clustered", "ticker_yearly_clustered", "warehouse_publish",
