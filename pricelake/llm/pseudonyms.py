@@ -35,6 +35,8 @@ IBAN_LENGTHS = {
 #: How card numbers are written: in one piece, in fours, or as 4-6-5 and 4-6-4.
 CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"
 NATIONAL_PHONE = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+#: Within most other countries, a zero and the area code come first.
+AREA_PHONE = r"(?:0[1-9]\d{1,3}[ /-]|\(0[1-9]\d{1,3}\) ?)\d{3,4}[ -]?\d{3,4}"
 
 
 def _iban_pattern(length: int, countries: str) -> str:
@@ -42,19 +44,22 @@ def _iban_pattern(length: int, countries: str) -> str:
     return f"(?:{countries.replace(' ', '|')})\\d{{2}}(?: ?[A-Z0-9]{{4}}){{{fours}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else "")
 
 
+IBAN = "|".join(_iban_pattern(*item) for item in IBAN_LENGTHS.items())
 PATTERNS = {
     "email": r"(?<!\p{L})[\p{L}0-9_%+-][\w\p{L}.%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     # Tokens of code hosts, chat services and model providers, which tell their kind by a prefix.
     "service_token": r"gh[oprsu]_[0-9A-Za-z]{36,}|glpat-[0-9A-Za-z]{20,}|xox[abprs]-[0-9A-Za-z-]{10,}|sk-[0-9A-Za-z]{20,}",
     "access_key": r"(?:AKIA|ASIA)[0-9A-Z]{16}",
     "password": r"(?i:password|passwd|pwd|secret|token|api_key) ?[=:] ?[\"']?(?=[^\s\"']*\d)[\w+/.~!-]{6,128}",
-    "iban": "(?:" + "|".join(_iban_pattern(*item) for item in IBAN_LENGTHS.items()) + ")",
-    "date": r"(?:19|20)\d\d([-/])\d\d\1\d\d|\d\d\.\d\d\.(?:19|20)\d\d|\d\d/\d\d/(?:19|20)\d\d",
+    "iban": f"(?:{IBAN}|(?=[a-z]{{2}}\\d\\d)(?:{IBAN.replace('A-Z', 'a-z').lower()}))",
+    "date": r"(?:19|20)\d\d([-/])\d\d\1\d\d|\d\d?\.\d\d?\.(?:19|20)\d\d|\d\d?/\d\d?/(?:19|20)\d\d",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     # With a plus sign, 8 to 15 digits in any grouping, up to where another number starts.
     "phone": rf"(?:\+\d{{1,3}}[ .-]?)?{NATIONAL_PHONE}|\+1\d{{10}}"
-    rf"|\+[1-9](?:(?! (?:{CARD}|{NATIONAL_PHONE}))(?:[ ./-]|(?: ?\(|\) ?))?\d){{7,14}}",
+    rf"|\+[1-9](?:(?! (?:{CARD}|{NATIONAL_PHONE}))(?:[ ./-]|(?: ?\(|\) ?))?\d){{7,14}}|{AREA_PHONE}",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
+    # Global, local and multicast addresses, in full or with one run of zeros left out.
+    "ipv6": r"(?=[23fF][0-9A-Fa-f]{3}:)(?:(?:[0-9A-Fa-f]{1,4}:){7}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){0,5}:)[0-9A-Fa-f]{1,4}",
 }
 ANY = START + "(?:" + "|".join(p.replace(r"([-/])", r"(?<dash>[-/])").replace(r"\1", r"\k<dash>") for p in PATTERNS.values()) + ")" + END
 #: Where a card number may start, with the longest one as a group: any 13 to 19 digits that
@@ -216,11 +221,12 @@ def _phone(value: Column, key: str, undo: bool) -> Column:
     """Keeps the country code and where numbers can't start with any digit.
 
     North American area and exchange codes keep starting with 2-9 or with 0-1,
-    other national numbers with 1-9 or with 0.
+    other national numbers with 1-9 or with 0. A zero before an area code stays.
     """
     digits = _plain(value)
-    american = ~value.startswith("+") | digits.rlike(r"^1\d{10}$")
-    code = F.when(american, F.substring(digits, F.lit(1), F.length(digits) - 10)).otherwise(F.regexp_extract(digits, COUNTRY_CODE, 0))
+    local = value.rlike(f"^{AREA_PHONE}$") & ~value.rlike(f"^{NATIONAL_PHONE}$")
+    american = ~local & (~value.startswith("+") | digits.rlike(r"^1\d{10}$"))
+    code = F.when(local, "0").when(american, F.substring(digits, F.lit(1), F.length(digits) - 10)).otherwise(F.regexp_extract(digits, COUNTRY_CODE, 0))
     national = F.transform(F.split(F.substring(digits, F.length(code) + 1, F.length(digits)), ""), lambda c: c.cast("int"))
     least = F.when(american, 2).otherwise(1)
     leads = lambda i: (i == 0) | (american & (i == 3))
@@ -242,6 +248,24 @@ def _ip(value: Column, key: str, undo: bool) -> Column:
     return F.when(valid, F.array_join(back, ".")).otherwise(value)
 
 
+def _ipv6(value: Column, key: str, undo: bool) -> Column:
+    """Keeps the first digit, the groups and their lengths; the result is in lower case.
+
+    An address written in another way, with more or fewer zeros, gets another pseudonym.
+    """
+    text = F.lower(value)
+    chars = F.split(text, "")
+    # A group of several digits keeps starting with zero or with another digit.
+    leads = lambda i: F.substring(F.concat(F.lit(":"), text), i + 1, F.lit(3)).rlike("^:[0-9a-f]{2}")
+    least = lambda c, i: (leads(i) & (c != "0")).cast("int")
+    sizes = F.transform(chars, lambda c, i: F.when((i == 0) | (c == ":") | (leads(i) & (c == "0")), 1).otherwise(16 - least(c, i)))
+    digit = lambda c: F.instr(F.lit("0123456789abcdef"), c) - 1
+    symbols = F.zip_with(F.transform(chars, lambda c, i: digit(c) - least(c, i)), sizes, lambda x, size: F.when(size == 1, 0).otherwise(x))
+    new = F.zip_with(permuted(symbols, sizes, "ipv6", key, undo), F.transform(chars, least), lambda x, low: x + low)
+    places = F.zip_with(F.zip_with(chars, sizes, lambda c, size: F.when(size == 1, c)), new, lambda c, x: F.coalesce(c, F.lower(F.hex(x))))
+    return F.array_join(places, "")
+
+
 def _ssn(value: Column, key: str, undo: bool) -> Column:
     """Stays an assignable number: area 001-899 but 666, group and serial not zero."""
     parts = F.transform(F.split(value, "-"), lambda x: x.cast("int"))
@@ -255,8 +279,8 @@ def _ssn(value: Column, key: str, undo: bool) -> Column:
 
 
 def _iban(value: Column, key: str, undo: bool) -> Column:
-    """Keeps the country and sets the two check digits anew."""
-    plain = _plain(value)
+    """Keeps the country and the case, and sets the two check digits anew."""
+    plain = F.upper(_plain(value))
     country = F.substring(plain, 1, 2)
 
     def remainder(account: Column, check: Column) -> Column:
@@ -269,7 +293,8 @@ def _iban(value: Column, key: str, undo: bool) -> Column:
         permuted_text(account, "iban", key, undo),
         lambda new: _in_format(value, F.concat(country, F.lpad((98 - remainder(new, F.lit("00"))).cast("string"), 2, "0"), new)),
     )
-    return F.when(remainder(account, F.substring(plain, 3, 2)) == 1, changed).otherwise(value)
+    in_case = _let(changed, lambda new: F.when(value == F.lower(value), F.lower(new)).otherwise(new))
+    return F.when(remainder(account, F.substring(plain, 3, 2)) == 1, in_case).otherwise(value)
 
 
 #: By century: its first day and two numbers whose product is its length in days.
@@ -277,15 +302,18 @@ CENTURIES = {"1900-01-01": (92, 397), "2000-01-01": (75, 487)}
 
 
 def _date(value: Column, key: str, undo: bool) -> Column:
-    """Stays in its century; days that the calendar lacks are left alone."""
-    formats = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{4}/": "yyyy/MM/dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "MM/dd/yyyy"}
+    """Stays in its century; days that the calendar lacks are left alone.
+
+    Days and months of one digit get a zero before them, as if they had been written so.
+    """
+    formats = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{4}/": "yyyy/MM/dd", r"^\d\d?\.": "dd.MM.yyyy", r"^\d\d?/": "MM/dd/yyyy"}
 
     def day_after(start: Column, b: int, layout: str) -> Callable[[Column], Column]:
         return lambda x: F.date_format(F.date_add(start, x[0] * b + x[1]), layout)
 
     result = F
     for pattern, layout in formats.items():
-        day = F.try_to_timestamp(value, F.lit(layout)).cast("date")
+        day = F.try_to_timestamp(value, F.lit(layout.replace("dd", "d").replace("MM", "M"))).cast("date")
         changed = F
         for first, (a, b) in CENTURIES.items():
             start = F.lit(first).cast("date")
@@ -327,6 +355,7 @@ CHANGES = {
     "ssn": _ssn,
     "phone": _phone,
     "ip": _ip,
+    "ipv6": _ipv6,
 }
 
 

@@ -153,6 +153,21 @@ def test_service_tokens_and_names_with_other_letters_are_found(spark):
     assert [r[0] for r in back] == [f"see {value}, then" for value in values]
 
 
+def test_values_in_rarer_formats_are_found(spark):
+    # Made-up personal values.
+    values = ["030 1234567", "020 7946 0958", "(089) 123-4567", "0171/1234567", "2001:db8::1", "fe80:0:0:0:202:b3ff:fe1e:8329", "2001:0db8::00ff:10",
+              "de89370400440532013000", "gb82 west 1234 5698 7654 32", "4.3.2021", "3/4/2021"]
+    others = ["12:30:45", "std::add", "0:1", "3.14.2021", "de89370400440532013001", "00:1b:44:11:3a:b7"]
+    rows = spark.createDataFrame([(f"see {value}, then",) for value in [*values, *others]], "text string")
+    found = rows.select(pseudonyms.pseudonymised(F.col("text"), "key").alias("new")).select("new.*").toDF("text", "n")
+    new = found.collect()
+    assert [r.n for r in new] == [1] * len(values) + [0] * len(others)
+    assert not any(value in r.text for value, r in zip(values, new))
+    back = [r[0] for r in found.select(pseudonyms.pseudonymised(F.col("text"), "key", undo=True)["text"]).collect()]
+    written = {"4.3.2021": "04.03.2021", "3/4/2021": "03/04/2021"}
+    assert back == [f"see {written.get(value, value)}, then" for value in [*values, *others]]
+
+
 def test_toxicity_is_learned_from_labelled_texts(spark):
     # Made-up sentences with made-up insults.
     rows = []
