@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.schemas import LAKE_BARS, LAKE_COLUMNS
+from pricelake.storage import SMALL_FILES
 
 LAKE_PARTITIONS = ["ticker", "year"]
 #: The batch that brought a row, in a lake that is kept current by batches.
@@ -22,16 +23,17 @@ def write_lake(df: DataFrame, path: str, only_written_slices: bool = False) -> N
 
     With ``only_written_slices`` the write replaces exactly the slices present
     in ``df`` and leaves every other slice as it was; otherwise the whole lake
-    is replaced. Rows are first clustered by slice so that each slice becomes
-    one file instead of one file per task. Columns of the lake's keeper (see
+    is replaced. Rows are first clustered by ticker, so that each slice becomes one
+    file, and a new ticker's folder is moved into place as a whole. Columns of the lake's keeper (see
     ``KEEPER_COLUMNS``) are stored too; readers of the lake don't see them.
     """
     writer = (
         df.select(*LAKE_COLUMNS, *[c for c in KEEPER_COLUMNS if c in df.columns])
-        .repartition(*LAKE_PARTITIONS)
+        .repartition("ticker")
         .write.mode("overwrite")
         .partitionBy(*LAKE_PARTITIONS)
         .option("partitionOverwriteMode", "dynamic" if only_written_slices else "static")
+        .options(**SMALL_FILES)
     )
     writer.parquet(path)
 

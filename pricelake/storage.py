@@ -25,6 +25,12 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+#: Write options for datasets of very many small files. On a local or mounted folder,
+#: Hadoop would otherwise put a checksum file beside each of them and start a process
+#: for every change of their access rights. Parquet's pages carry checksums of their own.
+SMALL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -112,6 +112,16 @@ def test_lake_replaces_only_written_slices_and_prunes_reads(spark, scratch):
     assert read_ticker(spark, path, "NOPE").count() == 0
 
 
+def test_a_slice_is_one_file_with_none_beside_it(spark, scratch):
+    path = os.path.join(scratch, "lake")
+    rows = spark.createDataFrame(lake_rows(["AAA", "BBB"]), LAKE_BARS)
+    slices = rows.select("ticker", "year").distinct()
+    write_lake(rows.repartition(4), path)
+    replace_slices(rows, slices.where("ticker = 'BBB'"), path)
+    files = [name for folder, _, names in os.walk(path) for name in names if "year=" in folder]
+    assert len(files) == slices.count()
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "orc", "json"])
 def test_named_format_round_trip(spark, scratch, fmt):
     df = spark.createDataFrame(lake_rows(["AAA", "^B"]), LAKE_BARS)
