@@ -25,7 +25,7 @@ from pricelake import config
 from pricelake.operators.fact import price_fact
 from pricelake.schemas import PRICE_FACT_COLUMNS
 from pricelake.sources.lake import read_lake
-from pricelake.storage import Versions, path_exists
+from pricelake.storage import SMALL_FILES, Versions, path_exists
 from pricelake.streaming.slice_refresh import SliceRefresh
 
 
@@ -46,15 +46,15 @@ class FactRefresh:
     def _recompute(self, tickers: DataFrame) -> None:
         history = read_lake(self.spark, self.lake_refresh.lake).join(tickers, "ticker", "left_semi")
         rows = price_fact(history, self.members, self.base_date)
-        # A ticker without rows left gets one without a date, which replaces its partition.
-        left = history.select("ticker").distinct().join(self.members, "ticker", "left_semi")
-        gone = tickers.join(left, "ticker", "left_anti")
+        # Each ticker also gets a row without a date, so that one without rows left is
+        # replaced too; the history is not read again to find such tickers.
         (
-            rows.unionByName(gone, allowMissingColumns=True)
+            rows.unionByName(tickers, allowMissingColumns=True)
             .repartition("ticker")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ticker")
+            .options(**SMALL_FILES)
             .parquet(self.store)
         )
 

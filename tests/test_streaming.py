@@ -114,6 +114,8 @@ def test_fact_follows_the_lake(spark, scratch, world):
     batch = spark.createDataFrame(BARS, DAILY_BARS)
     expected = fact_ops.price_fact(fetches.current_bars(runs, batch), members, dt.date(2015, 1, 2))
     assert as_bag(facts.fact_rows().collect()) == as_bag(expected.collect())
+    files = [name for folder, _, names in os.walk(f"{scratch}/fact") for name in names if "ticker=" in folder]
+    assert len(files) == 2
 
 
 def test_monitor_counts_bars_that_land_before_their_fetch(spark, scratch):
