@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pricelake.llm import attention
-from pricelake.llm.language_model import score_texts
+from pricelake.llm.language_model import count_subwords, count_words, fit_language_model, score_texts
+from pricelake.llm.packing import vocabulary
 
 
 def plain_chance(model, before, following):
@@ -75,6 +76,14 @@ def test_texts_in_a_known_order_are_likelier(spark):
     assert scores[1002] == scores[1003] and scores[1004] < scores[1000]
 
 
+def test_the_model_learns_from_every_subword(spark):
+    texts = [(" ".join(f"item{i * k % 89}" for i in range(3000)),) for k in range(1, 9)] + [("short one",), (None,)]
+    table, ranks = spark.createDataFrame(texts, "text string"), vocabulary(None)
+    counts = count_words(table)
+    learned = fit_language_model(table, counts, ranks).held.sum(dtype=np.float64)
+    assert math.isclose(learned, count_subwords(counts, ranks).sum(), rel_tol=1e-4)
+
+
 def test_an_empty_table_gives_no_scores(spark):
     table = spark.createDataFrame([], "doc_id long, text string")
     assert score_texts(table, F.lit(True)).count() == 0
