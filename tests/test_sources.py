@@ -6,6 +6,7 @@ Company names and tickers below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pricelake.sources.lake import read_lake, read_ticker, replace_slices, write
 from pricelake.sources.members_csv import read_members_csv, write_members_csv
 from pricelake.sources.ticker_folders import read_ticker_folders, write_ticker_folders
 from pricelake.sources.warehouse import Warehouse, read_format, write_format
+from tests.conftest import as_bag
 
 ODD_MEMBERS = [
     ("AAA", 'Alpha "A", Inc.', "Tech", "Software"),
@@ -122,6 +124,23 @@ def test_a_slice_is_one_file_with_none_beside_it(spark, scratch):
     assert len(files) == slices.count()
 
 
+def test_tasks_write_new_slices_into_the_folders_that_spark_names(spark, scratch):
+    tickers = [" QVR", "A+B", "^C", "D/E=1", "50%", "it's", "É.x", "[{?}]", 'a"b#c:d*e\\f', "_G", "", None]
+    rows = spark.createDataFrame([r for t in tickers for r in lake_rows([t])], LAKE_BARS)
+    by_spark, path = os.path.join(scratch, "by_spark"), os.path.join(scratch, "lake")
+    rows.write.partitionBy("ticker", "year").parquet(by_spark)
+    write_lake(rows, path)
+
+    def slices(root):
+        return {os.path.relpath(folder, root) for folder, _, _ in os.walk(root) if "year=" in folder}
+
+    assert slices(path) == slices(by_spark)
+    assert as_bag(read_lake(spark, path).collect()) == as_bag(read_lake(spark, by_spark).collect())
+    makers = {pq.ParquetFile(f).metadata.created_by.split()[0] for f in glob.glob(f"{path}/*/*/*.parquet")}
+    assert makers == {"parquet-cpp-arrow"}
+    assert sorted(os.listdir(path)) == sorted([*{s.split("/")[0] for s in slices(path)}, "_SUCCESS"])
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "orc", "json"])
 def test_named_format_round_trip(spark, scratch, fmt):
     df = spark.createDataFrame(lake_rows(["AAA", "^B"]), LAKE_BARS)
