@@ -6,8 +6,9 @@ import datetime as dt
 
 from tests.conftest import as_bag
 
+from pricelake.plans import models
 from pricelake.plans.common import Job
-from pricelake.schemas import DAILY_BARS, FETCH_RUNS
+from pricelake.schemas import DAILY_BARS, FETCH_RUNS, INDEX_MEMBERS, WATCHLISTS
 from pricelake.streaming.slice_refresh import SliceRefresh
 
 
@@ -50,3 +51,20 @@ def test_a_replayed_batch_does_not_hold_rows_that_became_known(spark, scratch):
     refresh.apply(first, 0)
     refresh.apply(spark.createDataFrame([bar(1, "2024-02-02 00:00:00-05:00", 6.0)], DAILY_BARS), 1)
     assert as_bag([(row.close,) for row in refresh.lake_rows().collect()]) == [(5.0,), (6.0,)]
+
+
+def test_roll_ups_do_not_read_the_lake_again(spark, scratch, monkeypatch):
+    spark.createDataFrame([("AA", "Company", "Tech", None)], INDEX_MEMBERS).write.parquet(f"{scratch}/index_members.parquet")
+    spark.createDataFrame([("basket", 1, "AA")], WATCHLISTS).write.parquet(f"{scratch}/watchlists.parquet")
+    spark.createDataFrame([fetch(1, 1)], FETCH_RUNS).write.parquet(f"{scratch}/fetch_runs.parquet")
+    spark.createDataFrame([bar(1, "2024-02-01", 5.0)], DAILY_BARS).write.parquet(f"{scratch}/daily_bars.parquet")
+    files, group_daily = [], models.rollups.group_daily
+
+    def noting_files(enriched, level):
+        files.extend(enriched.inputFiles())
+        return group_daily(enriched, level)
+
+    monkeypatch.setattr(models.rollups, "group_daily", noting_files)
+    counts = {row.table_name: row.n_rows for row in models.warehouse_publish(spark, scratch).collect()}
+    assert counts["price_fact"] == counts["sector_yearly"] == counts["sub_industry_yearly"] == 1
+    assert files and not any("year=" in name for name in files)
