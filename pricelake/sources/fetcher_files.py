@@ -1,17 +1,19 @@
 """Price files as fetchers write them: ``<root>/<ticker>/<ticker>_<year>.parquet``.
 
 Columns have capitalised names, the day is text, and only the path tells the
-ticker. Spark reads the files, but passes over names that start with a dot or an
-underscore, as those of some tickers do. Such folders are listed apart, and tasks
-read their files with Arrow.
+ticker. Tasks list the folders and read their files with Arrow. That is faster for
+very many small files on a local or mounted folder. Elsewhere Spark reads them, but
+passes over names that start with a dot or an underscore, as those of some tickers do,
+so only such folders are left to tasks.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,7 +22,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 from pricelake.functions import nan_to_null, parse_trade_date
 from pricelake.operators.fetches import PRICE_COLUMNS
 from pricelake.schemas import BAR_VALUES, LAKE_COLUMNS
-from pricelake.sources.ticker_folders import filesystem
+from pricelake.sources.ticker_folders import file_rows, filesystem, folders_for_tasks, joined
 from pricelake.storage import children, qualified, ship_package
 
 #: The files' columns, by the names of a bar's values.
@@ -34,26 +36,23 @@ def _hidden(name: str) -> bool:
     return name.startswith((".", "_"))
 
 
-def _read_hidden(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+def _read_folders(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
     """The rows of all files in ``folders``, each with the path it came from."""
-    paths = [(f"{root}/{folder}/{name}",) for folder in folders for name in children(spark, f"{root}/{folder}") if name.endswith(".parquet")]
-    schema = StructType([*FILES.fields]).add("path", StringType())
-    arrow = to_arrow_schema(schema)
+    stored, schema = to_arrow_schema(FILES), StructType([*FILES.fields]).add("path", StringType())
+
+    def files(folder: str) -> Iterator[pa.RecordBatch]:
+        fs, inner = filesystem(f"{root}/{folder}")
+        names = sorted(info.base_name for info in fs.get_file_info(FileSelector(inner)))
+        for name in names:
+            if name.endswith(".parquet") and (_hidden(folder) or not _hidden(name)):
+                for rows in file_rows(fs, f"{inner}/{name}", stored):
+                    yield rows.append_column("path", pa.repeat(pa.scalar(f"{root}/{folder}/{name}"), len(rows)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path in batch.column(0).to_pylist():
-                fs, inner = filesystem(path)
-                with fs.open_input_file(inner) as source:
-                    for rows in pq.ParquetFile(source).iter_batches():
-                        columns = [
-                            rows.column(f.name).cast(f.type) if f.name in rows.schema.names else pa.nulls(len(rows), f.type)
-                            for f in list(arrow)[:-1]
-                        ]
-                        yield pa.RecordBatch.from_arrays([*columns, pa.array([path] * len(rows), pa.string())], schema=arrow)
+        return joined(rows for batch in batches for folder in batch.column(0).to_pylist() for rows in files(folder))
 
     ship_package(spark)
-    return spark.createDataFrame(paths, "path string").repartition("path").mapInArrow(read, schema)
+    return folders_for_tasks(spark, folders).mapInArrow(read, schema)
 
 
 def read_fetcher_files(spark: SparkSession, root: str) -> DataFrame:
@@ -64,17 +63,21 @@ def read_fetcher_files(spark: SparkSession, root: str) -> DataFrame:
     that a file lacks are null, and ``delivery_id`` is null throughout.
     """
     root = qualified(spark, root).rstrip("/")
-    folders = children(spark, root)
-    # Spark gives paths in URI form. A plus sign is no space there.
-    decoded = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
-    files = _read_hidden(spark, root, [name for name in folders if _hidden(name)])
-    if not all(_hidden(name) for name in folders):
-        files = spark.read.schema(FILES).parquet(f"{root}/*/*.parquet").select("*", decoded.alias("path")).unionByName(files)
+    if root.startswith("file:"):
+        files = _read_folders(spark, root, [entry.name for entry in os.scandir(filesystem(root)[1]) if entry.is_dir()])
+    else:
+        folders = children(spark, root)
+        # Spark gives paths in URI form. A plus sign is no space there.
+        decoded = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+        files = _read_folders(spark, root, [name for name in folders if _hidden(name)])
+        if not all(_hidden(name) for name in folders):
+            files = spark.read.schema(FILES).parquet(f"{root}/*/*.parquet").select("*", decoded.alias("path")).unionByName(files)
     values = {name: F.col(header) for name, header in FILE_HEADERS.items()}
     bars = files.select(
         F.lit(None).cast("long").alias("delivery_id"),
-        F.regexp_extract("path", r"([^/]+)/[^/]+\z", 1).alias("ticker"),
-        F.regexp_extract("path", r"_([0-9]+)\.parquet\z", 1).try_cast("int").alias("year"),
+        # Cut first: searching the whole path for either takes most of the time of a row.
+        F.substring_index(F.substring_index("path", "/", -2), "/", 1).alias("ticker"),
+        F.regexp_extract(F.substring_index("path", "_", -1), r"\A([0-9]+)\.parquet\z", 1).try_cast("int").alias("year"),
         parse_trade_date("Date").alias("date"),
         *[(nan_to_null(value) if name in PRICE_COLUMNS else value).alias(name) for name, value in values.items()],
         F.col("Date").alias("trade_date"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -35,6 +36,35 @@ def filesystem(root: str):
     return pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
 
 
+def file_rows(fs: pafs.FileSystem, path: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A Parquet file's rows under ``schema``; columns that it lacks are null."""
+    with fs.open_input_file(path) as source:
+        file = pq.ParquetFile(source)
+        held = set(file.schema_arrow.names)
+        for rows in file.iter_batches(columns=[name for name in schema.names if name in held]):
+            columns = [rows.column(f.name).cast(f.type) if f.name in held else pa.nulls(len(rows), f.type) for f in schema]
+            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
+def joined(batches: Iterator[pa.RecordBatch], least: int = 1 << 14) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least so many, since each batch has a cost of its own."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= least:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if size:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+def folders_for_tasks(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Folder names (``folder``), dealt out to tasks that read the folders' small files."""
+    tasks = max(spark.sparkContext.defaultParallelism * 2, len(names) // 64)
+    return spark.createDataFrame([(name,) for name in names], "folder string").repartition(tasks)
+
+
 def folder_name(ticker: str) -> str:
     """The ticker as a name that Spark reads as one visible folder."""
     return re.sub(r"^[._]|[/%]", lambda m: f"%{ord(m[0]):02X}", ticker)

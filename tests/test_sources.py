@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.schemas import CONSTITUENTS, LAKE_BARS
+from pricelake.sources.fetcher_files import read_fetcher_files
 from pricelake.sources.lake import read_lake, read_ticker, replace_slices, write_lake
 from pricelake.sources.members_csv import read_members_csv, write_members_csv
 from pricelake.sources.ticker_folders import read_ticker_folders, write_ticker_folders
@@ -141,6 +142,18 @@ def test_tasks_write_new_slices_into_the_folders_that_spark_names(spark, scratch
     assert sorted(os.listdir(path)) == sorted([*{s.split("/")[0] for s in slices(path)}, "_SUCCESS"])
 
 
+def test_fetcher_files_tell_ticker_and_year_by_their_names(spark, scratch):
+    root = os.path.join(scratch, "a_1.parquet", "stocks_2")
+    names = ["A_B/A_B_2020", ".DJI/.DJI_2021", "C+D/C+D_x", "E/_hidden_2020"]
+    for name in names:
+        os.makedirs(os.path.dirname(f"{root}/{name}"))
+        pq.write_table(pa.table({"Date": ["2020-01-02"], "Close": [1.5]}), f"{root}/{name}.parquet")
+    bars = read_fetcher_files(spark, root)
+    assert sorted((r.ticker, r.year, r.close) for r in bars.collect() if r.year) == [(".DJI", 2021, 1.5), ("A_B", 2020, 1.5)]
+    assert [r.ticker for r in bars.where("year is null").collect()] == ["C+D"]
+    assert "FileScan" not in bars._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "orc", "json"])
 def test_named_format_round_trip(spark, scratch, fmt):
     df = spark.createDataFrame(lake_rows(["AAA", "^B"]), LAKE_BARS)
