@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricelake.schemas import LAKE_BARS, LAKE_COLUMNS
-from pricelake.sources.ticker_folders import filesystem
+from pricelake.sources.ticker_folders import file_rows, filesystem, folders_for_tasks, joined
 from pricelake.storage import SMALL_FILES, qualified, ship_package
 
 LAKE_PARTITIONS = ["ticker", "year"]
@@ -35,6 +36,14 @@ def partition_folder(column: str, value: str | int | None) -> str:
     return f"{column}=" + re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", str(value))
 
 
+def partition_value(folder: str) -> str | None:
+    """The value that a partition's folder is named for."""
+    value = folder.split("=", 1)[1]
+    if value == "__HIVE_DEFAULT_PARTITION__":
+        return None
+    return re.sub(r"%([0-9A-Fa-f]{2})", lambda m: chr(int(m[1], 16)), value)
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Cut batches sorted by slice into runs of one slice each."""
     for batch in batches:
@@ -123,17 +132,58 @@ def write_lake(df: DataFrame, path: str, only_written_slices: bool = False) -> N
     writer.parquet(path)
 
 
+def lake_table(spark: SparkSession, path: str) -> DataFrame:
+    """The lake through Spark's reader, for readers of few slices.
+
+    Filters on ticker and year prune folders, but listing and opening the files of a
+    whole lake takes long; see ``read_lake``.
+    """
+    return spark.read.schema(LAKE_BARS).parquet(path).where("date is not null").select(*LAKE_COLUMNS)
+
+
+def _read_slices(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a lake on a local or mounted folder; each task lists and reads whole tickers."""
+    ship_package(spark)
+    fs, root = filesystem(path)
+    schema = to_arrow_schema(LAKE_BARS)
+    stored = pa.schema([f for f in schema if f.name not in LAKE_PARTITIONS])
+
+    def slices(folders: Iterator[str]) -> Iterator[pa.RecordBatch]:
+        for folder in folders:
+            ticker = partition_value(folder)
+            for inner in sorted(name for name in os.listdir(f"{root}/{folder}") if name.startswith("year=")):
+                year = partition_value(inner)
+                keys = {"ticker": ticker, "year": None if year is None else int(year)}
+                for name in sorted(os.listdir(f"{root}/{folder}/{inner}")):
+                    if not name.startswith((".", "_")):
+                        for rows in file_rows(fs, f"{root}/{folder}/{inner}/{name}", stored):
+                            columns = [
+                                pa.repeat(pa.scalar(keys[f.name], f.type), len(rows)) if f.name in keys else rows.column(f.name)
+                                for f in schema
+                            ]
+                            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return joined(slices(folder for batch in batches for folder in batch.column(0).to_pylist()))
+
+    tickers = [name for name in os.listdir(root) if name.startswith("ticker=")]
+    return folders_for_tasks(spark, tickers).mapInArrow(read, LAKE_BARS)
+
+
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """Read the lake with its declared schema (partition columns typed too).
+    """Read the whole lake with its declared schema (partition columns typed too).
 
     Every stored bar has a date; rows without one only mark emptied slices.
     """
-    return spark.read.schema(LAKE_BARS).parquet(path).where("date is not null").select(*LAKE_COLUMNS)
+    path = qualified(spark, path)
+    if not path.startswith("file:"):
+        return lake_table(spark, path)
+    return _read_slices(spark, path).where("date is not null")
 
 
 def read_ticker(spark: SparkSession, path: str, ticker: str) -> DataFrame:
     """All stored bars of one ticker; the filter prunes every other ticker's folders."""
-    return read_lake(spark, path).where(F.col("ticker") == F.lit(ticker))
+    return lake_table(spark, path).where(F.col("ticker") == F.lit(ticker))
 
 
 def replace_slices(rows: DataFrame, slices: DataFrame, path: str) -> None:

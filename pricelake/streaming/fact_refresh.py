@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pricelake import config
 from pricelake.operators.fact import price_fact
 from pricelake.schemas import PRICE_FACT_COLUMNS
-from pricelake.sources.lake import read_lake
+from pricelake.sources.lake import lake_table
 from pricelake.storage import SMALL_FILES, Versions, path_exists
 from pricelake.streaming.slice_refresh import SliceRefresh
 
@@ -44,7 +44,7 @@ class FactRefresh:
         self._recompute(replaced.select("ticker").distinct())
 
     def _recompute(self, tickers: DataFrame) -> None:
-        history = read_lake(self.spark, self.lake_refresh.lake).join(tickers, "ticker", "left_semi")
+        history = lake_table(self.spark, self.lake_refresh.lake).join(tickers, "ticker", "left_semi")
         rows = price_fact(history, self.members, self.base_date)
         # Each ticker also gets a row without a date, so that one without rows left is
         # replaced too; the history is not read again to find such tickers.

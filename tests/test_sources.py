@@ -142,6 +142,19 @@ def test_tasks_write_new_slices_into_the_folders_that_spark_names(spark, scratch
     assert sorted(os.listdir(path)) == sorted([*{s.split("/")[0] for s in slices(path)}, "_SUCCESS"])
 
 
+def test_a_whole_lake_takes_no_task_for_each_ticker(spark, scratch):
+    path = os.path.join(scratch, "lake")
+    rows = spark.createDataFrame([r for n in range(40) for r in lake_rows([f"T{n}"])], LAKE_BARS)
+    write_lake(rows, path)
+    spark.sparkContext.setJobGroup("whole-lake", "read a lake of 40 tickers")
+    found = read_lake(spark, path).collect()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("whole-lake") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setJobGroup("", "")
+    assert as_bag(found) == as_bag(rows.collect())
+    assert max(stage.numTasks for stage in stages if stage) < 40
+
+
 def test_fetcher_files_tell_ticker_and_year_by_their_names(spark, scratch):
     root = os.path.join(scratch, "a_1.parquet", "stocks_2")
     names = ["A_B/A_B_2020", ".DJI/.DJI_2021", "C+D/C+D_x", "E/_hidden_2020"]
