@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -27,6 +27,8 @@ from pricelake.storage import SMALL_FILES, qualified, ship_package
 LAKE_PARTITIONS = ["ticker", "year"]
 #: The batch that brought a row, in a lake that is kept current by batches.
 KEEPER_COLUMNS = ["batch_id"]
+#: The one file of a slice that tasks have written.
+SLICE_FILE = "bars.parquet"
 
 
 def partition_folder(column: str, value: str | int | None) -> str:
@@ -56,14 +58,14 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Recor
             yield tuple(k[start].as_py() for k in keys), batch.slice(start, end - start)
 
 
-def _write_new_slices(rows: DataFrame, path: str, keep_existing: bool) -> DataFrame:
-    """Write the slices that a lake on a local or mounted folder doesn't hold yet.
+def _write_slices(rows: DataFrame, path: str) -> DataFrame:
+    """Write slices of a lake on a local or mounted folder, each as one file.
 
     Hadoop starts a process for each file and folder that it makes there, which takes
-    far longer than writing a slice. Tasks therefore write each new slice with Arrow and
-    move its finished folder into place, so that a repeated task changes nothing. Returns
-    the rows of slices that the lake holds already, if ``keep_existing``; else a slice
-    that is there comes from an earlier attempt of the task.
+    far longer than writing a slice. Tasks therefore write each slice with Arrow and
+    move the finished file into place, over the slice's former one, so that a repeated
+    task changes nothing. Returns the rows of slices that hold other files, as Spark's
+    writer leaves them; those it has to replace itself.
     """
     ship_package(rows.sparkSession)
     root = filesystem(path)[1]
@@ -71,35 +73,25 @@ def _write_new_slices(rows: DataFrame, path: str, keep_existing: bool) -> DataFr
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.makedirs(root, exist_ok=True)
         own = tempfile.mkdtemp(prefix=".new-slices-", dir=root)
-        current, writer, held = None, None, False
+        current, folder, writer = None, None, None
 
         def finish() -> None:
             if writer is not None:
                 writer.close()
-                ticker, year = (partition_folder(c, v) for c, v in zip(LAKE_PARTITIONS, current))
-                os.makedirs(f"{root}/{ticker}", exist_ok=True)
-                try:
-                    os.rename(f"{own}/{year}", f"{root}/{ticker}/{year}")
-                except OSError:
-                    # Another attempt of this task has put the same slice there.
-                    if not os.path.isdir(f"{root}/{ticker}/{year}"):
-                        raise
-                    shutil.rmtree(f"{own}/{year}")
+                os.makedirs(folder, exist_ok=True)
+                os.replace(f"{own}/{SLICE_FILE}", f"{folder}/{SLICE_FILE}")
 
         try:
             for key, part in _slices(batches):
                 if key != current:
                     finish()
                     current, writer = key, None
-                    ticker, year = (partition_folder(c, v) for c, v in zip(LAKE_PARTITIONS, key))
-                    held = os.path.isdir(f"{root}/{ticker}/{year}")
-                    if not held:
-                        os.mkdir(f"{own}/{year}")
-                        stored = part.drop_columns(LAKE_PARTITIONS).schema
-                        writer = pq.ParquetWriter(f"{own}/{year}/bars.parquet", stored)
+                    folder = "/".join([root, *(partition_folder(c, v) for c, v in zip(LAKE_PARTITIONS, key))])
+                    if not os.path.isdir(folder) or set(os.listdir(folder)) <= {SLICE_FILE}:
+                        writer = pq.ParquetWriter(f"{own}/{SLICE_FILE}", part.drop_columns(LAKE_PARTITIONS).schema)
                 if writer is not None:
                     writer.write_batch(part.drop_columns(LAKE_PARTITIONS))
-                elif keep_existing:
+                else:
                     yield part
             finish()
         finally:
@@ -112,8 +104,9 @@ def write_lake(df: DataFrame, path: str, only_written_slices: bool = False) -> N
     """Write lake rows partitioned by ticker and year.
 
     With ``only_written_slices`` the write replaces exactly the slices present
-    in ``df`` and leaves every other slice as it was; otherwise the whole lake
-    is replaced. Rows are first clustered by ticker, so that each slice becomes one
+    in ``df`` and leaves every other slice as it was; a row without a date names a
+    slice and is stored only if that has no bars. Otherwise the whole lake is replaced.
+    Rows are first clustered by ticker, so that each slice becomes one
     file. Columns of the lake's keeper (see ``KEEPER_COLUMNS``) are stored too;
     readers of the lake don't see them.
     """
@@ -121,8 +114,11 @@ def write_lake(df: DataFrame, path: str, only_written_slices: bool = False) -> N
     columns = [*LAKE_COLUMNS, *[c for c in KEEPER_COLUMNS if c in df.columns]]
     # A partition's folder doesn't tell an empty ticker from a missing one.
     rows = df.select(*columns).withColumn("ticker", F.nullif("ticker", F.lit(""))).repartition("ticker")
+    if only_written_slices:
+        n_bars = F.count("date").over(Window.partitionBy(*LAKE_PARTITIONS))
+        rows = rows.withColumn("n_bars", n_bars).where("date is not null or n_bars = 0").drop("n_bars")
     if path.startswith("file:"):
-        rows = _write_new_slices(rows, path, keep_existing=only_written_slices)
+        rows = _write_slices(rows, path)
     writer = (
         rows.write.mode("overwrite")
         .partitionBy(*LAKE_PARTITIONS)
@@ -192,6 +188,5 @@ def replace_slices(rows: DataFrame, slices: DataFrame, path: str) -> None:
     The slices are replaced in one write. One that must become empty (its newest
     fetch holds no valid day) gets a row without a date, which readers skip.
     """
-    filled = rows.select("ticker", "year").distinct()
-    emptied = slices.select("ticker", "year").distinct().join(filled, ["ticker", "year"], "left_anti")
-    write_lake(rows.unionByName(emptied, allowMissingColumns=True), path, only_written_slices=True)
+    marks = slices.select(*LAKE_PARTITIONS).distinct()
+    write_lake(rows.unionByName(marks, allowMissingColumns=True), path, only_written_slices=True)

@@ -142,6 +142,27 @@ def test_tasks_write_new_slices_into_the_folders_that_spark_names(spark, scratch
     assert sorted(os.listdir(path)) == sorted([*{s.split("/")[0] for s in slices(path)}, "_SUCCESS"])
 
 
+def test_tasks_replace_slices_as_they_write_new_ones(spark, scratch):
+    path = os.path.join(scratch, "lake")
+    rows = spark.createDataFrame(lake_rows(["AAA", "B C"]), LAKE_BARS)
+    slices = rows.select("ticker", "year").distinct()
+    write_lake(rows, path)
+    replace_slices(rows.withColumn("volume", F.lit(77).cast("long")), slices, path)
+    assert {r.volume for r in read_lake(spark, path).collect()} == {77}
+    makers = {pq.ParquetFile(f).metadata.created_by.split()[0] for f in glob.glob(f"{path}/*/*/*.parquet")}
+    assert makers == {"parquet-cpp-arrow"}
+
+
+def test_slices_that_spark_has_written_are_replaced_whole(spark, scratch):
+    path = os.path.join(scratch, "lake")
+    rows = spark.createDataFrame(lake_rows(["AAA", "B C"]), LAKE_BARS)
+    rows.write.partitionBy("ticker", "year").parquet(path)
+    aaa = rows.where("ticker = 'AAA'").withColumn("volume", F.lit(77).cast("long"))
+    replace_slices(aaa, aaa.select("ticker", "year"), path)
+    expected = aaa.union(rows.where("ticker <> 'AAA'"))
+    assert as_bag(read_lake(spark, path).collect()) == as_bag(expected.collect())
+
+
 def test_a_whole_lake_takes_no_task_for_each_ticker(spark, scratch):
     path = os.path.join(scratch, "lake")
     rows = spark.createDataFrame([r for n in range(40) for r in lake_rows([f"T{n}"])], LAKE_BARS)
