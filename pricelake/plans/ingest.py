@@ -16,7 +16,7 @@ from pricelake.operators import backfill, fetches, trusted
 from pricelake.plans.common import Job
 from pricelake.schemas import BAR_VALUES, LAKE_BARS
 from pricelake.sources import fetcher_files, html_tables
-from pricelake.sources.lake import read_lake, replace_slices, write_lake
+from pricelake.sources.lake import read_lake, read_ticker, replace_slices, write_lake
 from pricelake.sources.members_csv import read_members_csv, write_members_csv
 from pricelake.sources.ticker_folders import read_ticker_folders, write_ticker_folders
 from pricelake.sources.warehouse import read_format, write_format
@@ -49,8 +49,7 @@ def one_ticker_history(spark: SparkSession, source: str) -> DataFrame:
 
     Bars that have landed since the last run are taken into the lake first.
     """
-    lake = Job(spark, source).refreshed_lake()
-    return lake.lake_rows().where(F.col("ticker") == config.ONE_TICKER)
+    return read_ticker(spark, Job(spark, source).refreshed_lake().lake, config.ONE_TICKER)
 
 
 def constituents_csv_roundtrip(spark: SparkSession, source: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricelake.schemas import LAKE_BARS, LAKE_COLUMNS
 from pricelake.sources.ticker_folders import file_rows, filesystem, folders_for_tasks, joined
-from pricelake.storage import SMALL_FILES, qualified, ship_package
+from pricelake.storage import SMALL_FILES, path_exists, qualified, ship_package
 
 LAKE_PARTITIONS = ["ticker", "year"]
 #: The batch that brought a row, in a lake that is kept current by batches.
@@ -178,8 +178,12 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_ticker(spark: SparkSession, path: str, ticker: str) -> DataFrame:
-    """All stored bars of one ticker; the filter prunes every other ticker's folders."""
-    return lake_table(spark, path).where(F.col("ticker") == F.lit(ticker))
+    """All stored bars of one ticker; no other ticker's folders are listed or read."""
+    folder = f"{path}/{partition_folder('ticker', ticker)}"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], LAKE_BARS)
+    rows = spark.read.schema(LAKE_BARS).option("basePath", path).parquet(folder)
+    return rows.where((F.col("ticker") == F.lit(ticker)) & F.col("date").isNotNull()).select(*LAKE_COLUMNS)
 
 
 def replace_slices(rows: DataFrame, slices: DataFrame, path: str) -> None:

@@ -176,6 +176,15 @@ def test_a_whole_lake_takes_no_task_for_each_ticker(spark, scratch):
     assert max(stage.numTasks for stage in stages if stage) < 40
 
 
+def test_reading_one_ticker_lists_no_other(spark, scratch):
+    path = os.path.join(scratch, "lake")
+    write_lake(spark.createDataFrame(lake_rows(["AAA", "BBB"]), LAKE_BARS), path)
+    # Spark refuses a lake with such a folder as soon as it lists it.
+    os.makedirs(f"{path}/ticker=BBB/month=1")
+    pq.write_table(pa.table({"volume": [1]}), f"{path}/ticker=BBB/month=1/bars.parquet")
+    assert {r.ticker for r in read_ticker(spark, path, "AAA").collect()} == {"AAA"}
+
+
 def test_fetcher_files_tell_ticker_and_year_by_their_names(spark, scratch):
     root = os.path.join(scratch, "a_1.parquet", "stocks_2")
     names = ["A_B/A_B_2020", ".DJI/.DJI_2021", "C+D/C+D_x", "E/_hidden_2020"]
