@@ -16,7 +16,7 @@ from pricelake.operators import backfill, fetches, trusted
 from pricelake.plans.common import Job
 from pricelake.schemas import BAR_VALUES, LAKE_BARS
 from pricelake.sources import fetcher_files, html_tables
-from pricelake.sources.lake import read_lake, read_ticker, replace_slices, write_lake
+from pricelake.sources.lake import lake_table, read_lake, read_ticker, replace_slices, write_lake
 from pricelake.sources.members_csv import read_members_csv, write_members_csv
 from pricelake.sources.ticker_folders import read_ticker_folders, write_ticker_folders
 from pricelake.sources.warehouse import read_format, write_format
@@ -110,9 +110,10 @@ def price_history_backfill(
     path = None if tickers is None and years is None else lakes.newest()
     if path:
         replace_slices(rows, grid, path)
-    else:
-        path = lakes.new()
-        write_lake(rows, path)
+        # Whoever refills a few slices mostly reads those; filters on them skip other folders.
+        return lake_table(spark, path)
+    path = lakes.new()
+    write_lake(rows, path)
     return read_lake(spark, path)
 
 
