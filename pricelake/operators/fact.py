@@ -20,14 +20,20 @@ history: at most one row per trading day for each time the ticker is listed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelake import config
 from pricelake.functions import fraction_change, percent_change
 from pricelake.schemas import PRICE_FACT_COLUMNS
 
+#: What the fact and its roll-ups need of the stored bars.
+BAR_COLUMNS = ["ticker", "date", "open", "close"]
 ENRICHED_COLUMNS = ["company_name", "ticker", "date", "open", "close", "sector", "sub_industry"]
 
 
@@ -50,28 +56,53 @@ def with_daily_return(df: DataFrame) -> DataFrame:
 ROW_ORDER = ["date", "close", "open", "company_name", "sector", "sub_industry"]
 
 
-def moving_average_columns(
-    order: list[str],
-    windows: tuple[int, ...] = config.MOVING_WINDOWS,
-    value: str = "close",
-    key: str = "ticker",
-) -> list:
-    """Trailing means of ``value`` over the current row and ``n`` rows before it."""
-    ordered = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return [
-        F.avg(value).over(ordered.rowsBetween(-n, Window.currentRow)).alias(f"rolling_{n}_day_avg")
-        for n in windows
-    ]
+def _row_order(columns: list[str]) -> WindowSpec:
+    """Each ticker's rows by date and then by their values, so the positions of
+    rows sharing a date never depend on how the data was partitioned."""
+    return Window.partitionBy("ticker").orderBy(*[F.col(c).asc_nulls_first() for c in ROW_ORDER if c in columns])
 
 
-def with_moving_averages(df: DataFrame, windows: tuple[int, ...] = config.MOVING_WINDOWS) -> DataFrame:
-    """Add ``rolling_N_day_avg`` for each N; all frames share one window node.
+def _trailing_means(numbered: DataFrame, windows: tuple[int, ...]) -> DataFrame:
+    """Replace ``_position``, a row's number within its ticker, by the trailing means.
 
-    Rows are ordered by date and then by their values, so the positions of
-    rows sharing a date never depend on how the data was partitioned.
+    The rows come straight from the window that numbered them: each ticker in one
+    partition, in order. Spark's own frames would visit up to N rows for each row
+    one by one; here the closes of a ticker are added as arrays, oldest first, which
+    gives the same sums. Only the last rows of a batch are kept for the next one.
     """
-    order = [c for c in ROW_ORDER if c in df.columns]
-    return df.select("*", *moving_average_columns(order, windows))
+    rows = numbered.drop("_position")
+    means = [T.StructField(f"rolling_{n}_day_avg", T.DoubleType()) for n in windows]
+    widest = max(windows)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = np.zeros((2, widest))
+        for batch in batches:
+            closes = batch.column("close").cast(pa.float64())
+            # A missing close adds nothing to the sum and nothing to the count.
+            found = np.stack([closes.fill_null(0.0).to_numpy(), closes.is_valid().to_numpy(zero_copy_only=False)])
+            position = batch.column("_position").to_numpy()
+            sums, counts = np.zeros((2, len(windows), len(batch)))
+            starts = np.union1d(np.flatnonzero(position == 1), [0] if len(batch) else []).astype(int).tolist()
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                if position[start] == 1:
+                    before = np.zeros((2, widest))
+                values, seen = joined = np.concatenate([before, found[:, start:end]], axis=1)
+                so_far = np.concatenate([[0], np.cumsum(seen)])
+                for i, n in enumerate(windows):
+                    for back in range(min(n, position[end - 1] - 1), -1, -1):
+                        sums[i, start:end] += values[widest - back : len(values) - back]
+                    counts[i, start:end] = so_far[widest + 1 :] - so_far[widest - n : len(values) - n]
+                before = joined[:, -widest:]
+            averages = [pa.array(s / np.maximum(c, 1), mask=c == 0) for s, c in zip(sums, counts)]
+            kept = batch.drop_columns("_position")
+            yield pa.RecordBatch.from_arrays([*kept.columns, *averages], names=[*kept.schema.names, *(f.name for f in means)])
+
+    return numbered.mapInArrow(measure, T.StructType([*rows.schema.fields, *means]))
+
+
+def with_moving_averages(df: DataFrame, windows: tuple[int, ...] = config.MOVING_WINDOWS) -> DataFrame:
+    """Add ``rolling_N_day_avg`` for each N: the mean close of a row and up to N before it."""
+    return _trailing_means(df.withColumn("_position", F.row_number().over(_row_order(df.columns))), windows)
 
 
 def base_closes(enriched: DataFrame, base_date: dt.date = config.BASE_DATE) -> DataFrame:
@@ -81,29 +112,6 @@ def base_closes(enriched: DataFrame, base_date: dt.date = config.BASE_DATE) -> D
     )
 
 
-def with_relative_return(df: DataFrame, base_date: dt.date = config.BASE_DATE) -> DataFrame:
-    """Pair rows with their ticker's base closes and add ``relative_return``.
-
-    A row appears once per base-date row of its ticker, or once with NULL if
-    the ticker has none: the pairing of a left join on ticker. The base closes
-    are gathered with a whole-partition frame over the same ticker-and-date
-    window as the moving means, so the bars are scanned and shuffled once and
-    no join is needed; a ticker has only a few rows on one date.
-    """
-    whole = (
-        Window.partitionBy("ticker")
-        .orderBy("date")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    on_base = F.when(F.col("date") == F.lit(base_date), F.struct(F.col("close").alias("close")))
-    paired = df.select("*", F.collect_list(on_base).over(whole).alias("_bases")).select(
-        "*", F.explode_outer("_bases").alias("_base")
-    )
-    return paired.withColumn("relative_return", percent_change("close", "_base.close")).drop(
-        "_bases", "_base"
-    )
-
-
 def member_returns(enriched: DataFrame, base_date: dt.date = config.BASE_DATE) -> DataFrame:
     """The fact's rows with their returns but without moving means.
 
@@ -123,13 +131,20 @@ def price_fact(
     """The denormalised daily price fact.
 
     Means are computed over the enriched rows before base pairing, then each
-    row is paired with its ticker's base closes. Every column depends on the
+    row is paired with its ticker's base closes: it appears once for each of them, or
+    once with a NULL return if there are none, as in a left join. A ticker has only a
+    few rows on one date, so they are gathered in the window that numbers the rows:
+    the bars are scanned, shuffled and sorted once. Every column depends on the
     row's own ticker only, so restricting ``bars`` to some tickers first gives
     exactly those tickers' fact rows.
     """
-    enriched = enrich(bars, members)
-    measured = with_moving_averages(with_daily_return(enriched), windows)
-    return with_relative_return(measured, base_date).select(*PRICE_FACT_COLUMNS)
+    rows = with_daily_return(enrich(bars, members))
+    order = _row_order(rows.columns)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    on_base = F.when(F.col("date") == F.lit(base_date), F.struct(F.col("close").alias("close")))
+    numbered = rows.select("*", F.row_number().over(order).alias("_position"), F.collect_list(on_base).over(whole).alias("_bases"))
+    paired = _trailing_means(numbered, windows).select("*", F.explode_outer("_bases").alias("_base"))
+    return paired.withColumn("relative_return", percent_change("close", "_base.close")).select(*PRICE_FACT_COLUMNS)
 
 
 def basket_tickers(watchlists: DataFrame, list_name: str = config.BASKET_LIST) -> DataFrame:

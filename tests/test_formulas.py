@@ -9,6 +9,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pricelake.functions import day_text, parse_trade_date
@@ -153,6 +154,26 @@ def test_ramp_pins_the_frame_width(spark):
     assert means[299] == (275, 250, 200)
 
 
+def test_means_equal_those_of_window_frames(spark):
+    closes = [None, float("inf"), float("nan"), 1e300, -0.0]
+    rows = [
+        (f"T{t}", D(2000, 1, 1) + dt.timedelta(days=i), closes[i % 5] if i % 97 < t else (i * 7919 % 1000) / 7)
+        for t, n in enumerate([1, 700, 2, 450, 201]) for i in range(n)
+    ] + [(None, D(2000, 1, 1), 3.0), (None, D(2000, 1, 2), 4.0), ("NUL", D(2000, 1, 1), None)]
+    bars = spark.createDataFrame(rows, "ticker string, date date, close double").repartition(3)
+    order = Window.partitionBy("ticker").orderBy("date")
+    frames = [F.avg("close").over(order.rowsBetween(-n, 0)) for n in (50, 100, 200)]
+    expected = bars.select("*", *frames).collect()
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "64")
+        found = fact_ops.with_moving_averages(bars).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, map(tuple, expected)))
+
+
 def test_scaling_prices_leaves_returns_unchanged(inputs, spark):
     members, bars, _, fact = inputs
     scaled = bars.select("ticker", "date", (F.col("open") * 3).alias("open"), (F.col("close") * 3).alias("close"))

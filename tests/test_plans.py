@@ -29,6 +29,11 @@ def test_three_moving_means_share_one_window(spark, source):
     assert plan.count("Window [") == 1
 
 
+def test_moving_means_need_no_frame_of_200_rows_for_each_row(spark, source):
+    plan = optimized(Job(spark, source).price_fact())
+    assert "-200" not in plan and plan.count("Window [") == 1
+
+
 def test_bar_scan_reads_only_needed_columns(spark, source):
     plan = executed(transform.daily_return(spark, source))
     bar_scans = [part for part in plan.split("FileScan") if "daily_bars" in part]
