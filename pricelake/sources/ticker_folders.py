@@ -37,11 +37,14 @@ def filesystem(root: str):
 
 
 def file_rows(fs: pafs.FileSystem, path: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """A Parquet file's rows under ``schema``; columns that it lacks are null."""
+    """A Parquet file's rows under ``schema``; columns that it lacks are null.
+
+    Handing the columns of a small file to threads would take longer than reading them.
+    """
     with fs.open_input_file(path) as source:
         file = pq.ParquetFile(source)
         held = set(file.schema_arrow.names)
-        for rows in file.iter_batches(columns=[name for name in schema.names if name in held]):
+        for rows in file.iter_batches(columns=[name for name in schema.names if name in held], use_threads=False):
             columns = [rows.column(f.name).cast(f.type) if f.name in held else pa.nulls(len(rows), f.type) for f in schema]
             yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
