@@ -29,6 +29,8 @@ LAKE_PARTITIONS = ["ticker", "year"]
 KEEPER_COLUMNS = ["batch_id"]
 #: The one file of a slice that tasks have written.
 SLICE_FILE = "bars.parquet"
+#: Columns of few values within a slice; building dictionaries of all prices takes long.
+REPEATING = ["delivery_id", "dividends", "stock_splits", "batch_id"]
 
 
 def partition_folder(column: str, value: str | int | None) -> str:
@@ -88,7 +90,8 @@ def _write_slices(rows: DataFrame, path: str) -> DataFrame:
                     current, writer = key, None
                     folder = "/".join([root, *(partition_folder(c, v) for c, v in zip(LAKE_PARTITIONS, key))])
                     if not os.path.isdir(folder) or set(os.listdir(folder)) <= {SLICE_FILE}:
-                        writer = pq.ParquetWriter(f"{own}/{SLICE_FILE}", part.drop_columns(LAKE_PARTITIONS).schema)
+                        stored = part.drop_columns(LAKE_PARTITIONS).schema
+                        writer = pq.ParquetWriter(f"{own}/{SLICE_FILE}", stored, use_dictionary=REPEATING)
                 if writer is not None:
                     writer.write_batch(part.drop_columns(LAKE_PARTITIONS))
                 else:

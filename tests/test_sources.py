@@ -92,6 +92,16 @@ def test_ticker_folders_recover_tickers_exactly(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, expected), key=str)
 
 
+def test_slice_files_have_dictionaries_only_for_repeating_values(spark, scratch):
+    path = os.path.join(scratch, "lake")
+    write_lake(spark.createDataFrame(lake_rows(["AAA"]), LAKE_BARS), path)
+    files = [os.path.join(folder, name) for folder, _, names in os.walk(path) for name in names if name == "bars.parquet"]
+    group = pq.ParquetFile(files[0]).metadata.row_group(0)
+    columns = [group.column(i) for i in range(group.num_columns)]
+    coded = {c.path_in_schema for c in columns if c.has_dictionary_page}
+    assert coded == {"delivery_id", "dividends", "stock_splits"}
+
+
 def test_lake_replaces_only_written_slices_and_prunes_reads(spark, scratch):
     path = os.path.join(scratch, "lake")
     first = spark.createDataFrame(lake_rows(["AAA", "BBB", " QVR"]), LAKE_BARS)
