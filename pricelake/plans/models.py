@@ -56,12 +56,10 @@ def publish_transform_tables(job: Job, mode: str = "overwrite", lake: str | None
     """
     wh = job.warehouse
     stored, members = store_sources(job, lake)
-    # The lake has a small file for each slice. It is read once, into a few large files
-    # with the columns that the fact and the roll-ups need.
+    # The lake has a small file for each slice. It is read once, into a few large files.
     copied = job.versions("transform_bars").new()
-    columns = stored.select("ticker", "date", "open", "close")
-    columns.repartition("ticker").write.parquet(copied)
-    bars = job.spark.read.schema(columns.schema).parquet(copied)
+    stored.repartition("ticker").write.parquet(copied)
+    bars = job.spark.read.schema(stored.schema).parquet(copied)
     built = fact_ops.price_fact(bars, members)
     if mode == "overwrite":
         fact = wh.publish(built, "price_fact")

@@ -59,14 +59,15 @@ def store_sources(job: Job, lake: str | None = None) -> tuple[DataFrame, DataFra
     ``lake`` is given), and read both back.
 
     Returns (lake bars, members), each read with its declared schema, so the
-    transform always starts from what is stored.
+    transform always starts from what is stored. Of the bars, only the columns
+    that the fact and the roll-ups need are read.
     """
     snapshot = job.versions("members_csv").new()
     if lake is None:
         lake = job.versions("lake").new()
         write_lake(job.current_bars(), lake)
     write_members_csv(job.inputs.members, snapshot)
-    return read_lake(job.spark, lake), read_members_csv(job.spark, snapshot)
+    return read_lake(job.spark, lake, fact_ops.BAR_COLUMNS), read_members_csv(job.spark, snapshot)
 
 
 def publish_price_fact(job: Job) -> DataFrame:

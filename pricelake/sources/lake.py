@@ -19,6 +19,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pricelake.schemas import LAKE_BARS, LAKE_COLUMNS
 from pricelake.sources.ticker_folders import file_rows, filesystem, folders_for_tasks, joined
@@ -140,11 +141,11 @@ def lake_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LAKE_BARS).parquet(path).where("date is not null").select(*LAKE_COLUMNS)
 
 
-def _read_slices(spark: SparkSession, path: str) -> DataFrame:
+def _read_slices(spark: SparkSession, path: str, read_schema: StructType) -> DataFrame:
     """All rows of a lake on a local or mounted folder; each task lists and reads whole tickers."""
     ship_package(spark)
     fs, root = filesystem(path)
-    schema = to_arrow_schema(LAKE_BARS)
+    schema = to_arrow_schema(read_schema)
     stored = pa.schema([f for f in schema if f.name not in LAKE_PARTITIONS])
 
     def slices(folders: Iterator[str]) -> Iterator[pa.RecordBatch]:
@@ -166,18 +167,20 @@ def _read_slices(spark: SparkSession, path: str) -> DataFrame:
         return joined(slices(folder for batch in batches for folder in batch.column(0).to_pylist()))
 
     tickers = [name for name in os.listdir(root) if name.startswith("ticker=")]
-    return folders_for_tasks(spark, tickers).mapInArrow(read, LAKE_BARS)
+    return folders_for_tasks(spark, tickers).mapInArrow(read, read_schema)
 
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
+def read_lake(spark: SparkSession, path: str, columns: list[str] = LAKE_COLUMNS) -> DataFrame:
     """Read the whole lake with its declared schema (partition columns typed too).
 
-    Every stored bar has a date; rows without one only mark emptied slices.
+    Only ``columns`` are read from the files. Every stored bar has a date; rows
+    without one only mark emptied slices.
     """
     path = qualified(spark, path)
     if not path.startswith("file:"):
-        return lake_table(spark, path)
-    return _read_slices(spark, path).where("date is not null")
+        return lake_table(spark, path).select(*columns)
+    read_schema = StructType([f for f in LAKE_BARS if f.name in {*columns, "date"}])
+    return _read_slices(spark, path, read_schema).where("date is not null").select(*columns)
 
 
 def read_ticker(spark: SparkSession, path: str, ticker: str) -> DataFrame:

@@ -92,6 +92,15 @@ def test_ticker_folders_recover_tickers_exactly(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, expected), key=str)
 
 
+def test_lake_files_give_only_the_columns_asked_for(spark, scratch):
+    path = os.path.join(scratch, "lake")
+    rows = spark.createDataFrame(lake_rows(["AAA", "BBB"]), LAKE_BARS)
+    write_lake(rows, path)
+    found = read_lake(spark, path, ["close", "ticker"])
+    assert as_bag(found.collect()) == as_bag(rows.select("close", "ticker").collect())
+    assert "volume" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_slice_files_have_dictionaries_only_for_repeating_values(spark, scratch):
     path = os.path.join(scratch, "lake")
     write_lake(spark.createDataFrame(lake_rows(["AAA"]), LAKE_BARS), path)
